@@ -86,3 +86,24 @@ def surrogate_ids(rows: DataFrame, current_max: Column, group_cols: Sequence[str
             .withColumn(out_col, (F.coalesce(current_max, F.lit(0)) + F.col("_offset")
                                   + F.row_number().over(wr)).cast("long"))
             .drop("_offset"))
+
+
+def sequential_ids(rows: DataFrame, current_max: Column, out_col: str = "id") -> DataFrame:
+    """Consecutive ids ``current_max + 1 ..`` for every row, without a global
+    sort: each input partition counts its rows, a running sum over the
+    partition counts (one row per partition) gives its offset, and the row's
+    position inside its partition completes the id.
+
+    ``rows`` must have a stable partitioning when evaluated twice, e.g. a
+    table just written and read back.
+    """
+    pid = F.spark_partition_id()
+    local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
+    tagged = rows.withColumn("_pid", pid).withColumn("_local", local)
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    return (tagged.join(F.broadcast(offsets), "_pid")
+            .withColumn(out_col, (F.coalesce(current_max, F.lit(0)) + F.col("_off") + F.col("_local") + 1)
+                        .cast("long"))
+            .drop("_pid", "_local", "_off"))

@@ -303,10 +303,10 @@ def sales_posting(spark: SparkSession, tables_dir: str, output_dir: str | None =
     }
     target = f"{root}/documents"
     sinks.document_sink(spark, tables, target, run_id)
-    heads = sinks.read_committed(spark, target, "so_head").filter(F.col("run_id") == run_id)
-    gds = sinks.read_committed(spark, target, "gd_head").filter(F.col("run_id") == run_id)
-    invs = sinks.read_committed(spark, target, "inv_head").filter(F.col("run_id") == run_id)
-    dos = sinks.read_committed(spark, target, "do_head").filter(F.col("run_id") == run_id)
+    heads = sinks.read_committed(spark, target, "so_head", tables["so_head"].schema).filter(F.col("run_id") == run_id)
+    gds = sinks.read_committed(spark, target, "gd_head", tables["gd_head"].schema).filter(F.col("run_id") == run_id)
+    invs = sinks.read_committed(spark, target, "inv_head", tables["inv_head"].schema).filter(F.col("run_id") == run_id)
+    dos = sinks.read_committed(spark, target, "do_head", tables["do_head"].schema).filter(F.col("run_id") == run_id)
     return (heads.select("run_id", "so_number", "sales_date", "branch_id", "head_total", "discount")
             .join(dos.select("so_number", "do_number"), "so_number", "left")
             .join(gds.select("so_number", "gd_number"), "so_number", "left")

@@ -65,7 +65,7 @@ def cut_lineage(spark: SparkSession, df: DataFrame, name: str, output_dir: str |
     (and a lost executor does not recompute the whole lineage)."""
     path = f"{output_root(spark, output_dir)}/stage/{name}-{new_run_id()}"
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def report_sink(spark: SparkSession, reports: Mapping[str, DataFrame], path: str,
@@ -137,14 +137,20 @@ def document_sink(spark: SparkSession, tables: Mapping[str, DataFrame], target:
      .partitionBy("run_id").parquet(_markers_path(target)))
 
 
-def read_committed(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """Rows of table ``name`` from committed runs only."""
-    df = spark.read.parquet(f"{target}/{name}")
+def read_committed(spark: SparkSession, target: str, name: str,
+                   schema: T.StructType | None = None) -> DataFrame:
+    """Rows of table ``name`` from committed runs only. ``schema`` (without
+    ``run_id``) lets a table whose runs were all empty be read."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType(
+            [f for f in schema.fields if f.name != "run_id"] + [T.StructField("run_id", T.StringType())]))
+    df = reader.parquet(f"{target}/{name}")
     return df.join(committed_runs(spark, target), "run_id", "left_semi")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
+    if path.startswith("/"):
         return os.path.exists(path)
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
