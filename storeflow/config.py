@@ -8,7 +8,7 @@ parameter, never read from inside an operator.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Brand whose branches a posting run, stock report and transfer report cover.
 DEFAULT_BRAND = "NORA"
@@ -147,17 +147,20 @@ WEEKDAYS_EN = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday
 class ScheduleRules:
     """The older, schedule-driven attendance rule set.
 
-    ``shift_fragments`` are lower-case fragments one of which a row's shift
-    must contain; ``exempt_titles`` its own exemption list.
+    A row is priced only when its lower-cased shift contains one of
+    ``shift_fragments`` (site-specific shift names can be added); its own
+    list of exempt job titles applies.
     """
 
-    shift_fragments: tuple = ("pagi", "siang", "malam", "middle", "r")
+    # Shift-name fragments that select rows for the schedule-driven rules.
+    shift_fragments: tuple = ("dayoff", "rs", "r")
+    # Job titles the schedule-driven rules exempt.
     exempt_titles: tuple = (
-        "security guard", "manager", "driver", "office boy", "cleaning service", "supervisor",
+        "direktur", "manager", "marketing manager", "sales marketing", "e-commerce operation",
+        "e-commerce specialist",
     )
     meal_from: str = "20:00"
     meal: int = 15000
     meal_retail_warehouse: int = 17000
     late_tiers: tuple = (15000, 25000, 40000)
     overtime_offset_min: int = 60
-    departments: tuple = field(default=("Office", "Office Warehouse", "Finance", "Depot", "Retail Warehouse"))
