@@ -31,12 +31,13 @@ class SalesRun:
     def __init__(self, spark: SparkSession, tables_dir: str, brand: str = config.DEFAULT_BRAND,
                  skip: Sequence[str] = (), start_date=config.DEFAULT_START_DATE,
                  end_date=config.DEFAULT_END_DATE, staged: DataFrame | None = None,
-                 erp_docs: DataFrame | None = None):
+                 erp_docs: DataFrame | None = None, extra_numbers: DataFrame | None = None):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
         self.brand, self.skip = brand, tuple(skip)
         self.start_date, self.end_date = start_date, end_date
         self._staged, self._erp = staged, erp_docs
+        self._extra_numbers = extra_numbers
 
     @property
     def staged(self) -> DataFrame:
@@ -76,7 +77,10 @@ class SalesRun:
 
     @cached_property
     def last_numbers(self) -> DataFrame:
-        return num.last_document_number(self.erp_docs)
+        numbers = self.erp_docs.select("trans_num")
+        if self._extra_numbers is not None:
+            numbers = numbers.unionByName(self._extra_numbers.select("trans_num"))
+        return num.last_document_number(numbers)
 
     @cached_property
     def sales_orders(self) -> tuple[DataFrame, DataFrame]:
@@ -267,20 +271,12 @@ def sales_chain_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.sales_chain_reconcile(Tables(spark, tables_dir).erp_docs)
 
 
-def sales_posting(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                  run_id: str | None = None, **kw) -> DataFrame:
-    """Post every store-day's pending sales as one committed document run.
-
-    Writes sales order, delivery order, expense, goods delivery and invoice
-    heads and lines, their link tables, the shortage exceptions, the master
-    rejects and the posted-line ledger under one run id with a commit marker,
-    and returns one summary row per posted store-day read back from the
-    committed tables.
-    """
-    root = sinks.output_root(spark, output_dir)
-    run = SalesRun(spark, tables_dir, **kw)
-    run_id = run_id or sinks.new_run_id()
-    daily = sinks.cut_lineage(spark, run.daily, "daily_product_sales", output_dir)
+def post_documents(spark: SparkSession, run: SalesRun, target: str, run_id: str,
+                   output_dir: str | None = None) -> dict[str, DataFrame]:
+    """Build every document table of ``run`` and commit them as run
+    ``run_id`` under ``target``. The daily rows are materialised once in the
+    shared folder and every document derives from them."""
+    daily = sinks.cut_lineage(spark, run.daily, f"daily-{run_id}", output_dir)
     run.__dict__["daily"] = daily
     so_h, so_l = run.sales_orders
     do_h, do_l = run.delivery_orders
@@ -298,18 +294,39 @@ def sales_posting(spark: SparkSession, tables_dir: str, output_dir: str | None =
         "stock_shortage": inv.stock_shortages(daily, inv.stock_on_hand(t.stock_card)),
         "master_rejects": ops.sales_master_rejects(run.pending, t.product_master, t.stock_locations,
                                                    t.customer_sites),
-        "posted_lines": ops.mark_synced(run.staged, daily, "store_day")
-        .filter("newly_synced").select("id"),
+        "posted_lines": ops.mark_synced(run.staged, daily, "store_day").filter("newly_synced").select("id"),
     }
-    target = f"{root}/documents"
     sinks.document_sink(spark, tables, target, run_id)
-    heads = sinks.read_committed(spark, target, "so_head", tables["so_head"].schema).filter(F.col("run_id") == run_id)
-    gds = sinks.read_committed(spark, target, "gd_head", tables["gd_head"].schema).filter(F.col("run_id") == run_id)
-    invs = sinks.read_committed(spark, target, "inv_head", tables["inv_head"].schema).filter(F.col("run_id") == run_id)
-    dos = sinks.read_committed(spark, target, "do_head", tables["do_head"].schema).filter(F.col("run_id") == run_id)
+    return tables
+
+
+def posting_summary(spark: SparkSession, target: str, tables: dict[str, DataFrame],
+                    run_id: str | None = None) -> DataFrame:
+    """One row per posted store-day of committed runs (or of one run)."""
+    def read(name):
+        df = sinks.read_committed(spark, target, name, tables[name].schema)
+        return df.filter(F.col("run_id") == run_id) if run_id else df
+    heads, dos, gds, invs = read("so_head"), read("do_head"), read("gd_head"), read("inv_head")
     return (heads.select("run_id", "so_number", "sales_date", "branch_id", "head_total", "discount")
-            .join(dos.select("so_number", "do_number"), "so_number", "left")
-            .join(gds.select("so_number", "gd_number"), "so_number", "left")
-            .join(invs.select("gd_number", "invoice_total"), "gd_number", "left")
+            .join(dos.select("run_id", "so_number", "do_number"), ["run_id", "so_number"], "left")
+            .join(gds.select("run_id", "so_number", "gd_number"), ["run_id", "so_number"], "left")
+            .join(invs.select("run_id", "gd_number", "invoice_total"), ["run_id", "gd_number"], "left")
             .select("run_id", "sales_date", "branch_id", "so_number", "do_number", "gd_number",
                     "head_total", "discount", "invoice_total"))
+
+
+def sales_posting(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                  run_id: str | None = None, target: str | None = None, **kw) -> DataFrame:
+    """Post every store-day's pending sales as one committed document run.
+
+    Writes sales order, delivery order, expense, goods delivery and invoice
+    heads and lines, their link tables, the shortage exceptions, the master
+    rejects and the posted-line ledger under one run id with a commit marker,
+    and returns one summary row per posted store-day read back from the
+    committed tables.
+    """
+    root = sinks.output_root(spark, output_dir)
+    target = target or f"{root}/documents-{sinks.new_run_id()}"
+    run_id = run_id or sinks.new_run_id()
+    tables = post_documents(spark, SalesRun(spark, tables_dir, **kw), target, run_id, output_dir)
+    return posting_summary(spark, target, tables, run_id)
