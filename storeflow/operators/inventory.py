@@ -137,11 +137,11 @@ def fifo_unit_cost(demands: DataFrame, layers: DataFrame, variant: str = "sales"
                         q.alias("_q"), c.alias("_c"))
     w = Window.partitionBy("product_id", "location_id").orderBy("stock_date", "layer_id")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    lay = (lay.withColumn("_Q", F.coalesce(F.sum("_q").over(before), F.lit(0)).cast("decimal(38,6)"))
-           .withColumn("_C", F.coalesce(F.sum(F.col("_q") * F.col("_c")).over(before), F.lit(0))
+    lay = (lay.withColumn("_qb", F.coalesce(F.sum("_q").over(before), F.lit(0)).cast("decimal(38,6)"))
+           .withColumn("_cb", F.coalesce(F.sum(F.col("_q") * F.col("_c")).over(before), F.lit(0))
                        .cast("decimal(38,12)")))
     m = F.col("_q").cast("long")
-    u = F.when(m >= 0, F.col("_Q") + m + 1).otherwise(F.col("_Q") + m + F.lit("0.000001").cast("decimal(7,6)"))
+    u = F.when(m >= 0, F.col("_qb") + m + 1).otherwise(F.col("_qb") + m + F.lit("0.000001").cast("decimal(7,6)"))
     lay = lay.withColumn("_U", u.cast("decimal(38,6)"))
     lay = lay.withColumn("_prevU", F.max("_U").over(before))
     kept = lay.filter(F.col("_prevU").isNull() | (F.col("_U") > F.col("_prevU")))
@@ -156,7 +156,7 @@ def fifo_unit_cost(demands: DataFrame, layers: DataFrame, variant: str = "sales"
     lay_rows = kept.select(
         "product_id", "location_id", F.col("_U").alias("_v"), F.lit(0).alias("_kind"),
         F.lit(None).cast(dem.schema["_row"].dataType.simpleString()).alias("_row"),
-        F.struct(F.col("_Q").alias("before_q"), F.col("_C").alias("before_cost"),
+        F.struct(F.col("_qb").alias("before_q"), F.col("_cb").alias("before_cost"),
                  F.col("_q").alias("q"), F.col("_c").alias("c")).alias("_stop"))
     both = lay_rows.unionByName(dem.withColumn("_stop", F.lit(None).cast(stop_t)))
     wd = (Window.partitionBy("product_id", "location_id")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow.operators.numbering import last_document_number
-from storeflow.sources import workbooks
+from storeflow.sources import sinks, workbooks
 from storeflow.sources.tables import Tables
 
 
@@ -30,7 +30,9 @@ class FormsRun:
 
     @cached_property
     def split(self) -> DataFrame:
-        return workbooks.sheet_split(self.cells)
+        """The split forms, written once to the shared folder and read back:
+        every check of an import reads them, and the plans stay small."""
+        return sinks.cut_lineage(self.spark, workbooks.sheet_split(self.cells), "sheet-split")
 
     @cached_property
     def files(self) -> DataFrame:

@@ -67,13 +67,19 @@ class SalesRun:
     def daily(self) -> DataFrame:
         return ops.daily_product_sales(self.joined)
 
+    @cached_property
+    def fixed_daily(self) -> DataFrame:
+        """The daily rows written once to the shared folder and read back;
+        totals and every document derive from this table."""
+        return sinks.cut_lineage(self.spark, self.daily, "daily-product-sales")
+
     @cached_property
     def totals(self) -> DataFrame:
-        return ops.store_day_totals(self.daily)
+        return ops.store_day_totals(self.fixed_daily)
 
     @cached_property
     def invoice_totals(self) -> DataFrame:
-        return ops.invoice_totals(self.daily, self.totals)
+        return ops.invoice_totals(self.fixed_daily, self.totals)
 
     @cached_property
     def last_numbers(self) -> DataFrame:
@@ -85,7 +91,7 @@ class SalesRun:
     @cached_property
     def sales_orders(self) -> tuple[DataFrame, DataFrame]:
         names = ops.branch_names(self.t.stock_locations)
-        return docs.sales_orders(self.daily, self.totals, names, self.last_numbers)
+        return docs.sales_orders(self.fixed_daily, self.totals, names, self.last_numbers)
 
     @cached_property
     def delivery_orders(self) -> tuple[DataFrame, DataFrame]:
@@ -276,8 +282,7 @@ def post_documents(spark: SparkSession, run: SalesRun, target: str, run_id: str,
     """Build every document table of ``run`` and commit them as run
     ``run_id`` under ``target``. The daily rows are materialised once in the
     shared folder and every document derives from them."""
-    daily = sinks.cut_lineage(spark, run.daily, f"daily-{run_id}", output_dir)
-    run.__dict__["daily"] = daily
+    daily = run.fixed_daily
     so_h, so_l = run.sales_orders
     do_h, do_l = run.delivery_orders
     gd_h, gd_l = run.goods_deliveries
