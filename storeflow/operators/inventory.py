@@ -101,6 +101,69 @@ def _trunc(c):
     return c.cast("long").cast("decimal(20,0)")
 
 
+KEY = ["product_id", "location_id"]
+STOP_T = "struct<before_q:decimal(38,6),before_cost:decimal(38,12),q:decimal(18,6),c:decimal(18,6)>"
+
+
+def fifo_layers(layers: DataFrame, variant: str = "sales") -> DataFrame:
+    """Cost layers with the running sums the FIFO rule needs and the layers
+    that can be a first stop.
+
+    For each layer: ``_Qb`` and ``_Cb``, the sums of quantity and of
+    quantity times cost over earlier layers of its (product, location), and
+    ``_U``, the threshold under which a demand stops at it (see
+    ``fifo_unit_cost``). Only layers whose threshold exceeds every earlier
+    one are returned.
+
+    The running sums are computed in two levels so that a product and
+    location holding a large share of all layers is still spread over many
+    tasks: inside each hour of ``stock_date`` (a window per key and hour),
+    then over the per-hour totals of the key (a window over one row per
+    hour), added back by a join on (key, hour).
+    """
+    q = F.coalesce(F.col("qty"), F.lit(0)).cast("decimal(18,6)")
+    c = F.coalesce(F.col("hpp"), F.lit(0)).cast("decimal(18,6)")
+    if variant == "transfer":
+        q = _trunc(q).cast("decimal(18,6)")
+    lay = layers.select(*KEY, "stock_date", "layer_id", q.alias("_q"), c.alias("_c"),
+                        F.date_trunc("hour", "stock_date").alias("_chunk"))
+    m = F.col("_q").cast("long")
+    step = F.when(m >= 0, F.lit(1)).otherwise(F.lit("0.000001").cast("decimal(7,6)"))
+    wl = Window.partitionBy(*KEY, "_chunk").orderBy("stock_date", "layer_id")
+    before_l = wl.rowsBetween(Window.unboundedPreceding, -1)
+    lay = (lay.withColumn("_lq", F.coalesce(F.sum("_q").over(before_l), F.lit(0)).cast("decimal(38,6)"))
+           .withColumn("_lc", F.coalesce(F.sum(F.col("_q") * F.col("_c")).over(before_l), F.lit(0))
+                       .cast("decimal(38,12)"))
+           .withColumn("_lu", (F.col("_lq") + m + step).cast("decimal(38,6)")))
+    lay = lay.withColumn("_lprev", F.max("_lu").over(before_l))
+    chunks = lay.groupBy(*KEY, "_chunk").agg(
+        F.sum("_q").cast("decimal(38,6)").alias("_cq"),
+        F.sum(F.col("_q") * F.col("_c")).cast("decimal(38,12)").alias("_cc"),
+        F.max("_lu").alias("_cu"))
+    before_c = Window.partitionBy(*KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (chunks.withColumn("_qoff", F.coalesce(F.sum("_cq").over(before_c), F.lit(0)).cast("decimal(38,6)"))
+              .withColumn("_coff", F.coalesce(F.sum("_cc").over(before_c), F.lit(0)).cast("decimal(38,12)")))
+    chunks = chunks.withColumn("_ctop", F.col("_qoff") + F.col("_cu"))
+    chunks = chunks.withColumn("_uprev", F.max("_ctop").over(before_c)).select(
+        *KEY, "_chunk", "_qoff", "_coff", "_uprev")
+    j = lay.join(chunks, [*KEY, "_chunk"])
+    u = (F.col("_qoff") + F.col("_lu")).cast("decimal(38,6)")
+    prev = F.greatest(F.col("_uprev"), F.col("_qoff") + F.col("_lprev"))
+    return (j.select(*KEY, "_chunk", "stock_date", "layer_id", "_q", "_c", u.alias("_U"), prev.alias("_prevU"),
+                     (F.col("_qoff") + F.col("_lq")).cast("decimal(38,6)").alias("_Qb"),
+                     (F.col("_coff") + F.col("_lc")).cast("decimal(38,12)").alias("_Cb"))
+            .filter(F.col("_prevU").isNull() | (F.col("_U") > F.col("_prevU")))
+            .drop("_prevU"))
+
+
+def _nearest_above(rows: DataFrame, part: list[str], payload: str, out: str) -> DataFrame:
+    """For rows of ``_kind`` 1, the ``payload`` of the row of ``_kind`` 0 in
+    the same ``part`` with the least ``_v`` strictly above its own."""
+    w = (Window.partitionBy(*part).orderBy(F.col("_v").desc(), F.col("_kind").desc())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.withColumn(out, F.last(payload, ignorenulls=True).over(w)).filter(F.col("_kind") == 1)
+
+
 def fifo_unit_cost(demands: DataFrame, layers: DataFrame, variant: str = "sales",
                    qty_col: str = "qty", fallback: float = config.FALLBACK_UNIT_COST) -> DataFrame:
     """FIFO unit cost of each demand: the average cost of the oldest cost
@@ -119,55 +182,52 @@ def fifo_unit_cost(demands: DataFrame, layers: DataFrame, variant: str = "sales"
     Q + trunc(q) + 0.000001 otherwise (quantities have 6 decimals). Only
     layers whose U_i exceeds every earlier U can be a first stop, and those
     thresholds rise strictly, so the stop layer of n is the kept layer with
-    the least U_i > n. That is found by sorting kept layers and distinct
-    demands together per (product, location) and carrying the nearest
-    larger layer back with a running ``last`` - linear work per key,
-    without pairing each demand with each layer.
+    the least U_i > n. It is found without pairing demands with layers:
+    distinct (key, n) values and kept layers are sorted together and each
+    demand takes the nearest larger threshold with a running
+    ``last(ignorenulls)``; first among per-hour maxima (which also rise),
+    then among the layers of the chosen hour, so no single task has to sort
+    every layer of a busy product and location. Costs are joined back to
+    the demand rows on (key, n).
 
-    Demand rows travel through the same sort, so no join back is needed.
     Returns ``demands`` with a ``unit_cost`` double column.
     """
     if variant not in ("sales", "transfer"):
         raise ValueError(f"unknown variant {variant!r}")
-    q = F.coalesce(F.col("qty"), F.lit(0)).cast("decimal(18,6)")
-    c = F.coalesce(F.col("hpp"), F.lit(0)).cast("decimal(18,6)")
-    if variant == "transfer":
-        q = _trunc(q).cast("decimal(18,6)")
-    lay = layers.select("product_id", "location_id", "stock_date", "layer_id",
-                        q.alias("_q"), c.alias("_c"))
-    w = Window.partitionBy("product_id", "location_id").orderBy("stock_date", "layer_id")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    lay = (lay.withColumn("_qb", F.coalesce(F.sum("_q").over(before), F.lit(0)).cast("decimal(38,6)"))
-           .withColumn("_cb", F.coalesce(F.sum(F.col("_q") * F.col("_c")).over(before), F.lit(0))
-                       .cast("decimal(38,12)")))
-    m = F.col("_q").cast("long")
-    u = F.when(m >= 0, F.col("_qb") + m + 1).otherwise(F.col("_qb") + m + F.lit("0.000001").cast("decimal(7,6)"))
-    lay = lay.withColumn("_U", u.cast("decimal(38,6)"))
-    lay = lay.withColumn("_prevU", F.max("_U").over(before))
-    kept = lay.filter(F.col("_prevU").isNull() | (F.col("_U") > F.col("_prevU")))
-
+    kept = fifo_layers(layers, variant)
     n = F.col(qty_col).cast("decimal(18,6)")
     if variant == "transfer":
         n = _trunc(n).cast("decimal(18,6)")
-    cols = demands.columns
-    dem = demands.select("product_id", "location_id", n.cast("decimal(38,6)").alias("_v"),
-                         F.lit(1).alias("_kind"), F.struct(*[F.col(c) for c in cols]).alias("_row"))
-    stop_t = "struct<before_q:decimal(38,6),before_cost:decimal(38,12),q:decimal(18,6),c:decimal(18,6)>"
-    lay_rows = kept.select(
-        "product_id", "location_id", F.col("_U").alias("_v"), F.lit(0).alias("_kind"),
-        F.lit(None).cast(dem.schema["_row"].dataType.simpleString()).alias("_row"),
-        F.struct(F.col("_qb").alias("before_q"), F.col("_cb").alias("before_cost"),
-                 F.col("_q").alias("q"), F.col("_c").alias("c")).alias("_stop"))
-    both = lay_rows.unionByName(dem.withColumn("_stop", F.lit(None).cast(stop_t)))
-    wd = (Window.partitionBy("product_id", "location_id")
-          .orderBy(F.col("_v").desc(), F.col("_kind").desc())
-          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    found = (both.withColumn("_s", F.last("_stop", ignorenulls=True).over(wd))
-             .filter(F.col("_kind") == 1))
+    dem = demands.withColumn("_n", n)
+    wanted = dem.select(*KEY, "_n").distinct()
+
+    # Level 1: the hour whose kept layers first rise above n. Kept
+    # thresholds rise with layer order, so so do the hours' maxima.
+    hours = kept.groupBy(*KEY, "_chunk").agg(F.max("_U").alias("_v"))
+    level1 = (hours.select(*KEY, "_v", F.lit(0).alias("_kind"), "_chunk")
+              .unionByName(wanted.select(*KEY, F.col("_n").cast("decimal(38,6)").alias("_v"),
+                                         F.lit(1).alias("_kind"), F.lit(None).cast("timestamp_ntz").alias("_chunk"))))
+    located = _nearest_above(level1, KEY, "_chunk", "_hour").select(
+        *KEY, F.col("_v").cast("decimal(18,6)").alias("_n"), F.col("_hour").alias("_chunk"))
+
+    # Level 2: inside that hour, the first kept layer above n.
+    stops = kept.select(*KEY, "_chunk", F.col("_U").alias("_v"), F.lit(0).alias("_kind"),
+                        F.struct(F.col("_Qb").alias("before_q"), F.col("_Cb").alias("before_cost"),
+                                 F.col("_q").alias("q"), F.col("_c").alias("c")).alias("_stop"))
+    asks = located.filter(F.col("_chunk").isNotNull()).select(
+        *KEY, "_chunk", F.col("_n").cast("decimal(38,6)").alias("_v"), F.lit(1).alias("_kind"),
+        F.lit(None).cast(STOP_T).alias("_stop"))
+    found = _nearest_above(stops.unionByName(asks), [*KEY, "_chunk"], "_stop", "_s").select(
+        *KEY, F.col("_v").cast("decimal(18,6)").alias("_n"), "_s")
+
     s = F.col("_s")
-    nn = F.col("_v")
+    nn = F.col("_n")
     cost = (F.when(s.isNull(), F.lit(fallback))
             .when((s["before_q"] == 0) & (s["q"] >= nn), s["c"].cast("double"))
-            .when(nn > 0, ((s["before_cost"] + (nn - s["before_q"]) * s["c"]) / nn).cast("double"))
+            .when(nn > 0, (s["before_cost"].cast("double") + (nn - s["before_q"]).cast("double")
+                           * s["c"].cast("double")) / nn.cast("double"))
             .otherwise(F.lit(fallback)))
-    return found.select(*[F.col("_row")[c].alias(c) for c in cols], cost.alias("unit_cost"))
+    costs = found.select(*KEY, "_n", cost.alias("unit_cost"))
+    return (dem.join(costs, [*KEY, "_n"], "left")
+            .withColumn("unit_cost", F.coalesce("unit_cost", F.lit(fallback)))
+            .drop("_n"))

@@ -71,9 +71,22 @@ def tender_proration(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "amount_point", "amount_voucher")
 
 
-def new_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed order ids not yet in the staging table."""
-    return ops.new_orders(_orders(spark, tables_dir), Tables(spark, tables_dir).staged_lines)
+def new_orders(spark: SparkSession, tables_dir: str, on_loaded_day: str = "skip") -> DataFrame:
+    """Landed order ids not yet in the staging table.
+
+    ``on_loaded_day='fail'`` refuses the run when a landed order's day
+    already has staged rows, reporting those days and their distinct staged
+    order counts; the default skips already staged orders one by one.
+    """
+    orders, staged = _orders(spark, tables_dir), Tables(spark, tables_dir).staged_lines
+    if on_loaded_day == "fail":
+        conflicts = ops.loaded_day_conflicts(orders, staged).orderBy("order_day").limit(20).collect()
+        if conflicts:
+            listed = ", ".join(f"{r.order_day} ({r.staged_orders} orders)" for r in conflicts)
+            raise ValueError(f"days already loaded: {listed}")
+    elif on_loaded_day != "skip":
+        raise ValueError(f"unknown on_loaded_day {on_loaded_day!r}")
+    return ops.new_orders(orders, staged)
 
 
 def api_results(spark: SparkSession, tables_dir: str) -> DataFrame:

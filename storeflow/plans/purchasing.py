@@ -57,7 +57,9 @@ class _PurchaseImport:
     def __init__(self, run: FormsRun):
         t = run.t
         self.run = run
-        self.rejects = ops.po_rejects(run.split, t.product_master, t.stock_locations, t.supplier_master)
+        self.rejects = sinks.cut_lineage(
+            run.spark, ops.po_rejects(run.split, t.product_master, t.stock_locations, t.supplier_master),
+            "po-rejects")
         files = run.headers("purchase_order").select("file_path")
         self.pricing = ops.po_line_pricing(run.split)
         with_lines = self.pricing.select("file_path").distinct()
@@ -65,8 +67,8 @@ class _PurchaseImport:
                          .join(with_lines, "file_path", "left_semi"))
         self.resolve = ops.po_resolve(run.split, t.stock_locations, t.supplier_master, t.product_master)
         totals = ops.po_totals(self.pricing)
-        self.heads = ops.purchase_orders(self.accepted, run.split, t.fx_rates, self.resolve, totals,
-                                         run.last_numbers)
+        self.heads = sinks.cut_lineage(run.spark, ops.purchase_orders(
+            self.accepted, run.split, t.fx_rates, self.resolve, totals, run.last_numbers), "po-heads")
 
     def lines(self) -> DataFrame:
         return (self.pricing.join(self.accepted, "file_path", "left_semi")
@@ -135,7 +137,10 @@ class _TransferImport:
         self.run_date = run_date
         self.headers = ops.transfer_headers(run.split, run.files)
         self.endpoints = ops.transfer_endpoints(self.headers, t.stock_locations)
-        self.rejects = ops.transfer_rejects(run.split, self.headers, self.endpoints, t.product_master)
+        self.endpoints = sinks.cut_lineage(run.spark, self.endpoints, "transfer-endpoints")
+        self.rejects = sinks.cut_lineage(
+            run.spark, ops.transfer_rejects(run.split, self.headers, self.endpoints, t.product_master),
+            "transfer-rejects")
         lines = run.lines("transfer").select("file_path", "sheet_row", "fields")
         self.accepted_lines = lines.join(self.rejects.select("file_path"), "file_path", "left_anti")
 

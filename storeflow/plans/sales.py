@@ -31,13 +31,15 @@ class SalesRun:
     def __init__(self, spark: SparkSession, tables_dir: str, brand: str = config.DEFAULT_BRAND,
                  skip: Sequence[str] = (), start_date=config.DEFAULT_START_DATE,
                  end_date=config.DEFAULT_END_DATE, staged: DataFrame | None = None,
-                 erp_docs: DataFrame | None = None, extra_numbers: DataFrame | None = None):
+                 erp_docs: DataFrame | None = None, extra_numbers: DataFrame | None = None,
+                 materialize: bool = False):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
         self.brand, self.skip = brand, tuple(skip)
         self.start_date, self.end_date = start_date, end_date
         self._staged, self._erp = staged, erp_docs
         self._extra_numbers = extra_numbers
+        self.materialize = materialize
 
     @property
     def staged(self) -> DataFrame:
@@ -69,8 +71,11 @@ class SalesRun:
 
     @cached_property
     def fixed_daily(self) -> DataFrame:
-        """The daily rows written once to the shared folder and read back;
-        totals and every document derive from this table."""
+        """The daily rows every total and document derives from. With
+        ``materialize`` they are written once to the shared folder and read
+        back, so several outputs reuse them instead of recomputing."""
+        if not self.materialize:
+            return self.daily
         return sinks.cut_lineage(self.spark, self.daily, "daily-product-sales")
 
     @cached_property
@@ -226,38 +231,38 @@ def surrogate_ids(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return out.select(*ops.DAILY_KEYS, "line_id")
 
 
-def sales_orders(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+def sales_orders(spark: SparkSession, tables_dir: str, materialize: bool = True, **kw) -> DataFrame:
     """Numbered sales order lines, one per daily product row."""
-    _, lines = SalesRun(spark, tables_dir, **kw).sales_orders
+    _, lines = SalesRun(spark, tables_dir, materialize=materialize, **kw).sales_orders
     return lines.select("so_number", "sales_date", "branch_id", "location_id", "customer_id",
                         "customer_location_id", "pos_product_id", "product_id", "qty", "price",
                         "line_total", "vat", "head_total", "head_status", "line_status")
 
 
-def delivery_orders(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+def delivery_orders(spark: SparkSession, tables_dir: str, materialize: bool = True, **kw) -> DataFrame:
     """Numbered delivery order lines pointing at the sales order lines."""
-    _, lines = SalesRun(spark, tables_dir, **kw).delivery_orders
+    _, lines = SalesRun(spark, tables_dir, materialize=materialize, **kw).delivery_orders
     return lines.select("do_number", "so_number", "sales_date", "due_date", "branch_id", "location_id",
                         "customer_location_id", "pos_product_id", "product_id", "qty", "head_status")
 
 
-def customer_expenses(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+def customer_expenses(spark: SparkSession, tables_dir: str, materialize: bool = True, **kw) -> DataFrame:
     """Customer expenses for sales orders with a positive discount."""
-    heads, _ = SalesRun(spark, tables_dir, **kw).sales_orders
+    heads, _ = SalesRun(spark, tables_dir, materialize=materialize, **kw).sales_orders
     return docs.customer_expenses(heads)
 
 
-def goods_deliveries(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+def goods_deliveries(spark: SparkSession, tables_dir: str, materialize: bool = True, **kw) -> DataFrame:
     """Numbered 'Sales Delivery' lines costed FIFO."""
-    _, lines = SalesRun(spark, tables_dir, **kw).goods_deliveries
+    _, lines = SalesRun(spark, tables_dir, materialize=materialize, **kw).goods_deliveries
     return lines.select("gd_number", "ref_number", "delivery_type", "sales_date", "branch_id", "location_id",
                         "customer_location_id", "pos_product_id", "product_id", "qty", "received_qty",
                         "unit_cost", "head_status", "line_status")
 
 
-def sales_invoices(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
+def sales_invoices(spark: SparkSession, tables_dir: str, materialize: bool = True, **kw) -> DataFrame:
     """Invoice lines per goods delivery with the discount and total."""
-    _, lines = SalesRun(spark, tables_dir, **kw).invoices
+    _, lines = SalesRun(spark, tables_dir, materialize=materialize, **kw).invoices
     return lines.select("inv_number", "sales_date", "due_date", "branch_id", "discount", "invoice_total",
                         "head_status", "customer_location_id", "pos_product_id", "product_id", "location_id",
                         "qty", "price", "vat")
@@ -283,10 +288,19 @@ def post_documents(spark: SparkSession, run: SalesRun, target: str, run_id: str,
     ``run_id`` under ``target``. The daily rows are materialised once in the
     shared folder and every document derives from them."""
     daily = run.fixed_daily
+
+    def fixed(df: DataFrame, name: str) -> DataFrame:
+        return sinks.cut_lineage(spark, df, f"{name}-{run_id}", output_dir)
+
+    # Heads are numbered once and the FIFO-costed lines computed once; every
+    # later table (lines, links, invoices) reads those written tables.
     so_h, so_l = run.sales_orders
-    do_h, do_l = run.delivery_orders
-    gd_h, gd_l = run.goods_deliveries
-    inv_h, inv_l = run.invoices
+    so_h = fixed(so_h, "so-head")
+    do_h, do_l = docs.delivery_orders(so_h, so_l, run.last_numbers)
+    do_h = fixed(do_h, "do-head")
+    gd_h, gd_l = docs.goods_deliveries(do_h, do_l, run.t.cost_layers, run.last_numbers)
+    gd_h, gd_l = fixed(gd_h, "gd-head"), fixed(gd_l, "gd-line")
+    inv_h, inv_l = docs.sales_invoices(gd_h, gd_l, so_h, run.invoice_totals)
     t = run.t
     tables = {
         "so_head": so_h, "so_line": so_l,
@@ -333,5 +347,5 @@ def sales_posting(spark: SparkSession, tables_dir: str, output_dir: str | None =
     root = sinks.output_root(spark, output_dir)
     target = target or f"{root}/documents-{sinks.new_run_id()}"
     run_id = run_id or sinks.new_run_id()
-    tables = post_documents(spark, SalesRun(spark, tables_dir, **kw), target, run_id, output_dir)
+    tables = post_documents(spark, SalesRun(spark, tables_dir, materialize=True, **kw), target, run_id, output_dir)
     return posting_summary(spark, target, tables, run_id)

@@ -42,7 +42,7 @@ def sales_posting_stream(spark: SparkSession, staged_dir: str, tables_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         run_id = f"batch-{batch_id:012d}"
         extra = _committed_numbers(spark, target, state["schemas"])
-        run = SalesRun(spark, tables_dir, staged=batch, extra_numbers=extra, **kw)
+        run = SalesRun(spark, tables_dir, staged=batch, extra_numbers=extra, materialize=True, **kw)
         tables = post_documents(spark, run, target, run_id, f"{target}/_work")
         state["schemas"] = {k: v.schema for k, v in tables.items()}
         state["tables"] = tables

@@ -66,3 +66,42 @@ def test_many_demands_share_layers_without_depletion(spark):
                                 "product_id long, location_id long, qty decimal(18,6)")
     got = sorted((float(r.qty), r.unit_cost) for r in fifo_unit_cost(dem, lay).collect())
     assert got == [(1.0, 10.0), (2.0, 10.0), (2.0, 10.0), (3.0, pytest.approx(40 / 3)), (4.0, 15.0), (5.0, 999.12)]
+
+
+def test_layers_spread_over_many_hours_match_single_pass(spark):
+    """Layers of one key over many hours (and several in one hour) give the
+    same costs as a direct first-stop search in Python."""
+    import random
+
+    rnd = random.Random(7)
+    base = dt.datetime(2024, 1, 1)
+    layers, lid = [], 0
+    for h in range(40):
+        for _ in range(rnd.randint(1, 3)):
+            lid += 1
+            q = Decimal(rnd.choice(["-2", "0", "1.5", "3", "4", "7.25", "10"]))
+            layers.append((lid, 1, 1, base + dt.timedelta(hours=h, minutes=rnd.randint(0, 59)), q,
+                           Decimal(rnd.randint(1, 500))))
+    demands = [Decimal(x) for x in ["-1", "0", "0.5", "1", "3", "7.5", "20", "40.25", "100", "1000"]]
+
+    def brute(n, transfer):
+        rows = sorted(layers, key=lambda r: (r[3], r[0]))
+        qb = cb = Decimal(0)
+        nn = Decimal(int(n)) if transfer else n
+        for _, _, _, _, q, c in rows:
+            q = Decimal(int(q)) if transfer else q
+            if int(q) >= int(nn - qb):
+                if qb == 0 and q >= nn:
+                    return float(c)
+                return float((cb + (nn - qb) * c) / nn) if nn > 0 else 999.12
+            qb += q
+            cb += q * c
+        return 999.12
+
+    lay = spark.createDataFrame(layers, "layer_id long, product_id long, location_id long, "
+                                        "stock_date timestamp_ntz, qty decimal(18,6), hpp decimal(18,6)")
+    dem = spark.createDataFrame([(1, 1, n) for n in demands], "product_id long, location_id long, qty decimal(18,6)")
+    for variant in ("sales", "transfer"):
+        got = {r.qty: r.unit_cost for r in fifo_unit_cost(dem, lay, variant).collect()}
+        for n in demands:
+            assert got[n] == pytest.approx(brute(n, variant == "transfer"), rel=1e-9), (variant, n)
