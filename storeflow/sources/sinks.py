@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,19 @@ def cut_lineage(spark: SparkSession, df: DataFrame, name: str, output_dir: str |
     return spark.read.schema(df.schema).parquet(path)
 
 
+def run_concurrently(actions: list[Callable[[], None]], max_parallel: int = 4) -> None:
+    """Run independent Spark actions (writes) from a few driver threads, so
+    their jobs share the cluster instead of queueing one after another.
+    Every action is awaited; the first failure is raised."""
+    if len(actions) <= 1:
+        for a in actions:
+            a()
+        return
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(actions))) as pool:
+        for f in [pool.submit(a) for a in actions]:
+            f.result()
+
+
 def report_sink(spark: SparkSession, reports: Mapping[str, DataFrame], path: str,
                 fmt: str = "parquet") -> dict[str, str]:
     """Write named result tables (for example a detail and its summary).
@@ -75,14 +89,16 @@ def report_sink(spark: SparkSession, reports: Mapping[str, DataFrame], path: str
     ``fmt`` is ``parquet``, ``csv`` (with a header row, for users who open
     the files) or ``both``. Returns the written folder of each table.
     """
-    written = {}
+    written, actions = {}, []
     for name, df in reports.items():
         if fmt in ("parquet", "both"):
-            df.write.mode("overwrite").parquet(f"{path}/{name}")
+            actions.append(lambda df=df, name=name: df.write.mode("overwrite").parquet(f"{path}/{name}"))
             written[name] = f"{path}/{name}"
         if fmt in ("csv", "both"):
-            df.write.mode("overwrite").option("header", True).csv(f"{path}/{name}_csv")
+            actions.append(lambda df=df, name=name: df.write.mode("overwrite").option("header", True)
+                           .csv(f"{path}/{name}_csv"))
             written.setdefault(name, f"{path}/{name}_csv")
+    run_concurrently(actions)
     return written
 
 
@@ -123,14 +139,17 @@ def document_sink(spark: SparkSession, tables: Mapping[str, DataFrame], target:
 
     Each table is written under ``<target>/<name>/run_id=<run_id>`` with
     dynamic partition overwrite, so a rerun of the same run id replaces its
-    own partition instead of adding a second copy. The commit marker for the
-    run is written last; ``read_committed`` only returns rows of runs that
-    have a marker, so a run that failed midway is invisible.
+    own partition instead of adding a second copy. The tables are written
+    concurrently; the commit marker is written only after all of them, and
+    ``read_committed`` only returns rows of runs that have a marker, so a
+    run that failed midway is invisible.
     """
-    for name, df in tables.items():
+    def write(name: str, df: DataFrame) -> None:
         (df.withColumn("run_id", F.lit(run_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(f"{target}/{name}"))
+
+    run_concurrently([lambda n=n, d=d: write(n, d) for n, d in tables.items()])
     marker = spark.createDataFrame([(run_id, list(tables), None)], MARKER_SCHEMA) \
         .withColumn("committed_at", F.current_timestamp())
     (marker.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
