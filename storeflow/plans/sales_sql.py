@@ -182,7 +182,9 @@ SELECT doc_line_id, doc_type, trans_num,
        CASE WHEN coalesce(is_gd, FALSE) AND line_status = 1 THEN 4 ELSE line_status END AS line_status
 FROM x"""
 
-FIFO_UNIT_COST_SQL = "WITH " + DAILY_CTE + """, lay AS (
+# FIFO cost of every distinct (product, location, quantity) of the daily rows:
+# the first layer, in date then id order, with trunc(q) >= trunc(n - Q).
+FIFO_PARTS = """, lay AS (
     SELECT product_id, location_id, stock_date, layer_id,
            CAST(coalesce(qty, 0) AS DECIMAL(18, 6)) AS q, CAST(coalesce(hpp, 0) AS DECIMAL(18, 6)) AS c
     FROM cost_layers
@@ -191,17 +193,94 @@ FIFO_UNIT_COST_SQL = "WITH " + DAILY_CTE + """, lay AS (
            coalesce(sum(q) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS qb,
            coalesce(sum(CAST(q AS DOUBLE) * CAST(c AS DOUBLE)) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS cb
     FROM lay WINDOW w AS (PARTITION BY product_id, location_id ORDER BY stock_date, layer_id)
+), asks AS (
+    SELECT DISTINCT product_id, location_id, qty FROM daily
 ), stops AS (
-    SELECT d.sales_date, d.branch_id, d.location_id, d.customer_location_id, d.pos_product_id, d.product_id,
-           d.qty, d.customer_id, d.outlet_name, d.sku,
+    SELECT a.product_id, a.location_id, a.qty,
            arg_min(struct_pack(qb := l.qb, cb := l.cb, q := l.q, c := l.c), l.pos) AS s
-    FROM daily d LEFT JOIN cum l
-      ON l.product_id = d.product_id AND l.location_id = d.location_id AND trunc(l.q) >= trunc(d.qty - l.qb)
+    FROM asks a LEFT JOIN cum l
+      ON l.product_id = a.product_id AND l.location_id = a.location_id AND trunc(l.q) >= trunc(a.qty - l.qb)
     GROUP BY ALL
-)
-SELECT sales_date, branch_id, location_id, customer_location_id, pos_product_id, product_id, qty,
-       CASE WHEN s IS NULL OR s.q IS NULL THEN 999.12
-            WHEN s.qb = 0 AND s.q >= qty THEN CAST(s.c AS DOUBLE)
-            WHEN qty > 0 THEN (CAST(s.cb AS DOUBLE) + CAST(qty - s.qb AS DOUBLE) * CAST(s.c AS DOUBLE)) / CAST(qty AS DOUBLE)
-            ELSE 999.12 END AS unit_cost
-FROM stops"""
+), costs AS (
+    SELECT product_id, location_id, qty,
+           CASE WHEN s IS NULL OR s.q IS NULL THEN 999.12
+                WHEN s.qb = 0 AND s.q >= qty THEN CAST(s.c AS DOUBLE)
+                WHEN qty > 0 THEN (CAST(s.cb AS DOUBLE) + CAST(qty - s.qb AS DOUBLE) * CAST(s.c AS DOUBLE))
+                                  / CAST(qty AS DOUBLE)
+                ELSE 999.12 END AS unit_cost
+    FROM stops
+)"""
+FIFO_CTE = DAILY_CTE + FIFO_PARTS
+
+FIFO_UNIT_COST_SQL = "WITH " + FIFO_CTE + """
+SELECT d.sales_date, d.branch_id, d.location_id, d.customer_location_id, d.pos_product_id, d.product_id, d.qty,
+       coalesce(c.unit_cost, 999.12) AS unit_cost
+FROM daily d LEFT JOIN costs c USING (product_id, location_id, qty)"""
+
+# Highest existing counter per scheme and period.
+LAST_NUMBERS_CTE = """
+nums AS (SELECT DISTINCT trans_num FROM erp_docs),
+lastn AS (
+    SELECT 'so' AS scheme, substr(trans_num, 5, 6) AS period, max(CAST(substr(trans_num, 11, 4) AS BIGINT)) AS c
+    FROM nums WHERE regexp_full_match(trans_num, 'TRSO[0-9]{10}') GROUP BY 1, 2
+    UNION ALL SELECT 'do', substr(trans_num, 5, 4), max(CAST(substr(trans_num, 9, 7) AS BIGINT))
+    FROM nums WHERE regexp_full_match(trans_num, 'TRDO[0-9]{11}') GROUP BY 1, 2
+    UNION ALL SELECT 'gd', substr(trans_num, 3, 6), max(CAST(substr(trans_num, 9, 7) AS BIGINT))
+    FROM nums WHERE regexp_full_match(trans_num, 'TR[0-9]{13}') GROUP BY 1, 2
+)"""
+
+# Sales order, delivery order and goods delivery heads of every store-day.
+DOCS_CTE = TOTALS_CTE + FIFO_PARTS + ", " + LAST_NUMBERS_CTE + """,
+names AS (SELECT branch_id, min(branch_name) AS branch_name FROM stock_locations
+          WHERE branch_name IS NOT NULL GROUP BY 1),
+firsts AS (SELECT sales_date, branch_id, min(customer_id) AS customer_id FROM daily GROUP BY ALL),
+so_h AS (
+    SELECT t.*, f.customer_id,
+           'TRSO' || strftime(t.sales_date, '%y%m%d') || lpad(CAST(coalesce(l.c, 0) + row_number() OVER (
+               PARTITION BY t.sales_date ORDER BY n.branch_name, t.branch_id) AS VARCHAR), 4, '0') AS so_number
+    FROM totals t LEFT JOIN names n USING (branch_id) JOIN firsts f USING (sales_date, branch_id)
+    LEFT JOIN lastn l ON l.scheme = 'so' AND l.period = strftime(t.sales_date, '%y%m%d')
+), do_h AS (
+    SELECT h.*, 'TRDO' || strftime(h.sales_date, '%y%m') || lpad(CAST(coalesce(l.c, 0) + row_number() OVER (
+               PARTITION BY strftime(h.sales_date, '%y%m') ORDER BY h.so_number) AS VARCHAR), 7, '0') AS do_number
+    FROM so_h h LEFT JOIN lastn l ON l.scheme = 'do' AND l.period = strftime(h.sales_date, '%y%m')
+), gd_h AS (
+    SELECT h.*, 'TR' || strftime(h.sales_date, '%Y%m') || lpad(CAST(coalesce(l.c, 0) + row_number() OVER (
+               PARTITION BY strftime(h.sales_date, '%Y%m') ORDER BY h.do_number) AS VARCHAR), 7, '0') AS gd_number
+    FROM do_h h LEFT JOIN lastn l ON l.scheme = 'gd' AND l.period = strftime(h.sales_date, '%Y%m')
+), inv_t AS (
+    SELECT n.sales_date, n.branch_id, CAST(round((n.s - t.discount) * 1.11, 6) AS DECIMAL(18, 6)) AS invoice_total
+    FROM (SELECT sales_date, branch_id, coalesce(sum(price * qty), 0) AS s FROM daily GROUP BY ALL) n
+    JOIN totals t USING (sales_date, branch_id)
+)"""
+
+DOCUMENT_NUMBERS_SQL = "WITH " + DOCS_CTE + """
+SELECT sales_date, branch_id, so_number, do_number, gd_number FROM gd_h"""
+
+SALES_ORDERS_SQL = "WITH " + DOCS_CTE + """
+SELECT h.so_number, d.sales_date, d.branch_id, d.location_id, d.customer_id, d.customer_location_id,
+       d.pos_product_id, d.product_id, d.qty, d.price, CAST(d.price * d.qty AS DECIMAL(18, 6)) AS line_total,
+       CAST(0 AS DECIMAL(5, 2)) AS vat, h.grand_total AS head_total, 4 AS head_status, 3 AS line_status
+FROM daily d JOIN so_h h USING (sales_date, branch_id)"""
+
+DELIVERY_ORDERS_SQL = "WITH " + DOCS_CTE + """
+SELECT h.do_number, h.so_number, d.sales_date, d.sales_date AS due_date, d.branch_id, d.location_id,
+       d.customer_location_id, d.pos_product_id, d.product_id, d.qty, 3 AS head_status
+FROM daily d JOIN do_h h USING (sales_date, branch_id)"""
+
+CUSTOMER_EXPENSES_SQL = "WITH " + DOCS_CTE + """
+SELECT so_number, sales_date, customer_id, CAST(discount AS DECIMAL(18, 2)) AS amount, 3 AS status
+FROM so_h WHERE discount > 0"""
+
+GOODS_DELIVERIES_SQL = "WITH " + DOCS_CTE + """
+SELECT h.gd_number, h.do_number AS ref_number, 'Sales Delivery' AS delivery_type, d.sales_date, d.branch_id,
+       d.location_id, d.customer_location_id, d.pos_product_id, d.product_id, d.qty, d.qty AS received_qty,
+       coalesce(c.unit_cost, 999.12) AS unit_cost, 3 AS head_status, 1 AS line_status
+FROM daily d JOIN gd_h h USING (sales_date, branch_id) LEFT JOIN costs c USING (product_id, location_id, qty)"""
+
+SALES_INVOICES_SQL = "WITH " + DOCS_CTE + """
+SELECT h.gd_number AS inv_number, d.sales_date, d.sales_date AS due_date, d.branch_id,
+       CAST(h.discount AS DECIMAL(18, 2)) AS discount, i.invoice_total, 3 AS head_status,
+       d.customer_location_id, d.pos_product_id, d.product_id, d.location_id, d.qty, d.price,
+       CAST(11 AS DECIMAL(5, 2)) AS vat
+FROM daily d JOIN gd_h h USING (sales_date, branch_id) JOIN inv_t i USING (sales_date, branch_id)"""
