@@ -8,6 +8,7 @@ head's number by a join.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,10 @@ from storeflow.functions.numbering import (
 )
 
 
+# Python equivalents of the period formats of the numbering schemes.
+_PY_FORMATS = {"yyMMdd": "%y%m%d", "yyMM": "%y%m", "yyyyMM": "%Y%m"}
+
+
 def last_document_number(erp_docs: DataFrame, schemes: Iterable[str] = tuple(SCHEMES)) -> DataFrame:
     """Highest existing number and counter per scheme and period.
 
@@ -52,18 +57,27 @@ def assign_numbers(heads: DataFrame, last_numbers: DataFrame, scheme: str | Numb
     """Give each head a gap-free number of ``scheme`` for the period of
     ``date_col``, consecutive in ``order_by`` order within the period and
     continuing from ``last_numbers`` (0 when the period has none).
+    ``date_col`` is a column, or a fixed date (a run date) for documents
+    numbered by the run rather than by their own date.
 
     The window is partitioned by period over heads only (store-days, files),
     so its largest group is one period's documents, not its lines.
     """
     sc = SCHEMES[scheme] if isinstance(scheme, str) else scheme
-    dcol = F.col(date_col) if isinstance(date_col, str) else date_col
-    h = heads.withColumn("_period", period_of(dcol, sc))
-    base = (last_numbers.filter(F.col("scheme") == sc.name)
-            .select(F.col("period").alias("_period"), F.col("last_counter").alias("_base")))
     w = Window.partitionBy("_period").orderBy(*order_by)
-    return (h.join(base, "_period", "left")
-            .withColumn("_counter", F.coalesce("_base", F.lit(0)) + F.row_number().over(w))
+    if isinstance(date_col, (_dt.date, str)) and not (isinstance(date_col, str) and date_col in heads.columns):
+        # One fixed period (a run date): its last counter is a scalar.
+        period = _dt.date.fromisoformat(str(date_col)).strftime(_PY_FORMATS[sc.period_format])
+        base = (last_numbers.filter((F.col("scheme") == sc.name) & (F.col("period") == period))
+                .agg(F.max("last_counter")).scalar())
+        h = heads.withColumn("_period", F.lit(period)).withColumn("_base", base)
+    else:
+        dcol = F.col(date_col) if isinstance(date_col, str) else date_col
+        h = heads.withColumn("_period", period_of(dcol, sc))
+        lookup = (last_numbers.filter(F.col("scheme") == sc.name)
+                  .select(F.col("period").alias("_period"), F.col("last_counter").alias("_base")))
+        h = h.join(lookup, "_period", "left")
+    return (h.withColumn("_counter", F.coalesce("_base", F.lit(0)) + F.row_number().over(w))
             .withColumn(out_col, format_number(F.col("_period"), F.col("_counter"), sc))
             .drop("_period", "_base", "_counter"))
 

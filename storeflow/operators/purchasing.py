@@ -229,8 +229,8 @@ def transfer_orders(accepted_lines: DataFrame, headers: DataFrame, endpoints: Da
     """Transfer documents of at most ``size`` lines, numbered 'TRPT' + yyMM
     of the run date, heads ordered by file then batch."""
     b = line_batches(accepted_lines.select("file_path", "sheet_row", "fields"), size)
-    heads = b.select("file_path", "batch").distinct().withColumn("_run", F.lit(str(run_date)).cast("date"))
-    heads = assign_numbers(heads, last_numbers, "pt", "_run", ["file_path", "batch"], "pt_number").drop("_run")
+    heads = b.select("file_path", "batch").distinct()
+    heads = assign_numbers(heads, last_numbers, "pt", run_date, ["file_path", "batch"], "pt_number")
     prod = products.filter(F.col("sku").isNotNull()).groupBy(F.col("sku").alias("_sku")) \
         .agg(F.min("product_id").alias("product_id"))
     lines = (b.join(heads, ["file_path", "batch"])
@@ -250,8 +250,8 @@ def transfer_deliveries(transfers: DataFrame, layers: DataFrame, last_numbers: D
     """A 'Transfer Request' delivery per transfer, numbered 'TRGDV' + yyMM of
     the run date in transfer-number order; each line costed FIFO (transfer
     variant, whole units) at the origin; nothing received yet."""
-    heads = transfers.select("pt_number").distinct().withColumn("_run", F.lit(str(run_date)).cast("date"))
-    heads = assign_numbers(heads, last_numbers, "tgdv", "_run", ["pt_number"], "gdv_number").drop("_run")
+    heads = transfers.select("pt_number").distinct()
+    heads = assign_numbers(heads, last_numbers, "tgdv", run_date, ["pt_number"], "gdv_number")
     demands = transfers.select("file_path", "sheet_row", "pt_number", "product_id",
                                F.col("origin_location_id").alias("location_id"), "qty")
     costed = fifo_unit_cost(demands, layers, "transfer")

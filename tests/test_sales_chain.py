@@ -120,3 +120,11 @@ def test_status_transitions_are_guarded(spark):
         "head_status int, line_status int")
     got = {r.doc_line_id: (r.head_status, r.line_status) for r in docs.status_transitions(erp).collect()}
     assert got == {2: (5, 1), 3: (2, 1), 4: (4, 4), 5: (4, 2), 6: (3, 1), 7: (3, 1)}
+
+
+def test_numbers_by_run_date_continue_that_month(spark):
+    existing = spark.createDataFrame([("TRPT24040000007",), ("TRPT24030000099",)], "trans_num string")
+    heads = spark.createDataFrame([("b",), ("a",)], "f string")
+    got = {r.f: r.n for r in num.assign_numbers(heads, num.last_document_number(existing), "pt",
+                                                dt.date(2024, 4, 1), ["f"], "n").collect()}
+    assert got == {"a": "TRPT24040000008", "b": "TRPT24040000009"}
