@@ -42,7 +42,7 @@ def product_rows_clean(spark: SparkSession, tables_dir: str, output_dir: str | N
     out = _clean(FormsRun(spark, tables_dir))
     if write_rejects:
         rej = out.filter(~F.col("valid")).withColumn("reason", F.lit("missing_sku_or_name"))
-        sinks.write_table(rej, f"{sinks.output_root(spark, output_dir)}/rejects/product_rows")
+        sinks.write_table(rej, f"{sinks.output_root(spark, output_dir)}/rejects/product_rows-{sinks.new_run_id()}")
     return out
 
 

@@ -46,9 +46,9 @@ def stock_valuation(spark: SparkSession, tables_dir: str, brand: str = config.DE
     out = stock_valuation_of(spark, tables_dir, brand)
     if not write_report:
         return out
-    path = f"{sinks.output_root(spark, output_dir)}/reports"
+    path = f"{sinks.output_root(spark, output_dir)}/reports/stock_valuation-{sinks.new_run_id()}"
     written = sinks.report_sink(spark, {"stock_valuation": out}, path, fmt="both")
-    return spark.read.parquet(written["stock_valuation"])
+    return spark.read.schema(out.schema).parquet(written["stock_valuation"])
 
 
 def pending_transfers(spark: SparkSession, tables_dir: str, brand: str = config.DEFAULT_BRAND,
@@ -58,9 +58,9 @@ def pending_transfers(spark: SparkSession, tables_dir: str, brand: str = config.
     out = inv.pending_transfers(t.erp_docs, t.stock_locations, t.product_master, brand)
     if not write_report:
         return out
-    path = f"{sinks.output_root(spark, output_dir)}/reports"
+    path = f"{sinks.output_root(spark, output_dir)}/reports/pending_transfers-{sinks.new_run_id()}"
     written = sinks.report_sink(spark, {"pending_transfers": out}, path, fmt="both")
-    return spark.read.parquet(written["pending_transfers"])
+    return spark.read.schema(out.schema).parquet(written["pending_transfers"])
 
 
 def report_sink(spark: SparkSession, tables_dir: str, brand: str = config.DEFAULT_BRAND,

@@ -24,7 +24,7 @@ def order_pages_scan(spark: SparkSession, tables_dir: str, output_dir: str | Non
     t = Tables(spark, tables_dir)
     if write_rejects:
         rejects = landing.page_rejects(landing.parse_order_pages(t.pos_landing))
-        sinks.write_table(rejects, f"{sinks.output_root(spark, output_dir)}/rejects/order_pages")
+        sinks.write_table(rejects, f"{sinks.output_root(spark, output_dir)}/rejects/order_pages-{sinks.new_run_id()}")
     o = F.col("order")
     d = o["order_details"]
     return landing.order_pages_scan(t.pos_landing).select(

@@ -171,9 +171,9 @@ def staged_duplicate_orders(spark: SparkSession, tables_dir: str, output_dir: st
     """Orders staged more than once; written as a data-quality report."""
     out = ops.staged_duplicate_orders(Tables(spark, tables_dir).staged_lines)
     if write_report:
-        path = f"{sinks.output_root(spark, output_dir)}/reports/staged_duplicate_orders"
+        path = f"{sinks.output_root(spark, output_dir)}/reports/staged_duplicate_orders-{sinks.new_run_id()}"
         sinks.write_table(out, path)
-        return spark.read.parquet(path)
+        return spark.read.schema(out.schema).parquet(path)
     return out
 
 
@@ -190,9 +190,9 @@ def stock_shortages(spark: SparkSession, tables_dir: str, output_dir: str | None
     run = SalesRun(spark, tables_dir, **kw)
     out = inv.stock_shortages(run.daily, inv.stock_on_hand(run.t.stock_card))
     if write_report:
-        path = f"{sinks.output_root(spark, output_dir)}/exceptions/stock_shortages"
+        path = f"{sinks.output_root(spark, output_dir)}/exceptions/stock_shortages-{sinks.new_run_id()}"
         sinks.write_table(out, path)
-        return spark.read.parquet(path)
+        return spark.read.schema(out.schema).parquet(path)
     return out
 
 
