@@ -175,3 +175,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(p)
+
+
+def export_jdbc(tables: Mapping[str, DataFrame], url: str, properties: dict, batch_size: int = 10000,
+                num_partitions: int = 8) -> None:
+    """Append committed document tables to database tables of the same name.
+
+    Each partition inserts in batches of ``batch_size`` rows over its own
+    connection, at most ``num_partitions`` at a time. The database commits
+    each partition separately, so this is an export of runs already
+    committed as Parquet (``read_committed``), not the commit itself.
+    """
+    for name, df in tables.items():
+        (df.coalesce(num_partitions).write.mode("append")
+         .option("batchsize", batch_size).jdbc(url, name, properties=properties))

@@ -56,3 +56,20 @@ def erp_table_scan(table: DataFrame, columns: Sequence[str], date_col: str | Non
     if key_col is not None and keys is not None:
         cond = cond & F.col(key_col).isin(list(keys))
     return table.filter(cond).select(*columns)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict,
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Read an ERP table straight from its database.
+
+    With ``partition_column`` (a numeric id or date column) and its bounds
+    the read is split into ``num_partitions`` range queries that executors
+    run in parallel; without it the whole table comes through one
+    connection. Prefer landing large tables as Parquet and using
+    ``read_table``.
+    """
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+                           numPartitions=num_partitions, properties=properties)
