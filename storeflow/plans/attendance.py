@@ -89,9 +89,8 @@ def attendance_pay(spark: SparkSession, tables_dir: str, output_dir: str | None
     detail = sinks.cut_lineage(spark, ops.attendance_detail(ops.attendance_policy(clean, policy)),
                                f"attendance-detail-{run_id}", output_dir)
     summary = ops.attendance_summary(detail)
-    sinks.write_rejects(dropped.unionByName(unknown).withColumn("run_id", F.lit(run_id)),
-                        f"{root}/rejects/attendance")
-    written = sinks.report_sink(spark, {"detail": detail, "summary": summary},
+    written = sinks.report_sink(spark, {"detail": detail, "summary": summary,
+                                        "dropped_rows": dropped.unionByName(unknown)},
                                 f"{root}/reports/attendance-{run_id}", fmt="both")
     return spark.read.schema(summary.schema).parquet(written["summary"])
 

@@ -114,7 +114,7 @@ def new_product_import(spark: SparkSession, tables_dir: str, target: str | None
                                      *[F.lit(0).cast("decimal(18,6)").alias(c)
                                        for c in ("buy_price", "sell_price", "sell_price_before_tax")]),
     }
-    sinks.write_rejects(imp.rejects.withColumn("run_id", F.lit(run_id)), f"{root}/rejects/new_products")
+    tables["rejected_files"] = imp.rejects
     sinks.document_sink(spark, tables, target, run_id)
     requests = ops.product_requests(ops.create_payload_full(rows))
     sinks.write_outbox(requests.withColumn("kind", F.lit("product")), f"{root}/outbox", run_id)

@@ -116,8 +116,7 @@ def order_ingest(spark: SparkSession, tables_dir: str, start=None, end=None,
     if sinks.path_exists(spark, f"{staging_dir}/_runs"):
         earlier = sinks.read_committed(spark, staging_dir, "staged_lines").filter(F.col("run_id") != run_id)
         base = base.unionByName(earlier.select("id", "order_id"))
-    pages = landing.parse_order_pages(t.pos_landing)
-    sinks.write_table(landing.page_rejects(pages), f"{root}/rejects/order_pages-{run_id}")
+    quarantine = landing.page_rejects(landing.parse_order_pages(t.pos_landing))
     orders = landing.order_pages_scan(t.pos_landing)
     rows = ops.staged_rows(orders, base, start, end)
     current = base.agg(F.max("id")).scalar()
@@ -126,6 +125,6 @@ def order_ingest(spark: SparkSession, tables_dir: str, start=None, end=None,
     staged = numbered.select("id", *INGEST_COLUMNS, F.lit(None).cast("boolean").alias("is_sync"),
                              F.current_timestamp().cast("timestamp_ntz").alias("created_at"),
                              F.lit(None).cast("timestamp_ntz").alias("updated_at"))
-    sinks.document_sink(spark, {"staged_lines": staged}, staging_dir, run_id)
+    sinks.document_sink(spark, {"staged_lines": staged, "quarantine": quarantine}, staging_dir, run_id)
     out = sinks.read_committed(spark, staging_dir, "staged_lines", staged.schema).filter(F.col("run_id") == run_id)
     return out.select(*INGEST_COLUMNS)

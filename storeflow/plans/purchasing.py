@@ -111,8 +111,8 @@ def purchase_order_import(spark: SparkSession, tables_dir: str, upload_dir: str
         imp.accepted = accepted.join(done, "file_path", "left_anti")
         imp.heads = imp.heads.join(done, "file_path", "left_anti")
     lines = imp.lines()
-    sinks.write_rejects(imp.rejects.withColumn("run_id", F.lit(run_id)), f"{root}/rejects/purchase_orders")
-    sinks.document_sink(spark, {"po_head": imp.heads, "po_line": lines}, target, run_id)
+    sinks.document_sink(spark, {"po_head": imp.heads, "po_line": lines, "rejected_files": imp.rejects},
+                        target, run_id)
     out = sinks.read_committed(spark, target, "po_line", lines.schema).filter(F.col("run_id") == run_id)
     return out.drop("run_id")
 
@@ -201,7 +201,7 @@ def transfer_order_import(spark: SparkSession, tables_dir: str, deliver: bool =
         gdv = imp.deliveries(orders)
         tables["gdv_line"] = gdv
         tables["gdv_head"] = gdv.select("gdv_number", "ref_number", "delivery_type", "subject_id").distinct()
-    sinks.write_rejects(imp.rejects.withColumn("run_id", F.lit(run_id)), f"{root}/rejects/transfers")
+    tables["rejected_files"] = imp.rejects
     sinks.document_sink(spark, tables, target, run_id)
     pt = sinks.read_committed(spark, target, "pt_line", orders.schema).filter(F.col("run_id") == run_id)
     out = pt.select("file_path", "sheet_row", "pt_number", "product_id", "qty")
