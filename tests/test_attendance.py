@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-import pytest
-
 from storeflow.operators import attendance as att
 
 MON, SAT, SUN = dt.date(2024, 1, 8), dt.date(2024, 1, 13), dt.date(2024, 1, 14)

@@ -5,9 +5,6 @@ import datetime as dt
 import json
 from decimal import Decimal
 
-import pytest
-from pyspark.sql import functions as F
-
 from storeflow.operators import catalog as cat
 from storeflow.operators import promotions as promo
 from storeflow.operators import purchasing as po

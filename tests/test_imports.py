@@ -4,8 +4,6 @@ including a bad file that must not affect the good ones."""
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from storeflow.operators import numbering as num
 from storeflow.operators import purchasing as po
 from storeflow.sources.workbooks import form_files, sheet_split
