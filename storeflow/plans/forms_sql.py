@@ -187,3 +187,81 @@ WEEKEND_OVERTIME_SQL = "WITH " + ATTENDANCE_CTE + """
 SELECT file_path, sheet_row, CAST(ot_we AS BIGINT) AS overtime,
        coalesce(check_in_min IS NOT NULL AND check_out_min IS NOT NULL AND rolled, FALSE) AS rolled_over
 FROM priced WHERE weekend"""
+
+SHEET_SPLIT_SQL = "WITH " + SPLIT_CTE + """,
+hdr AS (
+    SELECT h.file_path, h.folder, 'header' AS section, 1 AS sheet_row,
+           CASE l.header_rows WHEN 5 THEN [h.h1, h.h2, h.h3, h.h4, h.h5]
+                WHEN 7 THEN [h.h1, h.h2, h.h3, h.h4, h.h5,
+                             (SELECT max(value) FROM cells c WHERE c.file_path = h.file_path AND c.sheet_col = 2
+                              AND c.sheet_row = 6),
+                             (SELECT max(value) FROM cells c WHERE c.file_path = h.file_path AND c.sheet_col = 2
+                              AND c.sheet_row = 7)]
+                ELSE CAST([] AS VARCHAR[]) END AS fields
+    FROM (SELECT DISTINCT file_path, folder FROM form_cells) f
+    LEFT JOIN heads h USING (file_path, folder) JOIN lay l USING (folder)
+), ln AS (
+    SELECT file_path, folder, 'line' AS section, sheet_row,
+           list_slice([f1, f2, f3, f4, f5, f6, f7, f8, f9, f10, f11, f12, f13], 1, line_cols) AS fields
+    FROM lines
+)
+SELECT file_path, folder, section, sheet_row, fields FROM hdr
+UNION ALL
+SELECT file_path, folder, section, sheet_row, fields FROM ln"""
+
+PRODUCT_ROWS_CTE = SPLIT_CTE + """,
+prod AS (
+    SELECT file_path, sheet_row,
+           CASE WHEN trim(coalesce(f1, '')) = 'nan' THEN '' ELSE upper(trim(coalesce(f1, ''))) END AS sku,
+           CASE WHEN trim(coalesce(f2, '')) = 'nan' THEN '' ELSE upper(trim(coalesce(f2, ''))) END AS product_name,
+           CASE WHEN trim(coalesce(f3, '')) = 'nan' THEN '' ELSE trim(coalesce(f3, '')) END AS price,
+           CASE WHEN trim(coalesce(f4, '')) = 'nan' THEN '' ELSE upper(trim(coalesce(f4, ''))) END AS erp_category,
+           CASE WHEN trim(coalesce(f5, '')) = 'nan' THEN '' ELSE upper(trim(coalesce(f5, ''))) END AS pos_category
+    FROM lines WHERE folder = 'product'
+), prod_rows AS (
+    SELECT *, sku <> '' AND product_name <> '' AS valid FROM prod
+)"""
+
+PRODUCT_ROWS_CLEAN_SQL = "WITH " + PRODUCT_ROWS_CTE + "\nSELECT * FROM prod_rows"
+
+EXISTING_SKUS_SQL = "WITH " + PRODUCT_ROWS_CTE + """
+SELECT DISTINCT r.file_path, p.product_id, p.sku, p.product_name
+FROM prod_rows r JOIN product_master p ON upper(rtrim(p.sku)) = upper(rtrim(r.sku))
+WHERE r.valid"""
+
+CATEGORY_MATCH_SQL = "WITH " + PRODUCT_ROWS_CTE + """
+SELECT r.file_path, r.sheet_row, r.erp_category,
+       (SELECT min(category_id) FROM category_master c
+        WHERE c.level = 'group' AND r.erp_category <> '' AND suffix(upper(c.category_name), upper(r.erp_category)))
+           AS category2_id
+FROM prod_rows r WHERE r.valid"""
+
+NEW_VENDORS_SQL = "WITH " + SPLIT_CTE + """,
+names AS (SELECT DISTINCT upper(trim(f1)) AS store_name FROM lines WHERE folder = 'vendor' AND upper(trim(f1)) <> ''),
+fresh AS (SELECT * FROM names WHERE store_name NOT IN (
+    SELECT upper(rtrim(store_name)) FROM supplier_master WHERE store_name IS NOT NULL))
+SELECT (SELECT max(supplier_id) FROM supplier_master) + row_number() OVER (ORDER BY store_name) AS supplier_id,
+       store_name, 1 AS flag_active
+FROM fresh"""
+
+FX_RATE_ASOF_SQL = "WITH " + SPLIT_CTE + """,
+po AS (
+    SELECT file_path, h5 AS currency,
+           coalesce(
+               CASE WHEN regexp_full_match(trim(h1), '[0-9]{4}-[0-9]{2}-[0-9]{2}( .*|T.*)?')
+                    THEN CAST(try_strptime(substr(trim(h1), 1, 10), '%Y-%m-%d') AS DATE) END,
+               CASE WHEN regexp_full_match(trim(h1), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                    THEN CAST(try_strptime(trim(h1), '%d/%m/%Y') AS DATE) END,
+               CASE WHEN regexp_full_match(trim(h1), '[0-9]+([.][0-9]+)?')
+                    THEN DATE '1899-12-30' + CAST(floor(CAST(trim(h1) AS DOUBLE)) AS INTEGER) END) AS po_date
+    FROM heads WHERE folder = 'purchase_order'
+), per_day AS (SELECT currency, rate_date, max(rate) AS rate FROM fx_rates GROUP BY ALL),
+pick AS (
+    SELECT p.file_path, arg_max(d.rate, d.rate_date) AS rate, max(d.rate_date) AS d
+    FROM po p JOIN per_day d ON d.currency = p.currency AND d.rate_date <= p.po_date GROUP BY 1
+)
+SELECT p.file_path, p.po_date, p.currency,
+       CAST(CASE WHEN p.currency = 'IDR' THEN 1 WHEN p.po_date IS NULL THEN 0 ELSE coalesce(k.rate, 0) END
+            AS DECIMAL(18, 6)) AS rate,
+       CASE WHEN p.currency = 'IDR' THEN FALSE WHEN p.po_date IS NULL THEN TRUE ELSE k.rate IS NULL END AS rate_missing
+FROM po p LEFT JOIN pick k USING (file_path)"""
