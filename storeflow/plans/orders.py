@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,11 +117,15 @@ def order_ingest(spark: SparkSession, tables_dir: str, start=None, end=None,
     if sinks.path_exists(spark, f"{staging_dir}/_runs"):
         earlier = sinks.read_committed(spark, staging_dir, "staged_lines").filter(F.col("run_id") != run_id)
         base = base.unionByName(earlier.select("id", "order_id"))
-    quarantine = landing.page_rejects(landing.parse_order_pages(t.pos_landing))
-    orders = landing.order_pages_scan(t.pos_landing)
+    # Each body is parsed once: the parsed pages feed both the quarantine
+    # and the orders, and are kept (memory, then disk) until both are done.
+    pages = landing.parse_order_pages(t.pos_landing).persist(StorageLevel.MEMORY_AND_DISK)
+    quarantine = sinks.cut_lineage(spark, landing.page_rejects(pages), f"quarantine-{run_id}", output_dir)
+    orders = landing.orders_of_pages(pages)
     rows = ops.staged_rows(orders, base, start, end)
     current = base.agg(F.max("id")).scalar()
     fixed = sinks.cut_lineage(spark, rows, f"ingest-{run_id}", output_dir)
+    pages.unpersist()
     numbered = sequential_ids(fixed, current)
     staged = numbered.select("id", *INGEST_COLUMNS, F.lit(None).cast("boolean").alias("is_sync"),
                              F.current_timestamp().cast("timestamp_ntz").alias("created_at"),

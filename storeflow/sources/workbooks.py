@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storeflow.sources.sinks import cut_lineage
+
 MAX_COLS = 13
 MAX_HEADER = 7
 
@@ -227,8 +229,10 @@ def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*") -> Data
 
 
 def workbook_cells(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """``(cells, rejects)`` of the workbooks in ``folder``."""
-    decoded = read_workbooks(spark, folder)
+    """``(cells, rejects)`` of the workbooks in ``folder``. The folder is
+    decoded once: the decoded rows are written to the shared folder and both
+    results read that table."""
+    decoded = cut_lineage(spark, read_workbooks(spark, folder), "workbook-cells")
     cells = decoded.filter(F.col("error").isNull()).drop("error")
     rejects = decoded.filter(F.col("error").isNotNull()).select("file", F.col("error").alias("reason"))
     return cells, rejects
