@@ -17,6 +17,11 @@ from storeflow.operators.numbering import assign_numbers
 LINE_KEYS = ["customer_location_id", "pos_product_id", "product_id", "location_id"]
 
 
+def _carried(df: DataFrame) -> list[str]:
+    """Line id columns that travel from a document's lines to its children."""
+    return [c for c in ("so_line_id",) if c in df.columns]
+
+
 def sales_orders(daily: DataFrame, totals: DataFrame, names: DataFrame,
                  last_numbers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One sales order per store-day and one line per daily product row.
@@ -58,12 +63,12 @@ def delivery_orders(so_heads: DataFrame, so_lines: DataFrame,
         "do_number", "so_number", "sales_date", F.col("sales_date").alias("due_date"), "branch_id",
         "location_id", "customer_id", "customer_location_id", "head_total",
         F.lit(config.DO_HEAD_STATUS).alias("head_status"))
-    lines = so_lines.select("so_number", *LINE_KEYS, "qty", "price").join(
+    lines = so_lines.select("so_number", *LINE_KEYS, "qty", "price", *_carried(so_lines)).join(
         heads.select("so_number", "do_number", "sales_date", "due_date", "branch_id",
                      F.col("customer_id").alias("head_customer_id"), "head_status"), "so_number")
     lines = lines.select("do_number", "so_number", "sales_date", "due_date", "branch_id", "location_id",
                          "customer_location_id", "pos_product_id", "product_id", "qty", "price",
-                         "head_customer_id", "head_status")
+                         "head_customer_id", "head_status", *_carried(so_lines))
     return heads, lines
 
 
@@ -92,7 +97,7 @@ def goods_deliveries(do_heads: DataFrame, do_lines: DataFrame, layers: DataFrame
         "gd_number", F.col("do_number").alias("ref_number"), "delivery_type", "sales_date", "branch_id",
         "location_id", "customer_location_id", "pos_product_id", "product_id", "qty",
         F.col("qty").alias("received_qty"), "unit_cost", "head_status",
-        F.lit(config.GD_LINE_STATUS).alias("line_status"), "so_number", "price")
+        F.lit(config.GD_LINE_STATUS).alias("line_status"), "so_number", "price", *_carried(do_lines))
     return heads, lines
 
 
@@ -106,14 +111,14 @@ def sales_invoices(gd_heads: DataFrame, gd_lines: DataFrame, so_heads: DataFrame
                      F.col("sales_date").alias("due_date"), "branch_id",
                      F.col("discount").cast("decimal(18,2)").alias("discount"), "invoice_total",
                      F.lit(config.INV_HEAD_STATUS).alias("head_status")))
-    lines = gd_lines.select("gd_number", *LINE_KEYS, "qty", "price").join(
+    lines = gd_lines.select("gd_number", *LINE_KEYS, "qty", "price", *_carried(gd_lines)).join(
         heads.select("gd_number", "inv_number", "sales_date", "due_date", "branch_id", "discount",
                      "invoice_total", "head_status"), "gd_number")
     lines = lines.select(
         "inv_number", "sales_date", "due_date", "branch_id", "discount", "invoice_total", "head_status",
         "customer_location_id", "pos_product_id", "product_id", "location_id", "qty",
         F.col("price").cast("decimal(18,2)").alias("price"),
-        F.lit(config.VAT_PERCENT).cast("decimal(5,2)").alias("vat"), "gd_number")
+        F.lit(config.VAT_PERCENT).cast("decimal(5,2)").alias("vat"), "gd_number", *_carried(gd_lines))
     return heads, lines
 
 

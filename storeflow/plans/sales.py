@@ -32,13 +32,14 @@ class SalesRun:
                  skip: Sequence[str] = (), start_date=config.DEFAULT_START_DATE,
                  end_date=config.DEFAULT_END_DATE, staged: DataFrame | None = None,
                  erp_docs: DataFrame | None = None, extra_numbers: DataFrame | None = None,
-                 materialize: bool = False):
+                 materialize: bool = False, extra_line_ids: DataFrame | None = None):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
         self.brand, self.skip = brand, tuple(skip)
         self.start_date, self.end_date = start_date, end_date
         self._staged, self._erp = staged, erp_docs
         self._extra_numbers = extra_numbers
+        self._extra_line_ids = extra_line_ids
         self.materialize = materialize
 
     @property
@@ -86,6 +87,14 @@ class SalesRun:
     def invoice_totals(self) -> DataFrame:
         return ops.invoice_totals(self.fixed_daily, self.totals)
 
+    @cached_property
+    def current_line_id(self):
+        """Highest document line id in use (a scalar subquery)."""
+        ids = self.erp_docs.select(F.col("doc_line_id").alias("line_id"))
+        if self._extra_line_ids is not None:
+            ids = ids.unionByName(self._extra_line_ids.select("line_id"))
+        return ids.agg(F.max("line_id")).scalar()
+
     @cached_property
     def last_numbers(self) -> DataFrame:
         numbers = self.erp_docs.select("trans_num")
@@ -296,11 +305,23 @@ def post_documents(spark: SparkSession, run: SalesRun, target: str, run_id: str,
     # later table (lines, links, invoices) reads those written tables.
     so_h, so_l = run.sales_orders
     so_h = fixed(so_h, "so-head")
+    # Sales order lines get ids above the highest line id already used; the
+    # delivery, goods delivery and invoice line made from each of them get
+    # the same id shifted by 1, 2 and 3 times the number of lines, so every
+    # document's lines are consecutive and each points at its parent line.
+    so_l = fixed(num.surrogate_ids(so_l, run.current_line_id, ["sales_date", "branch_id"],
+                                   ["so_number", *docs.LINE_KEYS, "outlet_name", "sku"], "so_line_id"), "so-line")
+    n = so_l.agg(F.count(F.lit(1))).scalar()
     do_h, do_l = docs.delivery_orders(so_h, so_l, run.last_numbers)
     do_h = fixed(do_h, "do-head")
+    do_l = do_l.withColumn("do_line_id", F.col("so_line_id") + n)
     gd_h, gd_l = docs.goods_deliveries(do_h, do_l, run.t.cost_layers, run.last_numbers)
+    gd_l = gd_l.withColumn("do_line_id", F.col("so_line_id") + n) \
+        .withColumn("gd_line_id", F.col("so_line_id") + 2 * n)
     gd_h, gd_l = fixed(gd_h, "gd-head"), fixed(gd_l, "gd-line")
     inv_h, inv_l = docs.sales_invoices(gd_h, gd_l, so_h, run.invoice_totals)
+    inv_l = inv_l.withColumn("gd_line_id", F.col("so_line_id") + 2 * n) \
+        .withColumn("inv_line_id", F.col("so_line_id") + 3 * n)
     t = run.t
     tables = {
         "so_head": so_h, "so_line": so_l,

@@ -31,6 +31,20 @@ def _committed_numbers(spark: SparkSession, target: str, schemas: dict) -> DataF
     return out
 
 
+LINE_IDS = {"so_line": "so_line_id", "do_line": "do_line_id", "gd_line": "gd_line_id", "inv_line": "inv_line_id"}
+
+
+def _committed_line_ids(spark: SparkSession, target: str, schemas: dict) -> DataFrame | None:
+    if not sinks.path_exists(spark, f"{target}/_runs"):
+        return None
+    parts = [sinks.read_committed(spark, target, name, schemas.get(name)).select(F.col(col).alias("line_id"))
+             for name, col in LINE_IDS.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def sales_posting_stream(spark: SparkSession, staged_dir: str, tables_dir: str, target: str,
                          checkpoint_dir: str, max_files_per_trigger: int = 1, **kw) -> DataFrame:
     """Run the posting stream over the staged-line files in ``staged_dir``
@@ -42,7 +56,9 @@ def sales_posting_stream(spark: SparkSession, staged_dir: str, tables_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         run_id = f"batch-{batch_id:012d}"
         extra = _committed_numbers(spark, target, state["schemas"])
-        run = SalesRun(spark, tables_dir, staged=batch, extra_numbers=extra, materialize=True, **kw)
+        line_ids = _committed_line_ids(spark, target, state["schemas"])
+        run = SalesRun(spark, tables_dir, staged=batch, extra_numbers=extra, extra_line_ids=line_ids,
+                       materialize=True, **kw)
         tables = post_documents(spark, run, target, run_id, f"{target}/_work")
         state["schemas"] = {k: v.schema for k, v in tables.items()}
         state["tables"] = tables

@@ -128,3 +128,27 @@ def test_numbers_by_run_date_continue_that_month(spark):
     got = {r.f: r.n for r in num.assign_numbers(heads, num.last_document_number(existing), "pt",
                                                 dt.date(2024, 4, 1), ["f"], "n").collect()}
     assert got == {"a": "TRPT24040000008", "b": "TRPT24040000009"}
+
+
+def test_posted_lines_point_at_their_parents(spark, tmp_path):
+    from storeflow.plans import sales as plans
+    from storeflow.sources import sinks
+    from tests.conftest import data_dir
+
+    d = data_dir("sf0.001")
+    target = str(tmp_path / "docs")
+    summary = plans.sales_posting(spark, d, target=target, output_dir=str(tmp_path))
+    assert summary.count() > 0
+    so = spark.read.parquet(f"{target}/so_line")
+    do = spark.read.parquet(f"{target}/do_line")
+    gd = spark.read.parquet(f"{target}/gd_line")
+    inv = spark.read.parquet(f"{target}/inv_line")
+    m = spark.read.parquet(f"{d}/erp_docs.parquet").agg(F.max("doc_line_id")).first()[0]
+    n = so.count()
+    ids = sorted(r.so_line_id for r in so.select("so_line_id").collect())
+    assert ids == list(range(m + 1, m + n + 1))
+    assert do.join(so, "so_line_id").count() == n == do.select("do_line_id").distinct().count()
+    assert gd.join(do.select("do_line_id"), "do_line_id").count() == n
+    assert inv.join(gd.select("gd_line_id"), "gd_line_id").count() == n
+    assert inv.agg(F.max("inv_line_id")).first()[0] == m + 4 * n
+    assert sinks.committed_runs(spark, target).count() == 1
