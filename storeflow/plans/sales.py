@@ -335,11 +335,25 @@ def post_documents(spark: SparkSession, run: SalesRun, target: str, run_id: str,
         "master_rejects": ops.sales_master_rejects(run.pending, t.product_master, t.stock_locations,
                                                    t.customer_sites),
         "posted_lines": ops.mark_synced(run.staged, daily, "store_day").filter("newly_synced").select("id"),
+        "status_updates": _closing_statuses(so_h, do_l, gd_l),
     }
     sinks.document_sink(spark, tables, target, run_id)
     return tables
 
 
+def _closing_statuses(so_heads: DataFrame, do_lines: DataFrame, gd_lines: DataFrame) -> DataFrame:
+    """The guarded status updates that close this run's delivery orders and
+    goods deliveries once their sales orders are posted."""
+    as_docs = (do_lines.select(F.col("do_line_id").alias("doc_line_id"), F.lit("DO").alias("doc_type"),
+                               F.col("do_number").alias("trans_num"), F.col("so_number").alias("ref_num"),
+                               F.lit(None).cast("string").alias("delivery_type"), "head_status",
+                               F.lit(None).cast("int").alias("line_status"))
+               .unionByName(gd_lines.select(F.col("gd_line_id").alias("doc_line_id"), F.lit("GDV").alias("doc_type"),
+                                            F.col("gd_number").alias("trans_num"), F.col("ref_number").alias("ref_num"),
+                                            "delivery_type", "head_status", "line_status")))
+    return docs.status_transitions(as_docs, so_heads.select("so_number"))
+
+
 def posting_summary(spark: SparkSession, target: str, tables: dict[str, DataFrame],
                     run_id: str | None = None) -> DataFrame:
     """One row per posted store-day of committed runs (or of one run)."""

@@ -152,3 +152,14 @@ def test_posted_lines_point_at_their_parents(spark, tmp_path):
     assert inv.join(gd.select("gd_line_id"), "gd_line_id").count() == n
     assert inv.agg(F.max("inv_line_id")).first()[0] == m + 4 * n
     assert sinks.committed_runs(spark, target).count() == 1
+
+
+def test_posting_run_closes_its_documents(spark, tmp_path):
+    from storeflow.plans import sales as plans
+    from tests.conftest import data_dir
+
+    target = str(tmp_path / "docs")
+    plans.sales_posting(spark, data_dir("sf0.001"), target=target, output_dir=str(tmp_path))
+    upd = spark.read.parquet(f"{target}/status_updates")
+    got = {(r.doc_type, r.head_status, r.line_status) for r in upd.collect()}
+    assert got == {("DO", 5, None), ("GDV", 4, 4)}
