@@ -11,6 +11,7 @@ the checkpoint adds no duplicates and loses no batch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,40 +33,54 @@ LANDING_SCHEMA = T.StructType([
 ])
 
 
-def _staged_so_far(spark: SparkSession, base: DataFrame, staging_dir: str, schema: T.StructType,
+def _staged_so_far(spark: SparkSession, base_orders: DataFrame, staging_dir: str, schema: T.StructType,
                    exclude_run: str) -> DataFrame:
-    ids = base.select("id", "order_id")
+    """Order ids staged before this batch: the base table's (computed once
+    per stream) and those of the runs the stream has committed."""
+    known = base_orders
     if sinks.path_exists(spark, f"{staging_dir}/_runs"):
         earlier = sinks.read_committed(spark, staging_dir, "staged_lines", schema) \
-            .filter(F.col("run_id") != exclude_run).select("id", "order_id")
-        ids = ids.unionByName(earlier)
-    return ids
+            .filter(F.col("run_id") != exclude_run).select("order_id")
+        known = known.unionByName(earlier)
+    return known
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, base_staged: DataFrame, staging_dir: str,
-                 quarantine_dir: str, run_id: str) -> None:
-    """Stage one micro-batch of landings as run ``run_id``."""
-    staged_schema = T.StructType(
-        [T.StructField("id", T.LongType())]
-        + [f for f in _ingest_schema(spark).fields]
+def _max_staged_id(spark: SparkSession, base_max, staging_dir: str, schema: T.StructType, exclude_run: str):
+    top = F.lit(base_max).cast("long")
+    if sinks.path_exists(spark, f"{staging_dir}/_runs"):
+        earlier = sinks.read_committed(spark, staging_dir, "staged_lines", schema) \
+            .filter(F.col("run_id") != exclude_run)
+        return F.greatest(top, earlier.agg(F.max("id")).scalar())
+    return top
+
+
+def _staged_schema(spark: SparkSession) -> T.StructType:
+    return T.StructType(
+        [T.StructField("id", T.LongType())] + list(_ingest_schema(spark).fields)
         + [T.StructField("is_sync", T.BooleanType()), T.StructField("created_at", T.TimestampNTZType()),
            T.StructField("updated_at", T.TimestampNTZType())])
-    batch = batch.persist()
+
+
+def ingest_batch(spark: SparkSession, batch: DataFrame, base_orders: DataFrame, base_max, staging_dir: str,
+                 quarantine_dir: str, run_id: str) -> None:
+    """Stage one micro-batch of landings as run ``run_id``. Each body is
+    parsed once; the parsed pages are kept until the batch is written."""
+    staged_schema = _staged_schema(spark)
+    pages = landing.parse_order_pages(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        pages = landing.parse_order_pages(batch)
         rejects = landing.page_rejects(pages).withColumn("run_id", F.lit(run_id))
         (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(quarantine_dir))
-        known = _staged_so_far(spark, base_staged, staging_dir, staged_schema, run_id)
-        rows = ops.staged_rows(landing.order_pages_scan(batch), known)
+        known = _staged_so_far(spark, base_orders, staging_dir, staged_schema, run_id)
+        rows = ops.staged_rows(landing.orders_of_pages(pages), known)
         fixed = sinks.cut_lineage(spark, rows, f"stream-{run_id}", staging_dir + "/_work")
-        numbered = sequential_ids(fixed, known.agg(F.max("id")).scalar())
+        numbered = sequential_ids(fixed, _max_staged_id(spark, base_max, staging_dir, staged_schema, run_id))
         staged = numbered.select("id", *INGEST_COLUMNS, F.lit(None).cast("boolean").alias("is_sync"),
                                  F.current_timestamp().cast("timestamp_ntz").alias("created_at"),
                                  F.lit(None).cast("timestamp_ntz").alias("updated_at"))
         sinks.document_sink(spark, {"staged_lines": staged}, staging_dir, run_id)
     finally:
-        batch.unpersist()
+        pages.unpersist()
 
 
 def _ingest_schema(spark: SparkSession) -> T.StructType:
@@ -87,10 +102,17 @@ def order_ingest_stream(spark: SparkSession, landing_dir: str, base_staged: Data
     quarantine = f"{staging_dir}/_quarantine"
     done = {"n": 0}
 
+    # The staging table as it was when the stream started: its distinct
+    # order ids are written once, and its highest id is one scalar.
+    base_orders = sinks.cut_lineage(
+        spark, base_staged.select("order_id").filter(F.col("order_id").isNotNull()).distinct(),
+        "staged-order-ids", staging_dir + "/_work")
+    base_max = base_staged.agg(F.max("id")).first()[0] or 0
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if stop_after_batches is not None and done["n"] >= stop_after_batches:
             raise _Stop()
-        ingest_batch(spark, batch, base_staged, staging_dir, quarantine, f"batch-{batch_id:012d}")
+        ingest_batch(spark, batch, base_orders, base_max, staging_dir, quarantine, f"batch-{batch_id:012d}")
         done["n"] += 1
 
     stream = (spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
@@ -105,13 +127,9 @@ def order_ingest_stream(spark: SparkSession, landing_dir: str, base_staged: Data
     finally:
         if query.isActive:
             query.stop()
-    schema = _ingest_schema(spark)
-    full = T.StructType([T.StructField("id", T.LongType())] + schema.fields + [
-        T.StructField("is_sync", T.BooleanType()), T.StructField("created_at", T.TimestampNTZType()),
-        T.StructField("updated_at", T.TimestampNTZType())])
     if not sinks.path_exists(spark, f"{staging_dir}/_runs"):
-        return spark.createDataFrame([], schema)
-    return sinks.read_committed(spark, staging_dir, "staged_lines", full).select(*INGEST_COLUMNS)
+        return spark.createDataFrame([], _ingest_schema(spark))
+    return sinks.read_committed(spark, staging_dir, "staged_lines", _staged_schema(spark)).select(*INGEST_COLUMNS)
 
 
 class _Stop(Exception):
