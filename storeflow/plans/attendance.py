@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storeflow import config
 from storeflow.operators import attendance as ops
-from storeflow.plans.forms import FormsRun
+from storeflow.plans.forms import FormsRun, cells_from_workbooks
 from storeflow.sources import sinks
 
 CLEAN_COLUMNS = ["file_path", "sheet_row", "employee_id", "full_name", "department", "job_title", "work_date",
@@ -80,8 +80,7 @@ def attendance_pay(spark: SparkSession, tables_dir: str, output_dir: str | None
     run_id = run_id or sinks.new_run_id()
     cells = None
     if upload_dir:
-        from storeflow.plans.purchasing import _cells_from_workbooks
-        cells = _cells_from_workbooks(spark, upload_dir, "attendance", root, run_id)
+        cells = cells_from_workbooks(spark, upload_dir, "attendance", root, run_id)
     clean, dropped = _clean(spark, tables_dir, exempt, cells)
     policy = ops.policy_table(spark, policies)
     unknown = clean.join(policy.select("department"), "department", "left_anti") \

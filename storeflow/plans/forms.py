@@ -47,3 +47,16 @@ class FormsRun:
 
     def headers(self, folder: str) -> DataFrame:
         return self.split.filter((F.col("folder") == folder) & (F.col("section") == "header"))
+
+
+def cells_from_workbooks(spark: SparkSession, upload_dir: str, folder: str, root: str, run_id: str) -> DataFrame:
+    """Cells of the workbooks uploaded to ``upload_dir`` for one form folder,
+    shaped like the ``form_cells`` table; files that do not decode are
+    written to the workbook rejects."""
+    cells, rejects = workbooks.workbook_cells(spark, upload_dir)
+    sinks.write_rejects(rejects.withColumn("run_id", F.lit(run_id)), f"{root}/rejects/workbooks")
+    return cells.select(F.col("file").alias("file_path"), F.lit(folder).alias("folder"),
+                        F.lit(None).cast("string").alias("submitted_by"),
+                        F.lit(None).cast("long").alias("submitter_branch_id"),
+                        F.lit(None).cast("timestamp_ntz").alias("uploaded_at"),
+                        "sheet_row", "sheet_col", F.lit(None).cast("string").alias("cell_type"), "value")

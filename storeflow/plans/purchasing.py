@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from storeflow import config
 from storeflow.operators import purchasing as ops
-from storeflow.plans.forms import FormsRun
-from storeflow.sources import sinks, workbooks
+from storeflow.plans.forms import FormsRun, cells_from_workbooks
+from storeflow.sources import sinks
 
 
 def sheet_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def purchase_order_import(spark: SparkSession, tables_dir: str, upload_dir: str
     run_id = run_id or sinks.new_run_id()
     cells = None
     if upload_dir:
-        cells = _cells_from_workbooks(spark, upload_dir, "purchase_order", root, run_id)
+        cells = cells_from_workbooks(spark, upload_dir, "purchase_order", root, run_id)
     imp = _PurchaseImport(FormsRun(spark, tables_dir, cells))
     accepted = imp.accepted
     if sinks.path_exists(spark, f"{target}/_runs"):
@@ -117,16 +117,6 @@ def purchase_order_import(spark: SparkSession, tables_dir: str, upload_dir: str
     return out.drop("run_id")
 
 
-def _cells_from_workbooks(spark: SparkSession, upload_dir: str, folder: str, root: str, run_id: str) -> DataFrame:
-    cells, rejects = workbooks.workbook_cells(spark, upload_dir)
-    sinks.write_rejects(rejects.withColumn("run_id", F.lit(run_id)), f"{root}/rejects/workbooks")
-    return cells.select(F.col("file").alias("file_path"), F.lit(folder).alias("folder"),
-                        F.lit(None).cast("string").alias("submitted_by"),
-                        F.lit(None).cast("long").alias("submitter_branch_id"),
-                        F.lit(None).cast("timestamp_ntz").alias("uploaded_at"),
-                        "sheet_row", "sheet_col", F.lit(None).cast("string").alias("cell_type"), "value")
-
-
 # --- transfers --------------------------------------------------------------
 
 
@@ -186,7 +176,7 @@ def transfer_order_import(spark: SparkSession, tables_dir: str, deliver: bool =
     root = sinks.output_root(spark, output_dir)
     target = target or f"{root}/transfers-{sinks.new_run_id()}"
     run_id = run_id or sinks.new_run_id()
-    cells = _cells_from_workbooks(spark, upload_dir, "transfer", root, run_id) if upload_dir else None
+    cells = cells_from_workbooks(spark, upload_dir, "transfer", root, run_id) if upload_dir else None
     imp = _TransferImport(FormsRun(spark, tables_dir, cells), run_date)
     if sinks.path_exists(spark, f"{target}/_runs"):
         done = sinks.read_committed(spark, target, "pt_line", imp.orders().schema) \
