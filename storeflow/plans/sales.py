@@ -336,6 +336,10 @@ def post_documents(spark: SparkSession, run: SalesRun, target: str, run_id: str,
                                                    t.customer_sites),
         "posted_lines": ops.mark_synced(run.staged, daily, "store_day").filter("newly_synced").select("id"),
         "status_updates": _closing_statuses(so_h, do_l, gd_l),
+        # Data-quality findings written with the run: master keys that
+        # multiply sales rows, and orders staged more than once.
+        "master_key_issues": ops.master_key_check(t.product_master, t.stock_locations, t.customer_sites),
+        "duplicate_orders": ops.staged_duplicate_orders(run.staged),
     }
     sinks.document_sink(spark, tables, target, run_id)
     return tables
@@ -374,8 +378,10 @@ def sales_posting(spark: SparkSession, tables_dir: str, output_dir: str | None =
     """Post every store-day's pending sales as one committed document run.
 
     Writes sales order, delivery order, expense, goods delivery and invoice
-    heads and lines, their link tables, the shortage exceptions, the master
-    rejects and the posted-line ledger under one run id with a commit marker,
+    heads and lines (line ids pointing at parent lines), their link tables,
+    the closing status updates, the shortage exceptions, the master rejects,
+    the data-quality findings and the posted-line ledger under one run id
+    with a commit marker,
     and returns one summary row per posted store-day read back from the
     committed tables.
     """
