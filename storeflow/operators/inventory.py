@@ -20,6 +20,20 @@ def stock_on_hand(stock_card: DataFrame) -> DataFrame:
     return g.select("product_id", "location_id", on_hand.cast("decimal(18,6)").alias("on_hand"))
 
 
+def stock_movements(stock_card: DataFrame) -> DataFrame:
+    """Monthly movement summary per product, location and movement type:
+    quantities in and out, their cost value (quantity times unit cost, NULL
+    costs adding nothing) and the number of ledger rows. Partial
+    aggregation runs before the shuffle."""
+    month = F.trunc(F.col("trans_date").cast("date"), "month")
+    return stock_card.groupBy("product_id", "location_id", month.alias("month"), "trans_type").agg(
+        F.sum("in_qty").cast("decimal(28,6)").alias("in_qty"),
+        F.sum("out_qty").cast("decimal(28,6)").alias("out_qty"),
+        F.coalesce(F.sum(F.col("in_qty") * F.col("hpp")), F.lit(0)).cast("decimal(38,6)").alias("in_value"),
+        F.coalesce(F.sum(F.col("out_qty") * F.col("hpp")), F.lit(0)).cast("decimal(38,6)").alias("out_value"),
+        F.count(F.lit(1)).alias("movements"))
+
+
 def product_display(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Products with type and group names; the display name is the parent
     category's name when ``parent_ref`` names an existing parent."""

@@ -28,6 +28,12 @@ def stock_on_hand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv.stock_on_hand(Tables(spark, tables_dir).stock_card)
 
 
+def stock_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly in and out quantities and values per product, location and
+    movement type, over the whole movement ledger."""
+    return inv.stock_movements(Tables(spark, tables_dir).stock_card)
+
+
 def product_display(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products with type, group and display names."""
     t = Tables(spark, tables_dir)

@@ -63,3 +63,13 @@ c AS (
 )
 SELECT scheme, period, arg_max(trans_num, counter) AS last_number, max(counter) AS last_counter
 FROM c GROUP BY ALL"""
+
+STOCK_MOVEMENTS_SQL = """
+SELECT product_id, location_id, CAST(date_trunc('month', trans_date) AS DATE) AS month, trans_type,
+       CAST(sum(in_qty) AS DECIMAL(28, 6)) AS in_qty, CAST(sum(out_qty) AS DECIMAL(28, 6)) AS out_qty,
+       CAST(coalesce(sum(CAST(in_qty AS DECIMAL(38, 6)) * CAST(hpp AS DECIMAL(38, 6))), 0) AS DECIMAL(38, 6))
+           AS in_value,
+       CAST(coalesce(sum(CAST(out_qty AS DECIMAL(38, 6)) * CAST(hpp AS DECIMAL(38, 6))), 0) AS DECIMAL(38, 6))
+           AS out_value,
+       count(*) AS movements
+FROM stock_card GROUP BY ALL"""
