@@ -131,16 +131,21 @@ def fifo_layers(layers: DataFrame, variant: str = "sales") -> DataFrame:
 
     The running sums are computed in two levels so that a product and
     location holding a large share of all layers is still spread over many
-    tasks: inside each hour of ``stock_date`` (a window per key and hour),
-    then over the per-hour totals of the key (a window over one row per
-    hour), added back by a join on (key, hour).
+    tasks: inside each chunk (a contiguous range of the key's layers in FIFO
+    order, one range partition), then over the per-chunk totals of the key
+    (a window over one row per chunk), added back by a join on (key, chunk).
     """
     q = F.coalesce(F.col("qty"), F.lit(0)).cast("decimal(18,6)")
     c = F.coalesce(F.col("hpp"), F.lit(0)).cast("decimal(18,6)")
     if variant == "transfer":
         q = _trunc(q).cast("decimal(18,6)")
-    lay = layers.select(*KEY, "stock_date", "layer_id", q.alias("_q"), c.alias("_c"),
-                        F.date_trunc("hour", "stock_date").alias("_chunk"))
+    # Range partitions of (product, location, date, id) are contiguous runs
+    # of each key's layers in FIFO order, sized by sampling; their index is
+    # the chunk. A key with many layers (even at one timestamp) spans many.
+    parts = int(layers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lay = (layers.select(*KEY, "stock_date", "layer_id", q.alias("_q"), c.alias("_c"))
+           .repartitionByRange(parts, *KEY, "stock_date", "layer_id")
+           .withColumn("_chunk", F.spark_partition_id()))
     m = F.col("_q").cast("long")
     step = F.when(m >= 0, F.lit(1)).otherwise(F.lit("0.000001").cast("decimal(7,6)"))
     wl = Window.partitionBy(*KEY, "_chunk").orderBy("stock_date", "layer_id")
@@ -199,9 +204,9 @@ def fifo_unit_cost(demands: DataFrame, layers: DataFrame, variant: str = "sales"
     the least U_i > n. It is found without pairing demands with layers:
     distinct (key, n) values and kept layers are sorted together and each
     demand takes the nearest larger threshold with a running
-    ``last(ignorenulls)``; first among per-hour maxima (which also rise),
-    then among the layers of the chosen hour, so no single task has to sort
-    every layer of a busy product and location. Costs are joined back to
+    ``last(ignorenulls)``; first among per-chunk maxima (which also rise),
+    then among the layers of the chosen chunk, so no single task has to
+    sort every layer of a busy product and location. Costs are joined back to
     the demand rows on (key, n).
 
     Returns ``demands`` with a ``unit_cost`` double column.
@@ -215,16 +220,16 @@ def fifo_unit_cost(demands: DataFrame, layers: DataFrame, variant: str = "sales"
     dem = demands.withColumn("_n", n)
     wanted = dem.select(*KEY, "_n").distinct()
 
-    # Level 1: the hour whose kept layers first rise above n. Kept
-    # thresholds rise with layer order, so so do the hours' maxima.
-    hours = kept.groupBy(*KEY, "_chunk").agg(F.max("_U").alias("_v"))
-    level1 = (hours.select(*KEY, "_v", F.lit(0).alias("_kind"), "_chunk")
+    # Level 1: the chunk whose kept layers first rise above n. Kept
+    # thresholds rise with layer order, so so do the chunks' maxima.
+    chunk_tops = kept.groupBy(*KEY, "_chunk").agg(F.max("_U").alias("_v"))
+    level1 = (chunk_tops.select(*KEY, "_v", F.lit(0).alias("_kind"), "_chunk")
               .unionByName(wanted.select(*KEY, F.col("_n").cast("decimal(38,6)").alias("_v"),
-                                         F.lit(1).alias("_kind"), F.lit(None).cast("timestamp_ntz").alias("_chunk"))))
-    located = _nearest_above(level1, KEY, "_chunk", "_hour").select(
-        *KEY, F.col("_v").cast("decimal(18,6)").alias("_n"), F.col("_hour").alias("_chunk"))
+                                         F.lit(1).alias("_kind"), F.lit(None).cast("int").alias("_chunk"))))
+    located = _nearest_above(level1, KEY, "_chunk", "_found").select(
+        *KEY, F.col("_v").cast("decimal(18,6)").alias("_n"), F.col("_found").alias("_chunk"))
 
-    # Level 2: inside that hour, the first kept layer above n.
+    # Level 2: inside that chunk, the first kept layer above n.
     stops = kept.select(*KEY, "_chunk", F.col("_U").alias("_v"), F.lit(0).alias("_kind"),
                         F.struct(F.col("_Qb").alias("before_q"), F.col("_Cb").alias("before_cost"),
                                  F.col("_q").alias("q"), F.col("_c").alias("c")).alias("_stop"))

@@ -105,3 +105,28 @@ def test_layers_spread_over_many_hours_match_single_pass(spark):
         got = {r.qty: r.unit_cost for r in fifo_unit_cost(dem, lay, variant).collect()}
         for n in demands:
             assert got[n] == pytest.approx(brute(n, variant == "transfer"), rel=1e-9), (variant, n)
+
+
+def test_one_key_with_many_layers_at_one_time_spans_chunks(spark):
+    """Hundreds of layers of one product at one timestamp are split over
+    several chunks and still give the direct search's costs."""
+    from storeflow.operators.inventory import fifo_layers
+
+    t = dt.datetime(2024, 1, 1)
+    layers = [(i, 1, 1, t, Decimal(i % 7 - 1), Decimal(100 + i)) for i in range(1, 401)]
+    lay = spark.createDataFrame(layers, "layer_id long, product_id long, location_id long, "
+                                        "stock_date timestamp_ntz, qty decimal(18,6), hpp decimal(18,6)")
+    assert fifo_layers(lay).select("_chunk").distinct().count() > 1
+    demands = [Decimal(x) for x in ("1", "10", "100", "500", "1000", "2000")]
+    dem = spark.createDataFrame([(1, 1, n) for n in demands], "product_id long, location_id long, qty decimal(18,6)")
+    got = {r.qty: r.unit_cost for r in fifo_unit_cost(dem, lay).collect()}
+    for n in demands:
+        qb = cb = Decimal(0)
+        want = 999.12
+        for _, _, _, _, q, c in layers:
+            if int(q) >= int(n - qb):
+                want = float(c) if qb == 0 and q >= n else float((cb + (n - qb) * c) / n)
+                break
+            qb += q
+            cb += q * c
+        assert got[n] == pytest.approx(want, rel=1e-9), n
