@@ -233,8 +233,7 @@ def document_numbers(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
 def surrogate_ids(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     """Line ids above the ERP's current maximum for the run's daily rows."""
     run = SalesRun(spark, tables_dir, **kw)
-    current = run.erp_docs.agg(F.max("doc_line_id")).scalar()
-    out = num.surrogate_ids(run.daily, current, ["sales_date", "branch_id"],
+    out = num.surrogate_ids(run.daily, run.current_line_id, ["sales_date", "branch_id"],
                             ["location_id", "customer_id", "customer_location_id", "outlet_name",
                              "product_id", "pos_product_id", "sku"])
     return out.select(*ops.DAILY_KEYS, "line_id")
