@@ -50,6 +50,15 @@ class SalesRun:
     def erp_docs(self) -> DataFrame:
         return self._erp if self._erp is not None else self.t.erp_docs
 
+    @property
+    def window_staged(self) -> DataFrame:
+        """Staged rows whose order date lies in the posting window (posted or
+        not), read with the window pushed into the scan: the only rows a run
+        can flag, and the copies its data-quality check looks at."""
+        lo = F.lit(str(self.start_date)).cast("date").cast("timestamp_ntz")
+        hi = F.date_add(F.lit(str(self.end_date)).cast("date"), 1).cast("timestamp_ntz")
+        return self.staged.filter((F.col("order_date") >= lo) & (F.col("order_date") < hi))
+
     @cached_property
     def scope(self) -> DataFrame:
         return ops.store_scope(self.t.stock_locations, self.brand, self.skip)
@@ -197,7 +206,7 @@ def stock_shortages(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Daily rows short of whole-unit stock at the shop; written as an
     exception table (the lines are still posted)."""
     run = SalesRun(spark, tables_dir, **kw)
-    out = inv.stock_shortages(run.daily, inv.stock_on_hand(run.t.stock_card))
+    out = inv.stock_shortages(run.daily, inv.stock_on_hand(_ledger_of(run.t.stock_card, run.daily)))
     if write_report:
         path = f"{sinks.output_root(spark, output_dir)}/exceptions/stock_shortages-{sinks.new_run_id()}"
         sinks.write_table(out, path)
@@ -330,20 +339,27 @@ def post_documents(spark: SparkSession, run: SalesRun, target: str, run_id: str,
         "gd_head": gd_h, "gd_line": gd_l,
         "inv_head": inv_h, "inv_line": inv_l,
         "inv_gd_link": inv_h.select("inv_number", "gd_number"),
-        "stock_shortage": inv.stock_shortages(daily, inv.stock_on_hand(t.stock_card)),
+        "stock_shortage": inv.stock_shortages(daily, inv.stock_on_hand(_ledger_of(t.stock_card, daily))),
         "master_rejects": ops.sales_master_rejects(run.pending, t.product_master, t.stock_locations,
                                                    t.customer_sites),
-        "posted_lines": ops.mark_synced(run.staged, daily, "store_day").filter("newly_synced").select("id"),
+        "posted_lines": ops.mark_synced(run.window_staged, daily, "store_day").filter("newly_synced").select("id"),
         "status_updates": _closing_statuses(so_h, do_l, gd_l),
         # Data-quality findings written with the run: master keys that
         # multiply sales rows, and orders staged more than once.
         "master_key_issues": ops.master_key_check(t.product_master, t.stock_locations, t.customer_sites),
-        "duplicate_orders": ops.staged_duplicate_orders(run.staged),
+        "duplicate_orders": ops.staged_duplicate_orders(run.window_staged),
     }
     sinks.document_sink(spark, tables, target, run_id)
     return tables
 
 
+def _ledger_of(stock_card: DataFrame, daily: DataFrame) -> DataFrame:
+    """Ledger rows of the products and shop locations the run sold: on-hand
+    is only needed there, so the rest of the ledger is not aggregated."""
+    keys = daily.select("product_id", "location_id").distinct()
+    return stock_card.join(keys, ["product_id", "location_id"], "left_semi")
+
+
 def _closing_statuses(so_heads: DataFrame, do_lines: DataFrame, gd_lines: DataFrame) -> DataFrame:
     """The guarded status updates that close this run's delivery orders and
     goods deliveries once their sales orders are posted."""
