@@ -90,7 +90,7 @@ def goods_deliveries(do_heads: DataFrame, do_lines: DataFrame, layers: DataFrame
         "gd_number", F.col("do_number").alias("ref_number"), "so_number",
         F.lit("Sales Delivery").alias("delivery_type"), "sales_date", "branch_id", "location_id",
         "customer_id", F.lit(config.GD_HEAD_STATUS).alias("head_status"))
-    costed = fifo_unit_cost(do_lines.drop("head_status", "head_customer_id"), layers, "sales")
+    costed = fifo_unit_cost(do_lines.drop("head_status", "head_customer_id"), layers, "sales", materialize=True)
     lines = costed.join(heads.select("gd_number", F.col("ref_number").alias("do_number"), "delivery_type",
                                      "head_status"), "do_number")
     lines = lines.select(

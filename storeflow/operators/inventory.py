@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storeflow import config
 from storeflow.operators.sales import branch_names
+from storeflow.sources.sinks import cut_lineage
 
 
 def stock_on_hand(stock_card: DataFrame) -> DataFrame:
@@ -184,7 +185,8 @@ def _nearest_above(rows: DataFrame, part: list[str], payload: str, out: str) ->
 
 
 def fifo_unit_cost(demands: DataFrame, layers: DataFrame, variant: str = "sales",
-                   qty_col: str = "qty", fallback: float = config.FALLBACK_UNIT_COST) -> DataFrame:
+                   qty_col: str = "qty", fallback: float = config.FALLBACK_UNIT_COST,
+                   materialize: bool = False) -> DataFrame:
     """FIFO unit cost of each demand: the average cost of the oldest cost
     layers of its (product_id, location_id) that cover its quantity.
 
@@ -209,11 +211,18 @@ def fifo_unit_cost(demands: DataFrame, layers: DataFrame, variant: str = "sales"
     sort every layer of a busy product and location. Costs are joined back to
     the demand rows on (key, n).
 
+    With ``materialize`` the kept layers are written once to the shared
+    folder and both search levels read them.
+
     Returns ``demands`` with a ``unit_cost`` double column.
     """
     if variant not in ("sales", "transfer"):
         raise ValueError(f"unknown variant {variant!r}")
     kept = fifo_layers(layers, variant)
+    if materialize:
+        # Both search levels read the kept layers; write them once so the
+        # layers are scanned and range-partitioned once.
+        kept = cut_lineage(demands.sparkSession, kept, "fifo-layers")
     n = F.col(qty_col).cast("decimal(18,6)")
     if variant == "transfer":
         n = _trunc(n).cast("decimal(18,6)")

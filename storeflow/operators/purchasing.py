@@ -254,7 +254,7 @@ def transfer_deliveries(transfers: DataFrame, layers: DataFrame, last_numbers: D
     heads = assign_numbers(heads, last_numbers, "tgdv", run_date, ["pt_number"], "gdv_number")
     demands = transfers.select("file_path", "sheet_row", "pt_number", "product_id",
                                F.col("origin_location_id").alias("location_id"), "qty")
-    costed = fifo_unit_cost(demands, layers, "transfer")
+    costed = fifo_unit_cost(demands, layers, "transfer", materialize=True)
     return costed.join(heads, "pt_number").select(
         "gdv_number", F.col("pt_number").alias("ref_number"), F.lit("Transfer Request").alias("delivery_type"),
         F.lit(-1).cast("long").alias("subject_id"), "file_path", "sheet_row", "product_id", "qty",

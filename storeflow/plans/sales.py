@@ -217,7 +217,7 @@ def stock_shortages(spark: SparkSession, tables_dir: str, output_dir: str | None
 def fifo_unit_cost(spark: SparkSession, tables_dir: str, variant: str = "sales", **kw) -> DataFrame:
     """FIFO unit cost of each daily product row at its shop location."""
     run = SalesRun(spark, tables_dir, **kw)
-    costed = inv.fifo_unit_cost(run.daily, run.t.cost_layers, variant)
+    costed = inv.fifo_unit_cost(run.daily, run.t.cost_layers, variant, materialize=True)
     return costed.select("sales_date", "branch_id", "location_id", "customer_location_id",
                          "pos_product_id", "product_id", "qty", "unit_cost")
 
