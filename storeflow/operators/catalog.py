@@ -138,6 +138,20 @@ def create_payload_sheet(vals: DataFrame) -> DataFrame:
     return vals.filter(F.col("sku") != "").withColumn("payload", obj)
 
 
+def create_payload_manual(rows: DataFrame) -> DataFrame:
+    """Sparse POS create object for products keyed in by hand (one row
+    each, values already upper-cased and trimmed): SKU as barcode, standard
+    type, taxable and tracked, plus name, product type and price text when
+    present. Rows without a SKU are skipped."""
+    obj = F.to_json(F.struct(
+        F.col("sku").alias("sku"), F.col("sku").alias("barcode"), F.lit("standard").alias("type"),
+        F.lit(True).alias("taxable"), F.lit(True).alias("track_inventory"),
+        F.lit(True).alias("continue_selling_when_sold_out"), F.lit(True).alias("is_active"),
+        _nonempty("name").alias("name"), _nonempty("pos_category").alias("product_type"),
+        _nonempty("price").alias("price")))
+    return rows.filter(F.col("sku") != "").withColumn("payload", obj)
+
+
 def update_payload(vals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sparse POS patch per sheet row with a SKU: SKU and two flags, plus
     name, numeric price and product type when present. Rows whose price is

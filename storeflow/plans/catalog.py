@@ -80,12 +80,20 @@ def product_master_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_create_payload(spark: SparkSession, tables_dir: str, profile: str = "full") -> DataFrame:
-    """POS create object per product row, full or sheet profile."""
+    """POS create object per product row: ``full`` (cleaned, valid rows),
+    ``sheet`` (sparse, values as typed) or ``manual`` (sparse with barcode,
+    type, tax and tracking flags, values upper-cased)."""
     run = FormsRun(spark, tables_dir)
     if profile == "full":
         rows = ops.create_payload_full(_clean(run).filter("valid"))
-    else:
+    elif profile == "sheet":
         rows = ops.create_payload_sheet(ops.sheet_values(run.lines("product")))
+    elif profile == "manual":
+        vals = ops.sheet_values(run.lines("product"))
+        rows = ops.create_payload_manual(vals.select(
+            "file_path", "sheet_row", *[F.upper(c).alias(c) for c in ("sku", "name", "pos_category")], "price"))
+    else:
+        raise ValueError(f"unknown profile {profile!r}")
     return rows.select("file_path", "sheet_row", "sku", "payload")
 
 

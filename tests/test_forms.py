@@ -152,3 +152,13 @@ def test_new_vendors(spark):
     rows, rejects = cat.new_vendors(names, sup)
     assert [(r.supplier_id, r.store_name) for r in rows.collect()] == [(8, "CV BARU")]
     assert [r.store_name for r in rejects.collect()] == ["UD LAMA"]
+
+
+def test_manual_create_payload(spark):
+    rows = spark.createDataFrame([("f", 2, "AB-9", "", "TOPS", "100"), ("f", 3, "", "X", "", "")],
+                                 "file_path string, sheet_row int, sku string, name string, pos_category string, "
+                                 "price string")
+    got = [json.loads(r.payload) for r in cat.create_payload_manual(rows).collect()]
+    assert got == [{"sku": "AB-9", "barcode": "AB-9", "type": "standard", "taxable": True, "track_inventory": True,
+                    "continue_selling_when_sold_out": True, "is_active": True, "product_type": "TOPS",
+                    "price": "100"}]

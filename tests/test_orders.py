@@ -96,3 +96,15 @@ def test_ingest_rerun_appends_nothing(spark, out_dir):
     assert first.select("order_id").distinct().join(new_ids, "order_id", "left_anti").count() == 0
     keys = first.groupBy("order_id", "order_detail_id").count().filter(F.col("count") > 1)
     assert keys.count() == 0
+
+
+def test_pages_landed_as_files(spark, out_dir):
+    # made-up pages for the test, one of them truncated
+    good = json.dumps({"has_next_item": False, "orders": [_order("F1", [_line("f1", 10)])]})
+    for name, body in (("p1.json", good), ("p2.json", good[:30])):
+        with open(f"{out_dir}/{name}", "w") as fh:
+            fh.write(body)
+    lands = landing.landings_from_files(spark, out_dir)
+    assert lands.count() == 2
+    orders = landing.order_pages_scan(lands).collect()
+    assert [o.order.order_id for o in orders] == ["F1"]
