@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storeflow import config
 from storeflow.operators import documents as docs
@@ -398,10 +399,47 @@ def sales_posting(spark: SparkSession, tables_dir: str, output_dir: str | None =
     the data-quality findings and the posted-line ledger under one run id
     with a commit marker,
     and returns one summary row per posted store-day read back from the
-    committed tables.
+    committed tables. Posting again into the same ``target`` skips lines an
+    earlier committed run posted and continues its numbers and line ids, so
+    a rerun over unchanged staging posts nothing.
     """
     root = sinks.output_root(spark, output_dir)
     target = target or f"{root}/documents-{sinks.new_run_id()}"
     run_id = run_id or sinks.new_run_id()
-    tables = post_documents(spark, SalesRun(spark, tables_dir, materialize=True, **kw), target, run_id, output_dir)
+    run = SalesRun(spark, tables_dir, materialize=True, **kw)
+    if sinks.path_exists(spark, f"{target}/_runs"):
+        # Earlier committed runs into this target: their posted lines are not
+        # pending any more, and their numbers and line ids are taken.
+        earlier = committed_posting(spark, target, exclude_run=run_id)
+        staged = run.staged.join(earlier["posted_lines"], "id", "left_anti")
+        run = SalesRun(spark, tables_dir, materialize=True, staged=staged,
+                       extra_numbers=earlier["numbers"], extra_line_ids=earlier["line_ids"], **kw)
+    tables = post_documents(spark, run, target, run_id, output_dir)
     return posting_summary(spark, target, tables, run_id)
+
+
+# Numbered heads and line-id columns of a committed posting run.
+_NUMBERED = {"so_head": "so_number", "do_head": "do_number", "gd_head": "gd_number"}
+_LINE_IDS = {"so_line": "so_line_id", "do_line": "do_line_id", "gd_line": "gd_line_id", "inv_line": "inv_line_id"}
+
+
+def committed_posting(spark: SparkSession, target: str, exclude_run: str | None = None) -> dict[str, DataFrame]:
+    """What committed posting runs in ``target`` have used: posted staged
+    line ids, document numbers and line ids."""
+    def read(name, column, dtype):
+        df = sinks.read_committed(spark, target, name, T.StructType([T.StructField(column, dtype)]))
+        return (df.filter(F.col("run_id") != exclude_run) if exclude_run else df).select(column)
+
+    def union(parts):
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    return {
+        "posted_lines": read("posted_lines", "id", T.LongType()).distinct(),
+        "numbers": union([read(n, c, T.StringType()).select(F.col(c).alias("trans_num"))
+                          for n, c in _NUMBERED.items()]),
+        "line_ids": union([read(n, c, T.LongType()).select(F.col(c).alias("line_id"))
+                           for n, c in _LINE_IDS.items()]),
+    }

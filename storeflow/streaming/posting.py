@@ -14,53 +14,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeflow.plans.sales import SalesRun, post_documents, posting_summary
+from storeflow.plans.sales import SalesRun, committed_posting, post_documents, posting_summary
 from storeflow.sources import sinks
 
-NUMBERED_HEADS = {"so_head": "so_number", "do_head": "do_number", "gd_head": "gd_number"}
-
-
-def _committed_numbers(spark: SparkSession, target: str, schemas: dict) -> DataFrame | None:
-    if not sinks.path_exists(spark, f"{target}/_runs"):
-        return None
-    parts = [sinks.read_committed(spark, target, name, schemas.get(name)).select(F.col(col).alias("trans_num"))
-             for name, col in NUMBERED_HEADS.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-LINE_IDS = {"so_line": "so_line_id", "do_line": "do_line_id", "gd_line": "gd_line_id", "inv_line": "inv_line_id"}
-
-
-def _committed_line_ids(spark: SparkSession, target: str, schemas: dict) -> DataFrame | None:
-    if not sinks.path_exists(spark, f"{target}/_runs"):
-        return None
-    parts = [sinks.read_committed(spark, target, name, schemas.get(name)).select(F.col(col).alias("line_id"))
-             for name, col in LINE_IDS.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def sales_posting_stream(spark: SparkSession, staged_dir: str, tables_dir: str, target: str,
                          checkpoint_dir: str, max_files_per_trigger: int = 1, **kw) -> DataFrame:
     """Run the posting stream over the staged-line files in ``staged_dir``
     until all are processed and return one summary row per posted
     store-day and batch."""
     schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/staged_lines.parquet").schema
-    state: dict = {"schemas": {}}
+    state: dict = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run_id = f"batch-{batch_id:012d}"
-        extra = _committed_numbers(spark, target, state["schemas"])
-        line_ids = _committed_line_ids(spark, target, state["schemas"])
-        run = SalesRun(spark, tables_dir, staged=batch, extra_numbers=extra, extra_line_ids=line_ids,
+        staged, extra, line_ids = batch, None, None
+        if sinks.path_exists(spark, f"{target}/_runs"):
+            earlier = committed_posting(spark, target, exclude_run=run_id)
+            staged = batch.join(earlier["posted_lines"], "id", "left_anti")
+            extra, line_ids = earlier["numbers"], earlier["line_ids"]
+        run = SalesRun(spark, tables_dir, staged=staged, extra_numbers=extra, extra_line_ids=line_ids,
                        materialize=True, **kw)
         tables = post_documents(spark, run, target, run_id, f"{target}/_work")
-        state["schemas"] = {k: v.schema for k, v in tables.items()}
         state["tables"] = tables
 
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
@@ -73,9 +47,8 @@ def sales_posting_stream(spark: SparkSession, staged_dir: str, tables_dir: str,
         if query.isActive:
             query.stop()
     if "tables" not in state:
-        run = SalesRun(spark, tables_dir, **kw)
-        empty = run.staged.limit(0)
-        probe = SalesRun(spark, tables_dir, staged=empty, **kw)
+        # Nothing new arrived: describe the head tables from an empty run.
+        probe = SalesRun(spark, tables_dir, staged=spark.createDataFrame([], schema), **kw)
         state["tables"] = {"so_head": probe.sales_orders[0], "do_head": probe.delivery_orders[0],
                            "gd_head": probe.goods_deliveries[0], "inv_head": probe.invoices[0]}
         if not sinks.path_exists(spark, f"{target}/_runs"):

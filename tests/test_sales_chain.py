@@ -163,3 +163,13 @@ def test_posting_run_closes_its_documents(spark, tmp_path):
     upd = spark.read.parquet(f"{target}/status_updates")
     got = {(r.doc_type, r.head_status, r.line_status) for r in upd.collect()}
     assert got == {("DO", 5, None), ("GDV", 4, 4)}
+
+
+def test_posting_again_into_the_same_target_posts_nothing(spark, tmp_path):
+    from storeflow.plans import sales as plans
+    from tests.conftest import data_dir
+
+    d, target = data_dir("sf0.001"), str(tmp_path / "docs")
+    first = plans.sales_posting(spark, d, target=target, output_dir=str(tmp_path)).count()
+    second = plans.sales_posting(spark, d, target=target, output_dir=str(tmp_path)).count()
+    assert first > 0 and second == 0
