@@ -81,10 +81,12 @@ def new_orders(spark: SparkSession, tables_dir: str, on_loaded_day: str = "skip"
     """
     orders, staged = _orders(spark, tables_dir), Tables(spark, tables_dir).staged_lines
     if on_loaded_day == "fail":
-        conflicts = ops.loaded_day_conflicts(orders, staged).orderBy("order_day").limit(20).collect()
-        if conflicts:
-            listed = ", ".join(f"{r.order_day} ({r.staged_orders} orders)" for r in conflicts)
-            raise ValueError(f"days already loaded: {listed}")
+        found = ops.loaded_day_conflicts(orders, staged).agg(
+            F.count(F.lit(1)).alias("days"), F.min("order_day").alias("first"), F.max("order_day").alias("last"),
+            F.sum("staged_orders").alias("orders")).first()
+        if found.days:
+            raise ValueError(f"days already loaded: {found.days} days from {found.first} to {found.last} "
+                             f"hold {found.orders} staged orders")
     elif on_loaded_day != "skip":
         raise ValueError(f"unknown on_loaded_day {on_loaded_day!r}")
     return ops.new_orders(orders, staged)
