@@ -265,3 +265,84 @@ SELECT p.file_path, p.po_date, p.currency,
             AS DECIMAL(18, 6)) AS rate,
        CASE WHEN p.currency = 'IDR' THEN FALSE WHEN p.po_date IS NULL THEN TRUE ELSE k.rate IS NULL END AS rate_missing
 FROM po p LEFT JOIN pick k USING (file_path)"""
+
+# Purchase-order files accepted by every check, with their heads.
+PO_CTE = SPLIT_CTE + """,
+po_lines AS (SELECT * FROM lines WHERE folder = 'purchase_order'),
+po_heads AS (SELECT * FROM heads WHERE folder = 'purchase_order'),
+br AS (SELECT upper(rtrim(branch_name)) AS k, min(branch_id) AS branch_id FROM stock_locations
+       WHERE branch_name IS NOT NULL GROUP BY 1),
+sp AS (SELECT upper(rtrim(store_name)) AS k, min(supplier_id) AS supplier_id FROM supplier_master
+       WHERE store_name IS NOT NULL GROUP BY 1),
+pr AS (SELECT upper(rtrim(sku)) AS k, min(product_id) AS product_id FROM product_master
+       WHERE sku IS NOT NULL GROUP BY 1),
+dated AS (
+    SELECT file_path, h2, h3, h4, h5 AS currency,
+           coalesce(
+               CASE WHEN regexp_full_match(trim(h1), '[0-9]{4}-[0-9]{2}-[0-9]{2}( .*|T.*)?')
+                    THEN CAST(try_strptime(substr(trim(h1), 1, 10), '%Y-%m-%d') AS DATE) END,
+               CASE WHEN regexp_full_match(trim(h1), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                    THEN CAST(try_strptime(trim(h1), '%d/%m/%Y') AS DATE) END,
+               CASE WHEN regexp_full_match(trim(h1), '[0-9]+([.][0-9]+)?')
+                    THEN DATE '1899-12-30' + CAST(floor(CAST(trim(h1) AS DOUBLE)) AS INTEGER) END) AS po_date
+    FROM po_heads
+),
+priced AS (
+    SELECT l.file_path, l.sheet_row, l.f1,
+           TRY_CAST(trim(l.f3) AS DECIMAL(18, 6)) AS qty, TRY_CAST(trim(l.f4) AS DECIMAL(18, 6)) AS price,
+           CASE WHEN d.h4 IS NULL THEN CAST(0 AS DECIMAL(5, 2)) ELSE TRY_CAST(trim(d.h4) AS DECIMAL(5, 2)) END AS vat,
+           br.branch_id, sp.supplier_id, pr.product_id
+    FROM po_lines l JOIN dated d USING (file_path)
+    LEFT JOIN br ON br.k = upper(rtrim(d.h3)) LEFT JOIN sp ON sp.k = upper(rtrim(d.h2))
+    LEFT JOIN pr ON pr.k = upper(rtrim(l.f1))
+),
+bad AS (
+    SELECT file_path FROM po_lines WHERE f1 IS NOT NULL
+        AND f1 NOT IN (SELECT sku FROM product_master WHERE sku IS NOT NULL)
+    UNION SELECT file_path FROM po_lines GROUP BY file_path, f1 HAVING count(*) > 1
+    UNION SELECT file_path FROM priced WHERE branch_id IS NULL OR supplier_id IS NULL OR product_id IS NULL
+    UNION SELECT file_path FROM priced WHERE qty IS NULL OR price IS NULL
+    UNION SELECT file_path FROM dated WHERE po_date IS NULL
+),
+accepted AS (
+    SELECT * FROM dated WHERE file_path NOT IN (SELECT file_path FROM bad)
+      AND file_path IN (SELECT file_path FROM po_lines)
+),
+nums AS (SELECT DISTINCT trans_num FROM erp_docs WHERE regexp_full_match(trans_num, 'TRPO[0-9]{11}')),
+lastpo AS (SELECT substr(trans_num, 5, 4) AS period, max(CAST(substr(trans_num, 9, 7) AS BIGINT)) AS c
+           FROM nums GROUP BY 1),
+per_day AS (SELECT currency, rate_date, max(rate) AS rate FROM fx_rates GROUP BY ALL),
+rates AS (
+    SELECT a.file_path, arg_max(d.rate, d.rate_date) AS rate
+    FROM accepted a JOIN per_day d ON d.currency = a.currency AND d.rate_date <= a.po_date GROUP BY 1
+),
+lines_out AS (
+    SELECT p.*, CAST(CAST(p.qty AS DECIMAL(38, 6)) * CAST(p.price AS DECIMAL(38, 6)) AS DECIMAL(18, 6)) AS net
+    FROM priced p WHERE p.file_path IN (SELECT file_path FROM accepted)
+),
+totals AS (
+    SELECT file_path, CAST(sum(CAST(net + net * CAST(vat AS DECIMAL(38, 6)) / 100 AS DECIMAL(18, 6)))
+                           AS DECIMAL(28, 6)) AS grand_total,
+           min(supplier_id) AS supplier_id, min(branch_id) AS branch_id
+    FROM lines_out GROUP BY 1
+),
+po_out AS (
+    SELECT 'TRPO' || strftime(a.po_date, '%y%m') || lpad(CAST(coalesce(l.c, 0) + row_number() OVER (
+               PARTITION BY strftime(a.po_date, '%y%m') ORDER BY a.po_date, a.file_path) AS VARCHAR), 7, '0')
+               AS po_number,
+           a.file_path, a.po_date, t.supplier_id, t.branch_id, a.currency,
+           CAST(CASE WHEN a.currency = 'IDR' THEN 1 ELSE coalesce(r.rate, 0) END AS DECIMAL(18, 6)) AS rate,
+           CASE WHEN a.currency = 'IDR' THEN FALSE ELSE r.rate IS NULL END AS rate_missing,
+           t.grand_total, 4 AS status
+    FROM accepted a JOIN totals t USING (file_path)
+    LEFT JOIN rates r USING (file_path) LEFT JOIN lastpo l ON l.period = strftime(a.po_date, '%y%m')
+)"""
+
+PURCHASE_ORDERS_SQL = "WITH " + PO_CTE + "\nSELECT * FROM po_out"
+
+PURCHASE_ORDER_IMPORT_SQL = "WITH " + PO_CTE + """
+SELECT h.po_number, l.file_path, l.sheet_row, h.po_date, h.supplier_id, h.branch_id, h.currency, h.rate,
+       h.rate_missing, l.product_id, l.qty, l.price, l.vat,
+       CAST(l.net + l.net * CAST(l.vat AS DECIMAL(38, 6)) / 100 AS DECIMAL(18, 6)) AS line_total,
+       CAST(h.grand_total AS DECIMAL(18, 6)) AS head_total, 1 AS line_status
+FROM lines_out l JOIN po_out h USING (file_path)"""
