@@ -284,3 +284,8 @@ SELECT h.gd_number AS inv_number, d.sales_date, d.sales_date AS due_date, d.bran
        d.customer_location_id, d.pos_product_id, d.product_id, d.location_id, d.qty, d.price,
        CAST(11 AS DECIMAL(5, 2)) AS vat
 FROM daily d JOIN gd_h h USING (sales_date, branch_id) JOIN inv_t i USING (sales_date, branch_id)"""
+
+DOCUMENT_SINK_SQL = """
+SELECT doc_line_id, doc_type, trans_num, ref_num, trans_date, branch_id, location_id, product_id, qty, price,
+       head_status, line_status
+FROM erp_docs"""
