@@ -17,7 +17,9 @@ heads AS (
         max(value) FILTER (WHERE sheet_col = 2 AND sheet_row = 2) AS h2,
         max(value) FILTER (WHERE sheet_col = 2 AND sheet_row = 3) AS h3,
         max(value) FILTER (WHERE sheet_col = 2 AND sheet_row = 4) AS h4,
-        max(value) FILTER (WHERE sheet_col = 2 AND sheet_row = 5) AS h5
+        max(value) FILTER (WHERE sheet_col = 2 AND sheet_row = 5) AS h5,
+        max(value) FILTER (WHERE sheet_col = 2 AND sheet_row = 6) AS h6,
+        max(value) FILTER (WHERE sheet_col = 2 AND sheet_row = 7) AS h7
     FROM cells GROUP BY ALL
 ), rows0 AS (
     SELECT c.file_path, c.folder, c.sheet_row, l.line_cols,
@@ -192,11 +194,7 @@ SHEET_SPLIT_SQL = "WITH " + SPLIT_CTE + """,
 hdr AS (
     SELECT h.file_path, h.folder, 'header' AS section, 1 AS sheet_row,
            CASE l.header_rows WHEN 5 THEN [h.h1, h.h2, h.h3, h.h4, h.h5]
-                WHEN 7 THEN [h.h1, h.h2, h.h3, h.h4, h.h5,
-                             (SELECT max(value) FROM cells c WHERE c.file_path = h.file_path AND c.sheet_col = 2
-                              AND c.sheet_row = 6),
-                             (SELECT max(value) FROM cells c WHERE c.file_path = h.file_path AND c.sheet_col = 2
-                              AND c.sheet_row = 7)]
+                WHEN 7 THEN [h.h1, h.h2, h.h3, h.h4, h.h5, h.h6, h.h7]
                 ELSE CAST([] AS VARCHAR[]) END AS fields
     FROM (SELECT DISTINCT file_path, folder FROM form_cells) f
     LEFT JOIN heads h USING (file_path, folder) JOIN lay l USING (folder)
@@ -346,3 +344,34 @@ SELECT h.po_number, l.file_path, l.sheet_row, h.po_date, h.supplier_id, h.branch
        CAST(l.net + l.net * CAST(l.vat AS DECIMAL(38, 6)) / 100 AS DECIMAL(18, 6)) AS line_total,
        CAST(h.grand_total AS DECIMAL(18, 6)) AS head_total, 1 AS line_status
 FROM lines_out l JOIN po_out h USING (file_path)"""
+
+PROMO_HEADER_PARSE_SQL = "WITH " + SPLIT_CTE + """,
+p AS (
+    SELECT file_path, h1, h2, h3, h4, h5, h6, h7,
+           list_transform(string_split(h3, ','), lambda x: trim(x)) AS parts,
+           list_transform(string_split(lower(h6), ','), lambda x: trim(x)) AS days
+    FROM heads WHERE folder = 'promotion'
+), d AS (
+    SELECT *,
+        CASE WHEN h3 IS NULL THEN NULL WHEN regexp_full_match(parts[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             THEN strftime(try_strptime(parts[1], '%Y-%m-%d'), '%m/%d/%Y') END AS start_date,
+        CASE WHEN h3 IS NULL THEN NULL WHEN regexp_full_match(coalesce(parts[2], parts[1]), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             THEN strftime(try_strptime(coalesce(parts[2], parts[1]), '%Y-%m-%d'), '%m/%d/%Y') END AS end_date,
+        list_transform(days, lambda x: list_position(
+            ['senin', 'selasa', 'rabu', 'kamis', 'jumat', 'sabtu', 'minggu'], x)) AS idx
+    FROM p
+)
+SELECT file_path, coalesce(h1, '') AS name, coalesce(h2, '') AS description, start_date, end_date,
+       CASE WHEN h4 IS NULL THEN CAST([] AS VARCHAR[])
+            ELSE string_split(replace(replace(h4, ', ', ','), '  ', ' '), ',') END AS outlets,
+       coalesce(h5, '') AS trigger_sku,
+       CASE WHEN h6 IS NULL THEN CAST([] AS VARCHAR[])
+            ELSE list_transform(list_filter(idx, lambda i: i IS NOT NULL AND i > 0), lambda i:
+                 ['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'][i]) END AS weekdays,
+       CASE WHEN h7 IS NULL THEN []
+            ELSE list_transform(list_filter(list_transform(string_split(h7, ','), lambda x: string_split(trim(x), '-')),
+                                            lambda x: len(x) = 2),
+                                lambda x: {'start': trim(x[1]), 'end': trim(x[2])}) END AS ranges,
+       (h3 IS NOT NULL AND (start_date IS NULL OR end_date IS NULL))
+           OR (h6 IS NOT NULL AND list_bool_or(list_transform(idx, lambda i: i IS NULL OR i = 0))) AS bad
+FROM d"""

@@ -49,6 +49,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, decimal.Decimal):
         return ("n", float(v)) if not v.is_nan() else ("n", None)
     if isinstance(v, float):
