@@ -10,12 +10,12 @@ connected group the first occurrence stays.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import regex
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +25,10 @@ from storeflow.sources.sinks import cut_lineage
 
 #: Rows that one task compares on average.
 TASK_ROWS = 100_000
-WORD = regex.compile(r"[^\W_]+")
-DIGIT = regex.compile(r"\p{N}")
+#: The same for lines with their text, whose edit distances take longer.
+TEXT_ROWS = 4_000
+WORD = re.compile(r"[^\W_]+")
+DIGIT = re.compile(r"\d")
 
 
 def normal(line: str) -> str:
@@ -59,6 +61,29 @@ def edit_distance(a: str, b: str) -> int:
     return distance
 
 
+def similar(a: str, b: str, similarity: float) -> bool:
+    """Whether the edit distance is at most ``1 - similarity`` of the longer line.
+
+    Most near copies differ in a few words. Replacing these, with the next words
+    as they are, is one way to edit, so it settles the matter if it is short
+    enough; only else is the distance measured.
+    """
+    most = (1 - similarity) * max(len(a), len(b)) + 1e-9
+    if abs(len(a) - len(b)) > most:
+        return False
+    left, right, i, j, edits = a.split(" "), b.split(" "), 0, 0, 0
+    while edits <= most and i < len(left) and j < len(right):
+        if left[i] == right[j]:
+            i, j = i + 1, j + 1
+            continue
+        skip = next(((x, y) for x, y in ((1, 1), (1, 0), (0, 1), (2, 2), (2, 1), (1, 2), (2, 0), (0, 2))
+                     if left[i + x:i + x + 2] == right[j + y:j + y + 2]), (1, 1))
+        edits += max(sum(map(len, left[i:i + skip[0]])) + skip[0], sum(map(len, right[j:j + skip[1]])) + skip[1])
+        i, j = i + skip[0], j + skip[1]
+    edits += sum(len(w) + 1 for w in left[i:]) + sum(len(w) + 1 for w in right[j:])
+    return edits <= most or edit_distance(a, b) <= most
+
+
 def fingerprints(lines: list[str]) -> np.ndarray:
     """Bitwise majority of the words' hashes, per line; each line has a word."""
     words = [line.split(" ") for line in lines]
@@ -84,17 +109,18 @@ def _close(table: pa.Table, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndar
         yield order[near], order[near + ahead]
 
 
-def _met(lines: DataFrame, *carried: str) -> DataFrame:
+def _met(lines: DataFrame, rows: int, *carried: str) -> DataFrame:
     """``lines`` dealt by each block of their fingerprint. Values of a share
     too large for one task are cut, and each two cuts meet in a task."""
     blocks = F.array(*[F.lit(i).cast("long") * 65536 + F.shiftrightunsigned("bits", 16 * i).bitwiseAND(65535) for i in range(4)])
     dealt = lines.select("digest", "bits", *carried, F.explode(blocks).alias("value"))
-    shards = max(1, lines.count() * 4 // TASK_ROWS)
+    shards = max(1, lines.count() * 4 // rows)
     dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("value"), F.lit(shards)))
-    cuts = dealt.groupBy("shard").agg(F.greatest(F.lit(1), F.floor(F.count("*") / (4 * TASK_ROWS))).cast("int").alias("cuts"))
+    cuts = dealt.groupBy("shard").agg(F.greatest(F.lit(1), F.floor(F.count("*") / (4 * rows))).cast("int").alias("cuts"))
     own = F.pmod(F.col("digest"), F.col("cuts")).cast("int")
     return dealt.join(cuts, "shard").select("digest", "bits", *carried, "value", "shard", F.explode(F.transform(
-        F.sequence(F.lit(0), F.col("cuts") - 1), lambda c: F.struct(F.least(c, own).alias("a"), F.greatest(c, own).alias("b")))).alias("pair"))
+        F.sequence(F.lit(0), F.col("cuts") - 1), lambda c: F.struct(F.least(c, own).alias("a"), F.greatest(c, own).alias("b")))).alias("pair")) \
+        .repartition(shards, "shard", "pair")
 
 
 def _linked(table: pa.Table, max_bits: int, similarity: float) -> pa.Table:
@@ -110,8 +136,7 @@ def _linked(table: pa.Table, max_bits: int, similarity: float) -> pa.Table:
     links = []
     for some, others in _close(table, max_bits):
         for i, j in zip(some.tolist(), others.tolist()):
-            longest = max(len(lines[i]), len(lines[j]))
-            if top(i) != top(j) and edit_distance(lines[i], lines[j]) <= (1 - similarity) * longest + 1e-9:
+            if top(i) != top(j) and similar(lines[i], lines[j], similarity):
                 root[top(i)] = top(j)
                 links.append((digest[i], digest[j]))
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
@@ -153,7 +178,7 @@ def without_repeated_lines(documents: DataFrame, similarity: float = 0.8, max_bi
     seen = cut_lineage(spark, texts.where("text is not null").mapInArrow(
         read, f"id {id_type}, version long, place int, digest long, bits long"), "lines")
     kinds = seen.groupBy("digest", "bits").agg(F.min(F.struct("id", "version", "place")).alias("one"))
-    paired = _met(kinds.select("digest", "bits")).groupBy("shard", "pair").applyInArrow(
+    paired = _met(kinds.select("digest", "bits"), TASK_ROWS).groupBy("shard", "pair").applyInArrow(
         lambda table: pa.table({"digest": table["digest"].take(pa.array(np.unique(np.concatenate(
             [np.zeros(0, np.int64), *(x for pair in _close(table, max_bits) for x in pair)]))))}), "digest long").distinct()
     wanted = kinds.join(cut_lineage(spark, paired, "paired-lines"), "digest") \
@@ -167,7 +192,7 @@ def without_repeated_lines(documents: DataFrame, similarity: float = 0.8, max_bi
     brought = texts.join(wanted, ["id", "version"]).select(F.explode(F.transform("lines", lambda l: F.struct(
         l["digest"].alias("digest"), l["bits"].alias("bits"), F.get(text_lines, l["place"]).alias("line")))).alias("l")) \
         .select("l.digest", "l.bits", as_compared("l.line").alias("line")).distinct()
-    links = _met(cut_lineage(spark, brought, "line-texts"), "line").groupBy("shard", "pair").applyInArrow(
+    links = _met(cut_lineage(spark, brought, "line-texts"), TEXT_ROWS, "line").groupBy("shard", "pair").applyInArrow(
         lambda table: _linked(table, max_bits, similarity), "a long, b long")
     groups = connected_components(links)
 
