@@ -19,15 +19,9 @@ def name_key(c) -> Column:
     return F.upper(F.rtrim(col_(c)))
 
 
-def blank_to_null(c) -> Column:
-    """NULL for NULL or empty text, else the text unchanged."""
-    c = col_(c)
-    return F.when(c == "", F.lit(None)).otherwise(c)
-
-
 def nan_to_empty(c) -> Column:
-    """Trimmed text with NULL and a whole-value 'nan' turned into ''."""
-    t = F.trim(F.coalesce(col_(c), F.lit("")))
+    """Text without surrounding white space, with NULL and a whole-value 'nan' turned into ''."""
+    t = F.regexp_replace(F.coalesce(col_(c), F.lit("")), r"(?U)^\s+|\s+$", "")
     return F.when(t == "nan", F.lit("")).otherwise(t)
 
 

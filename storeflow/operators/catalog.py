@@ -156,7 +156,8 @@ def update_payload(vals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sparse POS patch per sheet row with a SKU: SKU and two flags, plus
     name, numeric price and product type when present. Rows whose price is
     present but not a number are returned separately as rejects."""
-    price_num = F.col("price").try_cast("double")
+    plain = F.col("price").rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")  # a cast would also take NaN, Infinity and 5d
+    price_num = F.when(plain, F.col("price").try_cast("double"))
     rows = vals.filter(F.col("sku") != "")
     bad = (F.col("price") != "") & price_num.isNull()
     obj = F.to_json(F.struct(

@@ -147,6 +147,9 @@ def fifo_layers(layers: DataFrame, variant: str = "sales") -> DataFrame:
     lay = (layers.select(*KEY, "stock_date", "layer_id", q.alias("_q"), c.alias("_c"))
            .repartitionByRange(parts, *KEY, "stock_date", "layer_id")
            .withColumn("_chunk", F.spark_partition_id()))
+    # The ranges come from a sample and may fall otherwise when computed again,
+    # so layers and chunks are written once and only read from here on.
+    lay = cut_lineage(layers.sparkSession, lay, "fifo-chunks")
     m = F.col("_q").cast("long")
     step = F.when(m >= 0, F.lit(1)).otherwise(F.lit("0.000001").cast("decimal(7,6)"))
     wl = Window.partitionBy(*KEY, "_chunk").orderBy("stock_date", "layer_id")
@@ -185,8 +188,7 @@ def _nearest_above(rows: DataFrame, part: list[str], payload: str, out: str) ->
 
 
 def fifo_unit_cost(demands: DataFrame, layers: DataFrame, variant: str = "sales",
-                   qty_col: str = "qty", fallback: float = config.FALLBACK_UNIT_COST,
-                   materialize: bool = False) -> DataFrame:
+                   qty_col: str = "qty", fallback: float = config.FALLBACK_UNIT_COST) -> DataFrame:
     """FIFO unit cost of each demand: the average cost of the oldest cost
     layers of its (product_id, location_id) that cover its quantity.
 
@@ -211,18 +213,14 @@ def fifo_unit_cost(demands: DataFrame, layers: DataFrame, variant: str = "sales"
     sort every layer of a busy product and location. Costs are joined back to
     the demand rows on (key, n).
 
-    With ``materialize`` the kept layers are written once to the shared
-    folder and both search levels read them.
+    The kept layers are written once to the shared folder and both search
+    levels read them.
 
     Returns ``demands`` with a ``unit_cost`` double column.
     """
     if variant not in ("sales", "transfer"):
         raise ValueError(f"unknown variant {variant!r}")
-    kept = fifo_layers(layers, variant)
-    if materialize:
-        # Both search levels read the kept layers; write them once so the
-        # layers are scanned and range-partitioned once.
-        kept = cut_lineage(demands.sparkSession, kept, "fifo-layers")
+    kept = cut_lineage(demands.sparkSession, fifo_layers(layers, variant), "fifo-layers")
     n = F.col(qty_col).cast("decimal(18,6)")
     if variant == "transfer":
         n = _trunc(n).cast("decimal(18,6)")

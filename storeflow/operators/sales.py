@@ -8,6 +8,7 @@ Every operator handles all stores and days at once.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -46,22 +47,27 @@ def store_scope(locations: DataFrame, brand: str = config.DEFAULT_BRAND,
     return kept.withColumn("name_rank", F.row_number().over(w))
 
 
+def ordered_within(staged: DataFrame, start_date, end_date) -> DataFrame:
+    """Staged lines ordered from ``start_date`` to ``end_date``, both included; None sets no limit."""
+    if start_date is not None:
+        staged = staged.filter(F.col("order_date") >= F.lit(str(start_date)).cast("date").cast("timestamp_ntz"))
+    if end_date is not None:
+        staged = staged.filter(F.col("order_date") < F.date_add(F.lit(str(end_date)).cast("date"), 1).cast("timestamp_ntz"))
+    return staged
+
+
 def pending_sales_lines(staged: DataFrame, scope: DataFrame,
-                        start_date=config.DEFAULT_START_DATE,
-                        end_date=config.DEFAULT_END_DATE) -> DataFrame:
+                        start_date: dt.date | str | None = config.DEFAULT_START_DATE,
+                        end_date: dt.date | str | None = config.DEFAULT_END_DATE) -> DataFrame:
     """Staged lines still to post: ``is_sync`` NULL, ``base_price`` above the
-    gift price, order date in ``[start_date, end_date]`` and outlet in scope.
+    gift price, order date in ``[start_date, end_date]`` (None: no limit) and
+    outlet in scope.
 
     The date test is a half-open timestamp range on ``order_date`` so that it
     reaches the Parquet scan as a pushed filter. Adds ``sales_date``.
     """
-    lo = F.lit(str(start_date)).cast("date").cast("timestamp_ntz")
-    hi = F.date_add(F.lit(str(end_date)).cast("date"), 1).cast("timestamp_ntz")
-    lines = staged.filter(
-        F.col("is_sync").isNull()
-        & (F.col("base_price") > F.lit(config.GIFT_PRICE_MAX))
-        & (F.col("order_date") >= lo) & (F.col("order_date") < hi)
-    )
+    lines = ordered_within(staged, start_date, end_date).filter(
+        F.col("is_sync").isNull() & (F.col("base_price") > F.lit(config.GIFT_PRICE_MAX)))
     names = scope.select(name_key("branch_name").alias("_scope_key")).distinct()
     return (lines.join(names, name_key("outlet_name") == F.col("_scope_key"), "left_semi")
             .withColumn("sales_date", F.to_date("order_date")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storeflow import config
 from storeflow.operators import catalog as ops
 from storeflow.operators import promotions as promo
-from storeflow.plans.forms import FormsRun
+from storeflow.plans.forms import FormsRun, cells_from_workbooks
 from storeflow.sources import sinks
 from storeflow.sources.tables import Tables
 
@@ -104,14 +104,22 @@ def product_update_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_product_import(spark: SparkSession, tables_dir: str, target: str | None = None,
-                       output_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+                       output_dir: str | None = None, run_id: str | None = None,
+                       upload_dir: str | None = None) -> DataFrame:
     """Onboard new products: reject files reusing SKUs or naming unknown
     groups, append parent, product and unit rows as one committed run and
-    queue one POS create request per accepted file in the outbox."""
+    queue one POS create request per accepted file in the outbox. Products of
+    earlier runs into ``target`` count as known. Cells come from the workbooks
+    in ``upload_dir`` when given."""
     root = sinks.output_root(spark, output_dir)
     target = target or f"{root}/new_products-{sinks.new_run_id()}"
     run_id = run_id or sinks.new_run_id()
-    imp = _ProductImport(FormsRun(spark, tables_dir))
+    run = FormsRun(spark, tables_dir, cells_from_workbooks(spark, upload_dir, "product", root, run_id))
+    for table, name in (("product_master", "products"), ("category_master", "parent_categories")):
+        earlier = sinks.earlier_rows(spark, target, name, run_id)
+        if earlier is not None:
+            setattr(run.t, table, getattr(run.t, table).unionByName(earlier, allowMissingColumns=True))
+    imp = _ProductImport(run)
     rows = sinks.cut_lineage(spark, imp.rows, f"new-products-{run_id}", output_dir)
     tables = {
         "parent_categories": rows.select(F.col("parent_id").alias("category_id"), F.lit("parent").alias("level"),
@@ -130,22 +138,27 @@ def new_product_import(spark: SparkSession, tables_dir: str, target: str | None
                        "barcode")
 
 
+def _product_sheets(spark: SparkSession, tables_dir: str, upload_dir: str | None, output_dir, run_id: str) -> DataFrame:
+    cells = cells_from_workbooks(spark, upload_dir, "product", sinks.output_root(spark, output_dir), run_id)
+    return ops.sheet_values(FormsRun(spark, tables_dir, cells).lines("product"))
+
+
 def pos_product_create_import(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                              run_id: str | None = None) -> DataFrame:
+                              run_id: str | None = None, upload_dir: str | None = None) -> DataFrame:
     """Sparse POS create requests, one per product sheet, written to the outbox."""
     run_id = run_id or sinks.new_run_id()
-    vals = ops.sheet_values(FormsRun(spark, tables_dir).lines("product"))
+    vals = _product_sheets(spark, tables_dir, upload_dir, output_dir, run_id)
     req = ops.product_requests(ops.create_payload_sheet(vals)).select("file_path", "item_count", "body")
     return _to_outbox(spark, req, "product_create", output_dir, run_id)
 
 
 def pos_product_update_import(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                              run_id: str | None = None) -> DataFrame:
+                              run_id: str | None = None, upload_dir: str | None = None) -> DataFrame:
     """Sparse POS update requests, one per product sheet, written to the
     outbox; rows whose price is not a number are rejected."""
     root = sinks.output_root(spark, output_dir)
     run_id = run_id or sinks.new_run_id()
-    ok, rejects = ops.update_payload(ops.sheet_values(FormsRun(spark, tables_dir).lines("product")))
+    ok, rejects = ops.update_payload(_product_sheets(spark, tables_dir, upload_dir, output_dir, run_id))
     sinks.write_rejects(rejects.withColumn("run_id", F.lit(run_id)), f"{root}/rejects/product_updates")
     req = ops.product_requests(ok).select("file_path", "item_count", "body")
     return _to_outbox(spark, req, "product_update", output_dir, run_id)
@@ -159,18 +172,21 @@ def _to_outbox(spark, requests: DataFrame, kind: str, output_dir, run_id) -> Dat
 
 
 def new_vendors(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                run_id: str | None = None) -> DataFrame:
+                run_id: str | None = None, target: str | None = None) -> DataFrame:
     """New supplier rows for uploaded vendor names; rejected names are
-    written with their reason and new rows appended to the supplier table."""
+    written with their reason and new rows appended to the supplier table in
+    ``target``, whose earlier rows count as known."""
     root = sinks.output_root(spark, output_dir)
     run_id = run_id or sinks.new_run_id()
     run = FormsRun(spark, tables_dir)
     names = run.lines("vendor").select(F.element_at("fields", 1).alias("value"))
-    rows, rejects = ops.new_vendors(names, run.t.supplier_master)
+    target = target or f"{root}/suppliers-{run_id}"
+    earlier = sinks.earlier_rows(spark, target, "suppliers", run_id)
+    known = run.t.supplier_master
+    rows, rejects = ops.new_vendors(names, known if earlier is None else known.unionByName(earlier, allowMissingColumns=True))
     sinks.write_rejects(rejects.withColumn("run_id", F.lit(run_id)), f"{root}/rejects/vendors")
-    target = f"{root}/suppliers-{run_id}"
     sinks.document_sink(spark, {"suppliers": rows}, target, run_id)
-    return sinks.read_committed(spark, target, "suppliers", rows.schema).drop("run_id")
+    return sinks.read_committed(spark, target, "suppliers", rows.schema).filter(F.col("run_id") == run_id).drop("run_id")
 
 
 # --- promotions ---------------------------------------------------------------
@@ -208,12 +224,13 @@ def request_batches(spark: SparkSession, tables_dir: str, run_date: _dt.date = c
 
 def promotion_import(spark: SparkSession, tables_dir: str, run_date: _dt.date = config.PROMO_RUN_DATE,
                      prefix: str | None = None, output_dir: str | None = None,
-                     run_id: str | None = None) -> DataFrame:
+                     run_id: str | None = None, upload_dir: str | None = None) -> DataFrame:
     """Promotion forms to POS requests of at most 100 items; files with an
-    unknown weekday or an unparsable date are rejected whole."""
+    unknown weekday or an unparsable date are rejected whole. Cells come from
+    the workbooks in ``upload_dir`` when given."""
     root = sinks.output_root(spark, output_dir)
     run_id = run_id or sinks.new_run_id()
-    run = FormsRun(spark, tables_dir)
+    run = FormsRun(spark, tables_dir, cells_from_workbooks(spark, upload_dir, "promotion", root, run_id))
     parsed = _parsed(run)
     sinks.write_rejects(parsed.filter("bad").select("file_path", F.lit("bad_header").alias("reason"),
                                                     F.lit(run_id).alias("run_id")), f"{root}/rejects/promotions")

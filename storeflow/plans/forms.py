@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeflow.functions.text import name_key
 from storeflow.operators.numbering import last_document_number
 from storeflow.sources import sinks, workbooks
 from storeflow.sources.tables import Tables
@@ -17,16 +18,20 @@ class FormsRun:
 
     ``cells`` defaults to the ``form_cells`` table; the import jobs accept
     cells decoded from workbooks instead (``workbooks.read_workbooks``).
+    Files in ``done`` (``file_path``) are left out; new numbers continue above
+    those in ``taken`` (``trans_num``) as well as the ERP's.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, cells: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, cells: DataFrame | None = None,
+                 done: DataFrame | None = None, taken: DataFrame | None = None):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
-        self._cells = cells
+        self._cells, self._done, self._taken = cells, done, taken
 
     @cached_property
     def cells(self) -> DataFrame:
-        return self._cells if self._cells is not None else self.t.form_cells
+        cells = self._cells if self._cells is not None else self.t.form_cells
+        return cells if self._done is None else cells.join(self._done.distinct(), "file_path", "left_anti")
 
     @cached_property
     def split(self) -> DataFrame:
@@ -40,7 +45,8 @@ class FormsRun:
 
     @cached_property
     def last_numbers(self) -> DataFrame:
-        return last_document_number(self.t.erp_docs)
+        numbers = self.t.erp_docs.select("trans_num")
+        return last_document_number(numbers if self._taken is None else numbers.union(self._taken))
 
     def lines(self, folder: str) -> DataFrame:
         return self.split.filter((F.col("folder") == folder) & (F.col("section") == "line"))
@@ -49,14 +55,26 @@ class FormsRun:
         return self.split.filter((F.col("folder") == folder) & (F.col("section") == "header"))
 
 
-def cells_from_workbooks(spark: SparkSession, upload_dir: str, folder: str, root: str, run_id: str) -> DataFrame:
+def cells_from_workbooks(spark: SparkSession, upload_dir: str | None, folder: str, root: str, run_id: str,
+                         tables_dir: str | None = None, submitted_by: str | None = None) -> DataFrame | None:
     """Cells of the workbooks uploaded to ``upload_dir`` for one form folder,
     shaped like the ``form_cells`` table; files that do not decode are
-    written to the workbook rejects."""
+    written to the workbook rejects. None without a folder.
+
+    ``submitted_by`` is the login of who uploaded them. Their branch is looked
+    up in ``app_users`` ignoring case; of several users the first counts.
+    """
+    if upload_dir is None:
+        return None
+    branch = None
+    if submitted_by is not None:
+        users = Tables(spark, tables_dir).app_users
+        branch = users.filter(name_key("user_name") == name_key(F.lit(submitted_by))) \
+            .agg(F.min_by("branch_id", "user_id")).first()[0]
     cells, rejects = workbooks.workbook_cells(spark, upload_dir)
     sinks.write_rejects(rejects.withColumn("run_id", F.lit(run_id)), f"{root}/rejects/workbooks")
     return cells.select(F.col("file").alias("file_path"), F.lit(folder).alias("folder"),
-                        F.lit(None).cast("string").alias("submitted_by"),
-                        F.lit(None).cast("long").alias("submitter_branch_id"),
+                        F.lit(submitted_by).cast("string").alias("submitted_by"),
+                        F.lit(branch).cast("long").alias("submitter_branch_id"),
                         F.lit(None).cast("timestamp_ntz").alias("uploaded_at"),
                         "sheet_row", "sheet_col", F.lit(None).cast("string").alias("cell_type"), "value")

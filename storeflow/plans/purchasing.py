@@ -80,6 +80,13 @@ class _PurchaseImport:
                         F.lit(config.PO_LINE_STATUS).alias("line_status")))
 
 
+def _used(lines: DataFrame | None, number: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """Files and document numbers of earlier runs."""
+    if lines is None:
+        return None, None
+    return lines.select("file_path"), lines.select(F.col(number).alias("trans_num")).distinct()
+
+
 def purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered purchase-order heads of accepted files."""
     return _PurchaseImport(FormsRun(spark, tables_dir)).heads
@@ -95,21 +102,15 @@ def purchase_order_import(spark: SparkSession, tables_dir: str, upload_dir: str
     written with row and reason; accepted files become heads and lines
     committed as one run under ``target``. Files already imported by an
     earlier committed run in ``target`` are skipped, so a rerun creates no
-    second order. Returns this run's lines as read back.
+    second order, and its numbers are not given again. Returns this run's lines
+    as read back.
     """
     root = sinks.output_root(spark, output_dir)
     target = target or f"{root}/purchase_orders-{sinks.new_run_id()}"
     run_id = run_id or sinks.new_run_id()
-    cells = None
-    if upload_dir:
-        cells = cells_from_workbooks(spark, upload_dir, "purchase_order", root, run_id)
-    imp = _PurchaseImport(FormsRun(spark, tables_dir, cells))
-    accepted = imp.accepted
-    if sinks.path_exists(spark, f"{target}/_runs"):
-        done = sinks.read_committed(spark, target, "po_head", imp.heads.schema) \
-            .filter(F.col("run_id") != run_id).select("file_path")
-        imp.accepted = accepted.join(done, "file_path", "left_anti")
-        imp.heads = imp.heads.join(done, "file_path", "left_anti")
+    cells = cells_from_workbooks(spark, upload_dir, "purchase_order", root, run_id)
+    heads = sinks.earlier_rows(spark, target, "po_head", run_id)
+    imp = _PurchaseImport(FormsRun(spark, tables_dir, cells, *_used(heads, "po_number")))
     lines = imp.lines()
     sinks.document_sink(spark, {"po_head": imp.heads, "po_line": lines, "rejected_files": imp.rejects},
                         target, run_id)
@@ -167,22 +168,23 @@ def transfer_deliveries(spark: SparkSession, tables_dir: str, run_date=config.TR
 
 def transfer_order_import(spark: SparkSession, tables_dir: str, deliver: bool = True,
                           run_date: _dt.date = config.TRANSFER_RUN_DATE, upload_dir: str | None = None,
-                          target: str | None = None, output_dir: str | None = None,
+                          submitted_by: str | None = None, target: str | None = None, output_dir: str | None = None,
                           run_id: str | None = None) -> DataFrame:
     """Import transfer forms: reject bad files whole, cut accepted ones into
     documents of 300 lines, number and commit them (and, when ``deliver``,
     their costed transfer deliveries) as one run. Files already imported in
-    ``target`` are skipped. Returns one row per imported line."""
+    ``target`` are skipped and their numbers are not given again. Workbooks in
+    ``upload_dir`` were uploaded by the login ``submitted_by``, whose branch
+    they must leave from. Returns one row per imported line."""
     root = sinks.output_root(spark, output_dir)
     target = target or f"{root}/transfers-{sinks.new_run_id()}"
     run_id = run_id or sinks.new_run_id()
-    cells = cells_from_workbooks(spark, upload_dir, "transfer", root, run_id) if upload_dir else None
-    imp = _TransferImport(FormsRun(spark, tables_dir, cells), run_date)
-    if sinks.path_exists(spark, f"{target}/_runs"):
-        done = sinks.read_committed(spark, target, "pt_line", imp.orders().schema) \
-            .filter(F.col("run_id") != run_id) \
-            .select("file_path").distinct()
-        imp.accepted_lines = imp.accepted_lines.join(done, "file_path", "left_anti")
+    cells = cells_from_workbooks(spark, upload_dir, "transfer", root, run_id, tables_dir, submitted_by)
+    done, taken = _used(sinks.earlier_rows(spark, target, "pt_line", run_id), "pt_number")
+    delivered = sinks.earlier_rows(spark, target, "gdv_head", run_id)
+    if delivered is not None:
+        taken = taken.union(delivered.select("gdv_number"))
+    imp = _TransferImport(FormsRun(spark, tables_dir, cells, done, taken), run_date)
     orders = sinks.cut_lineage(spark, imp.orders(), f"transfer-orders-{run_id}", output_dir)
     tables = {"pt_line": orders,
               "pt_head": orders.select("pt_number", "trans_date", "due_date", "origin_branch_id", "dest_branch_id",

@@ -56,9 +56,7 @@ class SalesRun:
         """Staged rows whose order date lies in the posting window (posted or
         not), read with the window pushed into the scan: the only rows a run
         can flag, and the copies its data-quality check looks at."""
-        lo = F.lit(str(self.start_date)).cast("date").cast("timestamp_ntz")
-        hi = F.date_add(F.lit(str(self.end_date)).cast("date"), 1).cast("timestamp_ntz")
-        return self.staged.filter((F.col("order_date") >= lo) & (F.col("order_date") < hi))
+        return ops.ordered_within(self.staged, self.start_date, self.end_date)
 
     @cached_property
     def scope(self) -> DataFrame:
@@ -218,7 +216,7 @@ def stock_shortages(spark: SparkSession, tables_dir: str, output_dir: str | None
 def fifo_unit_cost(spark: SparkSession, tables_dir: str, variant: str = "sales", **kw) -> DataFrame:
     """FIFO unit cost of each daily product row at its shop location."""
     run = SalesRun(spark, tables_dir, **kw)
-    costed = inv.fifo_unit_cost(run.daily, run.t.cost_layers, variant, materialize=True)
+    costed = inv.fifo_unit_cost(run.daily, run.t.cost_layers, variant)
     return costed.select("sales_date", "branch_id", "location_id", "customer_location_id",
                          "pos_product_id", "product_id", "qty", "unit_cost")
 
@@ -343,7 +341,8 @@ def post_documents(spark: SparkSession, run: SalesRun, target: str, run_id: str,
         "stock_shortage": inv.stock_shortages(daily, inv.stock_on_hand(_ledger_of(t.stock_card, daily))),
         "master_rejects": ops.sales_master_rejects(run.pending, t.product_master, t.stock_locations,
                                                    t.customer_sites),
-        "posted_lines": ops.mark_synced(run.window_staged, daily, "store_day").filter("newly_synced").select("id"),
+        # Only lines that reached the documents; those without a master stay pending.
+        "posted_lines": run.joined.select("id").distinct(),
         "status_updates": _closing_statuses(so_h, do_l, gd_l),
         # Data-quality findings written with the run: master keys that
         # multiply sales rows, and orders staged more than once.
@@ -390,8 +389,10 @@ def posting_summary(spark: SparkSession, target: str, tables: dict[str, DataFram
 
 
 def sales_posting(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                  run_id: str | None = None, target: str | None = None, **kw) -> DataFrame:
+                  run_id: str | None = None, target: str | None = None, start_date=None, end_date=None,
+                  **kw) -> DataFrame:
     """Post every store-day's pending sales as one committed document run.
+    Dates, if given, limit it to orders from ``start_date`` to ``end_date``.
 
     Writes sales order, delivery order, expense, goods delivery and invoice
     heads and lines (line ids pointing at parent lines), their link tables,
@@ -406,6 +407,7 @@ def sales_posting(spark: SparkSession, tables_dir: str, output_dir: str | None =
     root = sinks.output_root(spark, output_dir)
     target = target or f"{root}/documents-{sinks.new_run_id()}"
     run_id = run_id or sinks.new_run_id()
+    kw |= {"start_date": start_date, "end_date": end_date}
     run = SalesRun(spark, tables_dir, materialize=True, **kw)
     if sinks.path_exists(spark, f"{target}/_runs"):
         # Earlier committed runs into this target: their posted lines are not

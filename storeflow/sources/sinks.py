@@ -8,7 +8,6 @@ gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -131,29 +130,27 @@ def committed_runs(spark: SparkSession, target: str) -> DataFrame:
     path = _markers_path(target)
     if not path_exists(spark, path):
         return spark.createDataFrame([], "run_id string")
-    return spark.read.parquet(path).select("run_id").distinct()
+    return spark.read.schema(MARKER_SCHEMA).parquet(path).select("run_id").distinct()
 
 
 def document_sink(spark: SparkSession, tables: Mapping[str, DataFrame], target: str, run_id: str) -> None:
     """Write a set of document tables as one all-or-nothing run.
 
-    Each table is written under ``<target>/<name>/run_id=<run_id>`` with
-    dynamic partition overwrite, so a rerun of the same run id replaces its
-    own partition instead of adding a second copy. The tables are written
-    concurrently; the commit marker is written only after all of them, and
-    ``read_committed`` only returns rows of runs that have a marker, so a
-    run that failed midway is invisible.
+    Each table is written to ``<target>/<name>/run_id=<run_id>``. A rerun of
+    the same run id replaces what it wrote there before, also by an empty
+    table. ``read_committed`` only returns rows of runs that have a commit
+    marker. An earlier marker is emptied first and the new one written last, so
+    a run is invisible while its tables are being replaced or if it fails.
+    The tables are written concurrently.
     """
     def write(name: str, df: DataFrame) -> None:
-        (df.withColumn("run_id", F.lit(run_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(f"{target}/{name}"))
+        df.drop("run_id").write.mode("overwrite").parquet(f"{target}/{name}/run_id={run_id}")
 
-    run_concurrently([lambda n=n, d=d: write(n, d) for n, d in tables.items()])
     marker = spark.createDataFrame([(run_id, list(tables), None)], MARKER_SCHEMA) \
         .withColumn("committed_at", F.current_timestamp())
-    (marker.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(_markers_path(target)))
+    write("_runs", marker.limit(0))
+    run_concurrently([lambda n=n, d=d: write(n, d) for n, d in tables.items()])
+    write("_runs", marker)
 
 
 def read_committed(spark: SparkSession, target: str, name: str,
@@ -168,9 +165,15 @@ def read_committed(spark: SparkSession, target: str, name: str,
     return df.join(committed_runs(spark, target), "run_id", "left_semi")
 
 
+def earlier_rows(spark: SparkSession, target: str, name: str, run_id: str) -> DataFrame | None:
+    """Rows of table ``name`` from committed runs other than ``run_id``; None before the first run."""
+    others = committed_runs(spark, target).filter(F.col("run_id") != run_id)
+    if others.isEmpty() or not path_exists(spark, f"{target}/{name}"):
+        return None
+    return read_committed(spark, target, name).filter(F.col("run_id") != run_id).drop("run_id")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    if path.startswith("/"):
-        return os.path.exists(path)
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

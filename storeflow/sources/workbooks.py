@@ -15,6 +15,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -24,9 +25,6 @@ from pyspark.sql import types as T
 
 from storeflow.sources.sinks import cut_lineage
 
-MAX_COLS = 13
-MAX_HEADER = 7
-
 # Form layouts: folder -> (header rows in column B, first line row, line columns).
 LAYOUTS = {
     "purchase_order": (5, 7, 5),
@@ -68,37 +66,29 @@ def sheet_split(cells: DataFrame, layouts: DataFrame | None = None) -> DataFrame
     table is one row per folder and is broadcast.
     """
     spark = cells.sparkSession
-    lay = F.broadcast(layouts if layouts is not None else layouts_df(spark))
+    layouts = layouts if layouts is not None else layouts_df(spark)
+    columns, header_rows = layouts.agg(F.max("line_cols"), F.max("header_rows")).first()
+    lay = F.broadcast(layouts)
     c = cells.select("file_path", "folder", "sheet_row", "sheet_col", "value")
     rows = c.groupBy("file_path", "folder", "sheet_row").agg(
-        *[_cell(i).alias(f"c{i}") for i in range(1, MAX_COLS + 1)])
+        *[_cell(i).alias(f"c{i}") for i in range(1, columns + 1)])
     lines = (rows.join(lay, "folder")
              .filter(F.col("sheet_row") >= F.col("line_start"))
-             .withColumn("fields", F.slice(F.array(*[F.col(f"c{i}") for i in range(1, MAX_COLS + 1)]),
+             .withColumn("fields", F.slice(F.array(*[F.col(f"c{i}") for i in range(1, columns + 1)]),
                                            1, F.col("line_cols")))
              .filter(F.exists("fields", lambda x: x.isNotNull()))
              .select("file_path", "folder", F.lit("line").alias("section"), "sheet_row", "fields"))
     head = c.groupBy("file_path", "folder").agg(
-        *[_cell(2, F.col("sheet_row") == r).alias(f"h{r}") for r in range(1, MAX_HEADER + 1)])
+        *[_cell(2, F.col("sheet_row") == r).alias(f"h{r}") for r in range(1, header_rows + 1)])
     header = (head.join(lay, "folder")
               .withColumn("fields", F.when(F.col("header_rows") > 0, F.slice(
-                  F.array(*[F.col(f"h{r}") for r in range(1, MAX_HEADER + 1)]), 1, F.col("header_rows")))
+                  F.array(*[F.col(f"h{r}") for r in range(1, header_rows + 1)]), 1, F.col("header_rows")))
                   .otherwise(F.array().cast("array<string>")))
               .select("file_path", "folder", F.lit("header").alias("section"),
                       F.lit(1).alias("sheet_row"), "fields"))
     return header.unionByName(lines)
 
 
-def form_lines(split: DataFrame, folder: str) -> DataFrame:
-    return split.filter((F.col("folder") == folder) & (F.col("section") == "line")) \
-        .select("file_path", "sheet_row", "fields")
-
-
-def form_headers(split: DataFrame, folder: str) -> DataFrame:
-    return split.filter((F.col("folder") == folder) & (F.col("section") == "header")) \
-        .select("file_path", F.col("fields").alias("header"))
-
-
 def field(i: int, col: str = "fields"):
     """1-based field of a form row, NULL when absent."""
     return F.try_element_at(F.col(col), F.lit(i))
@@ -117,7 +107,10 @@ CELL_SCHEMA = T.StructType([
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
 _REF = re.compile(r"([A-Z]+)([0-9]+)")
-_DATE_FMT_IDS = set(range(14, 23)) | {45, 46, 47}
+# Number formats every workbook has: dates, and times of day.
+_DATE_FORMATS, _TIME_FORMATS = {14, 15, 16, 17, 22}, {18, 19, 20, 21, 45, 46, 47}
+# Parts of a number format that are not codes: brackets, quoted text, escaped characters.
+_LITERALS = re.compile(r'\[[^\]]*\]|"[^"]*"|\\.|_.|\*.')
 
 
 def _col_number(letters: str) -> int:
@@ -128,10 +121,9 @@ def _col_number(letters: str) -> int:
 
 
 def _number_text(raw: str) -> str:
-    v = float(raw)
-    if v.is_integer() and abs(v) < 1e16:
-        return str(int(v))
-    return repr(v)
+    """Shortest decimal form of a stored number, never with an exponent."""
+    text = format(Decimal(repr(float(raw))), "f")
+    return (text.rstrip("0").rstrip(".") if "." in text else text) or "0"
 
 
 def _first_sheet_path(z: zipfile.ZipFile) -> str:
@@ -146,26 +138,30 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     raise ValueError("first sheet not found")
 
 
-def _date_styles(z: zipfile.ZipFile) -> set[int]:
+def _date_styles(z: zipfile.ZipFile) -> dict[int, str]:
+    """Cell styles that show a number as a ``date`` or as a ``time`` of day."""
     if "xl/styles.xml" not in z.namelist():
-        return set()
+        return {}
     st = ET.fromstring(z.read("xl/styles.xml"))
     custom = {}
     for nf in st.findall("m:numFmts/m:numFmt", _NS):
         code = nf.get("formatCode", "").lower()
-        custom[int(nf.get("numFmtId"))] = ("y" in code or "d" in code) and "h" not in code
-    dates = set()
+        elapsed = re.search(r"\[(h+|m+|s+)\]", code)
+        code = _LITERALS.sub("", code).split(";")[0]
+        custom[int(nf.get("numFmtId"))] = "date" if "y" in code or "d" in code else "time" if elapsed or "h" in code else None
+    dates = {}
     for i, xf in enumerate(st.findall("m:cellXfs/m:xf", _NS)):
         fid = int(xf.get("numFmtId", "0"))
-        if fid in _DATE_FMT_IDS or custom.get(fid, False):
-            dates.add(i)
+        kind = "date" if fid in _DATE_FORMATS else "time" if fid in _TIME_FORMATS else custom.get(fid)
+        if kind:
+            dates[i] = kind
     return dates
 
 
 def decode_first_sheet(content: bytes) -> list[tuple[int, int, str]]:
     """Non-empty cells ``(row, col, text)`` of a workbook's first sheet:
     text as stored, numbers in shortest form (integers without a fraction),
-    date-formatted numbers as ``yyyy-MM-dd``."""
+    date-formatted numbers as ``yyyy-MM-dd``, times of day as ``HH:MM``."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
@@ -192,6 +188,9 @@ def decode_first_sheet(content: bytes) -> list[tuple[int, int, str]]:
             text = v.text
         elif kind == "b":
             text = "TRUE" if v.text == "1" else "FALSE"
+        elif dates.get(int(c.get("s", "0"))) == "time":
+            minutes = round(float(v.text) % 1 * 1440) % 1440
+            text = f"{minutes // 60:02d}:{minutes % 60:02d}"
         elif int(c.get("s", "0")) in dates:
             text = (_dt.date(1899, 12, 30) + _dt.timedelta(days=int(float(v.text)))).isoformat()
         else:
@@ -210,7 +209,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame], root: str) -> Iterator[pd.D
                 for row, col, text in decode_first_sheet(bytes(content)):
                     recs.append((rel, row, col, text, None))
             except Exception as exc:  # a file that is not a readable workbook becomes a reject row
-                recs.append((rel, None, None, None, f"{type(exc).__name__}: {exc}"[:200]))
+                recs.append((rel, None, None, None, f"{type(exc).__name__}: {exc}"))
         yield pd.DataFrame(recs, columns=["file", "sheet_row", "sheet_col", "value", "error"])
 
 

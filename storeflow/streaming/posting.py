@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from storeflow.plans.sales import SalesRun, committed_posting, post_documents, posting_summary
 from storeflow.sources import sinks
 
+
 def sales_posting_stream(spark: SparkSession, staged_dir: str, tables_dir: str, target: str,
                          checkpoint_dir: str, max_files_per_trigger: int = 1, **kw) -> DataFrame:
     """Run the posting stream over the staged-line files in ``staged_dir``
     until all are processed and return one summary row per posted
     store-day and batch."""
     schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/staged_lines.parquet").schema
+    kw = {"start_date": None, "end_date": None} | kw  # the checkpoint moves past every line, so each must be posted
     state: dict = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
