@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 import os
+import re
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -20,19 +22,21 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeflow.llm.bpe import parse_ranks, read_ranks
+from storeflow.llm.bpe import LATIN, parse_ranks, read_ranks
 
 #: Longest piece in bytes; longer entries of the vocabulary are not used.
 LONGEST = 12
 #: Words whose scores a Python worker keeps before it starts afresh.
 KEPT = 1 << 18
 UNKNOWN = "und"
-WORDS = regex.compile(r"\p{L}+")
+WORDS = regex.compile(r"\p{L}+").findall
+#: The same for texts of Latin-1 characters only.
+LATIN_WORDS = re.compile(r"[A-Za-zªµºÀ-ÖØ-öø-ÿ]+").findall
 
 
 def words_of(text: str | None) -> Counter:
     """Letter runs in lower case, as UTF-8 after a blank, with their counts."""
-    return Counter(WORDS.findall(text.lower())) if text else Counter()
+    return Counter((LATIN_WORDS if LATIN(text) else WORDS)(text.lower())) if text else Counter()
 
 
 def forward(word: bytes, pieces: dict[bytes, tuple[float, ...]], n: int) -> list[float]:
@@ -71,7 +75,8 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], pieces: dict[bytes, tuple[float, ...]]):
         self.languages, self.pieces = languages, pieces
-        self.known: dict[str, list[float]] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the probability of all;
@@ -79,18 +84,21 @@ class LanguageModel:
         counts = words_of(text)
         if not counts or not self.languages:
             return UNKNOWN, 0.0
-        rows = []
-        for word in counts:
-            row = self.known.get(word)
-            if row is None:
-                if len(self.known) >= KEPT:
-                    self.known.clear()
-                row = self.known[word] = forward(b" " + word.encode(), self.pieces, len(self.languages))
-            rows.append(row)
-        total = np.fromiter(counts.values(), float, len(counts)) @ np.array(rows)
+        known = self.known.get
+        rows = np.frombuffer(b"".join([known(word) or self._learn(word) for word in counts])).reshape(len(counts), -1)
+        total = np.fromiter(counts.values(), float, len(counts)) @ rows
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
+    def _learn(self, word: str) -> bytes:
+        """A word's score per language. Words are kept in two tables; when the
+        newer one is full it takes the place of the older."""
+        row = self.older.get(word) or array("d", forward(b" " + word.encode(), self.pieces, len(self.languages))).tobytes()
+        if len(self.known) >= KEPT:
+            self.older, self.known = self.known, {}
+        self.known[word] = row
+        return row
+
 
 def train_languages(labelled: DataFrame, ranks: bytes | None = None, sample_rows: int = 250, rounds: int = 3,
                     text_column: str = "text", lang_column: str = "lang") -> LanguageModel:
