@@ -28,6 +28,8 @@ from storeflow.llm.bpe import LATIN, parse_ranks, read_ranks
 LONGEST = 12
 #: Words whose scores a Python worker keeps before it starts afresh.
 KEPT = 1 << 18
+#: Words up to this many bytes, whose probabilities are no smaller than a double can be, are scored together.
+SHORT = 30
 UNKNOWN = "und"
 WORDS = regex.compile(r"\p{L}+").findall
 #: The same for texts of Latin-1 characters only.
@@ -55,6 +57,30 @@ def forward(word: bytes, pieces: dict[bytes, tuple[float, ...]], n: int) -> list
     return [math.log(t) + scale if t > 0 else -1e4 + scale for t in reach[-1]]
 
 
+def forward_short(words: list[bytes], numbers: dict[bytes, int], chances: np.ndarray) -> np.ndarray:
+    """What ``forward`` gives for many words of ``SHORT`` bytes at most, in step."""
+    steps = [([], [], []) for _ in range(SHORT + 1)]
+    number = numbers.get
+    for row, word in enumerate(words):
+        for end in range(1, len(word) + 1):
+            for start in range(max(0, end - LONGEST), end):
+                piece = number(word[start:end])
+                if piece is not None:
+                    at, from_, use = steps[end]
+                    at.append(row)
+                    from_.append(start)
+                    use.append(piece)
+    reach = np.zeros((SHORT + 1, len(words), chances.shape[1]))
+    reach[0] = 1
+    for end, (at, from_, use) in enumerate(steps):
+        if at:
+            parts = reach[from_, at] * chances[use]
+            firsts = np.flatnonzero(np.diff(at, prepend=-1))
+            reach[end, np.array(at)[firsts]] = np.add.reduceat(parts, firsts, axis=0)
+    total = reach[[len(w) for w in words], np.arange(len(words))]
+    return np.where(total > 0, np.log(np.maximum(total, 1e-300)), -1e4)
+
+
 def expected_pieces(word: bytes, chance: dict[bytes, float], uses: dict[bytes, float], times: float) -> None:
     """Add ``times`` the expected number of each piece in ``word`` to ``uses``."""
     n = len(word)
@@ -77,6 +103,8 @@ class LanguageModel:
         self.languages, self.pieces = languages, pieces
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.numbers = {piece: i for i, piece in enumerate(pieces)}
+        self.chances = np.array(list(pieces.values())).reshape(len(pieces), len(languages))
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the probability of all;
@@ -84,6 +112,12 @@ class LanguageModel:
         counts = words_of(text)
         if not counts or not self.languages:
             return UNKNOWN, 0.0
+        if len(self.known) >= KEPT:
+            self.older, self.known = self.known, {}
+        new = {w: b" " + w.encode() for w in counts if w not in self.known and w not in self.older}
+        if short := {w: data for w, data in new.items() if len(data) <= SHORT}:
+            rows = forward_short(list(short.values()), self.numbers, self.chances)
+            self.known.update(zip(short, map(np.ndarray.tobytes, rows)))
         known = self.known.get
         rows = np.frombuffer(b"".join([known(word) or self._learn(word) for word in counts])).reshape(len(counts), -1)
         total = np.fromiter(counts.values(), float, len(counts)) @ rows
@@ -91,11 +125,9 @@ class LanguageModel:
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
     def _learn(self, word: str) -> bytes:
-        """A word's score per language. Words are kept in two tables; when the
-        newer one is full it takes the place of the older."""
+        """The score per language of an older or a long word. Words are kept in
+        two tables; when the newer one is full it takes the place of the older."""
         row = self.older.get(word) or array("d", forward(b" " + word.encode(), self.pieces, len(self.languages))).tobytes()
-        if len(self.known) >= KEPT:
-            self.older, self.known = self.known, {}
         self.known[word] = row
         return row
 
