@@ -29,12 +29,27 @@ TASK_ROWS = 100_000
 TEXT_ROWS = 4_000
 WORD = re.compile(r"[^\W_]+")
 DIGIT = re.compile(r"\d")
+#: Odd multiplier of the word hashes.
+BASE = 0x9E3779B97F4A7C15
+
+
+#: What ``normal`` makes of each Latin-1 character before blanks are squeezed; line feeds stay.
+LATIN = bytes(ord("0") if c.isdecimal() else ord(c) if c.isalnum() or c == "\n" else ord(" ") for c in map(chr, range(256)))
 
 
 def normal(line: str) -> str:
     return DIGIT.sub("0", " ".join(WORD.findall(line.lower())))
 
 
+def normal_lines(text: str) -> list[str]:
+    """``normal`` of every line of a text; texts of Latin-1 characters only take one table lookup."""
+    try:
+        plain = text.lower().encode("latin-1").translate(LATIN).decode("latin-1")
+    except UnicodeEncodeError:
+        return [normal(line) for line in text.split("\n")]
+    return [" ".join(line.split()) for line in plain.split("\n")]
+
+
 def edit_distance(a: str, b: str) -> int:
     """Levenshtein distance. Each step treats a whole column as the bits of a number."""
     if a == b:
@@ -84,14 +99,46 @@ def similar(a: str, b: str, similarity: float) -> bool:
     return edits <= most or edit_distance(a, b) <= most
 
 
+def word_hashes(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the words ``text[start:end]``: each byte times a power of
+    an odd base by its place, summed for all words at once, then mixed."""
+    powers, back = (np.cumprod(np.full(len(text), b, np.uint64)) for b in (BASE, pow(BASE, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(text * powers)])
+    return mixed((sums[end] - sums[start]) * back[start])
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Numbers whose every bit depends on all bits of ``x``."""
+    for shift in (32, 29):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(BASE)
+    return x ^ (x >> np.uint64(32))
+
+
 def fingerprints(lines: list[str]) -> np.ndarray:
-    """Bitwise majority of the words' hashes, per line; each line has a word."""
-    words = [line.split(" ") for line in lines]
-    hashes = np.array([xxhash.xxh64_intdigest(w) for row in words for w in row], ">u8")
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    size = np.array([len(row) for row in words])
-    votes = np.add.reduceat(bits, np.cumsum(size) - size, axis=0, dtype=np.int32)
-    return np.packbits(2 * votes > size[:, None], axis=1).view(">u8").ravel().astype(np.int64)
+    """Bitwise majority of the hashes of a line's different words; each line has a word.
+
+    Repeats don't count: else a few very frequent words decide, and all long
+    lines of a language look alike. Votes are counted in bytes, eight of which
+    are added as one number, so lines are counted in runs of 255 words at most.
+    """
+    if len(lines) > 1 << 16:
+        return np.concatenate([fingerprints(lines[i:i + (1 << 16)]) for i in range(0, len(lines), 1 << 16)])
+    text = np.frombuffer("\n".join([*lines, ""]).encode(), np.uint8)
+    end = np.flatnonzero((text == ord(" ")) | (text == ord("\n")))
+    last = text[end] == ord("\n")
+    line = (np.cumsum(last) - last).astype(np.uint64)
+    hashes = word_hashes(text, np.concatenate([[0], end[:-1] + 1]), end)
+    words = np.sort(line << np.uint64(48) | hashes >> np.uint64(16))
+    words = words[np.concatenate([[True], words[1:] != words[:-1]])]
+    size = np.bincount((words >> np.uint64(48)).astype(np.int64), minlength=len(lines))
+    bits = np.unpackbits(mixed(words << np.uint64(16)).view(np.uint8)).view(np.uint64).reshape(-1, 8)
+    start, runs = np.cumsum(size) - size, -(-size // 255)
+    first_run = np.cumsum(runs) - runs
+    in_line = np.arange(runs.sum()) - np.repeat(first_run, runs)
+    votes = np.add.reduceat(bits, np.repeat(start, runs) + 255 * in_line, axis=0).view(np.uint8)
+    if len(votes) > len(lines):
+        votes = np.add.reduceat(votes, first_run, axis=0, dtype=np.int32)
+    return np.packbits(votes > (size // 2)[:, None], axis=1).view(np.int64).ravel()
 
 
 def _close(table: pa.Table, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -163,8 +210,7 @@ def without_repeated_lines(documents: DataFrame, similarity: float = 0.8, max_bi
                 part = batch.slice(from_, 256)
                 rows, places, lines = [], [], []
                 for i, text in enumerate(part["text"].to_pylist()):
-                    for place, line in enumerate((text or "").split("\n")):
-                        line = normal(line)
+                    for place, line in enumerate(normal_lines(text or "")):
                         if line.count(" ") + 1 >= min_words and line:
                             rows.append(i)
                             places.append(place)
