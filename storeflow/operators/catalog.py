@@ -187,7 +187,8 @@ def new_vendors(names: DataFrame, suppliers: DataFrame) -> tuple[DataFrame, Data
     Names are trimmed and upper-cased; blanks are dropped and repeats count
     once. A name already in the master (ignoring case and trailing blanks)
     is rejected. New ids continue above the highest supplier id in binary
-    order of the name. Returns ``(new_rows, rejects)``.
+    order of the name, numbered per group of names that start alike. Returns
+    ``(new_rows, rejects)``.
     """
     cleaned = names.select(F.upper(F.trim("value")).alias("store_name")).filter(F.col("store_name") != "").distinct()
     known = suppliers.select(name_key("store_name").alias("_k")).distinct()
@@ -195,5 +196,6 @@ def new_vendors(names: DataFrame, suppliers: DataFrame) -> tuple[DataFrame, Data
     rejects = cleaned.join(known, F.col("store_name") == F.col("_k"), "left_semi") \
         .withColumn("reason", F.lit("already_exists"))
     current = suppliers.agg(F.max("supplier_id")).scalar()
-    rows = surrogate_ids(fresh.withColumn("_all", F.lit(0)), current, ["_all"], ["store_name"], "supplier_id")
+    rows = surrogate_ids(fresh.withColumn("_start", F.substring("store_name", 1, 6)), current, ["_start"],
+                         ["store_name"], "supplier_id")
     return rows.select("supplier_id", "store_name", F.lit(1).alias("flag_active")), rejects

@@ -58,16 +58,17 @@ def stock_valuation(stock_card: DataFrame, display: DataFrame, locations: DataFr
     """Quantity and value per SKU, display name, branch, location, type and
     group for locations of branches whose name contains ``brand``.
 
-    Zero (or NULL) quantities are dropped; negative ones are kept.
+    Zero (or NULL) quantities are dropped; negative ones are kept. The ledger
+    is summed per product and location before it meets the masters.
     """
     locs = locations.filter(F.upper("branch_name").contains(brand.upper())) \
         .select("location_id", "branch_name", "location_name")
-    card = stock_card.select("product_id", "location_id", "in_qty", "out_qty", "hpp")
-    j = card.join(display, "product_id").join(locs, "location_id")
-    g = j.groupBy("sku", "product_name", "branch_name", "location_name",
-                  "category2_name", "category_name").agg(
+    card = stock_card.groupBy("product_id", "location_id").agg(
         F.sum(F.col("in_qty") - F.col("out_qty")).alias("qty"),
         F.sum(F.col("in_qty") * F.col("hpp") - F.col("out_qty") * F.col("hpp")).alias("value"))
+    j = card.join(display, "product_id").join(locs, "location_id")
+    g = j.groupBy("sku", "product_name", "branch_name", "location_name",
+                  "category2_name", "category_name").agg(F.sum("qty").alias("qty"), F.sum("value").alias("value"))
     return g.filter(F.col("qty") != 0).select(
         "sku", "product_name", "branch_name", "location_name", "category2_name", "category_name",
         F.col("qty").cast("decimal(18,6)").alias("qty"),

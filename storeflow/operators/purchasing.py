@@ -54,32 +54,21 @@ def fx_rate_asof(docs: DataFrame, rates: DataFrame, date_col: str = "po_date",
     The base currency gives 1; no rate, a NULL rate or a NULL date give 0
     with ``rate_missing`` true.
 
-    An as-of join without pairing documents with every earlier rate: rate
-    dates and documents of a currency are sorted together and each document
-    takes the last rate seen before it.
+    Only the different dates of each currency are sorted together with its
+    rate dates; the documents then join the rate of their date.
     """
-    per_day = rates.groupBy("currency", "rate_date").agg(F.max("rate").alias("_rate"))
-    rate_t = "struct<rate_date:date,rate:decimal(18,6)>"
+    rate_t = "decimal(18,6)"
+    day = rates.groupBy(F.col("currency").alias("_key"), F.col("rate_date").alias("_d")) \
+        .agg(F.struct(F.max("rate").cast(rate_t).alias("rate")).alias("_r"))
     d = docs.withColumn("_key", F.col(currency_col)).withColumn("_d", F.col(date_col))
-    cols = d.columns
-    row_t = d.select(F.struct(*cols).alias("r")).schema["r"].dataType.simpleString()
-    rate_rows = per_day.select(
-        F.col("currency").alias("_key"), F.col("rate_date").alias("_d"), F.lit(0).alias("_kind"),
-        F.struct(F.col("rate_date"), F.col("_rate").cast("decimal(18,6)").alias("rate")).alias("_r"),
-        F.lit(None).cast(row_t).alias("_row"))
-    doc_rows = d.filter((F.col("_key") != base) & F.col("_d").isNotNull()).select(
-        "_key", "_d", F.lit(1).alias("_kind"), F.lit(None).cast(rate_t).alias("_r"),
-        F.struct(*[F.col(c) for c in cols]).alias("_row"))
-    w = (Window.partitionBy("_key").orderBy("_d", "_kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    found = (rate_rows.unionByName(doc_rows).withColumn("_asof", F.last("_r", ignorenulls=True).over(w))
-             .filter(F.col("_kind") == 1)
-             .select(*[F.col("_row")[c].alias(c) for c in cols], F.col("_asof.rate").alias("_rate")))
-    rest = d.filter((F.col("_key") == base) | F.col("_d").isNull() | F.col("_key").isNull()) \
-        .withColumn("_rate", F.when(F.col("_key") == base, F.lit(1)).cast("decimal(18,6)"))
-    both = found.unionByName(rest)
-    return (both.withColumn("rate_missing", F.col("_rate").isNull())
-            .withColumn("rate", F.coalesce("_rate", F.lit(0)).cast("decimal(18,6)"))
+    asked = d.filter((F.col("_key") != base) & F.col("_d").isNotNull()).select("_key", "_d").distinct()
+    w = Window.partitionBy("_key").orderBy("_d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_force = asked.join(day, ["_key", "_d"], "full").select(
+        "_key", "_d", F.last("_r", ignorenulls=True).over(w)["rate"].alias("_rate"))
+    found = d.join(in_force, ["_key", "_d"], "left") \
+        .withColumn("_rate", F.when(F.col("_key") == base, F.lit(1).cast(rate_t)).otherwise(F.col("_rate")))
+    return (found.withColumn("rate_missing", F.col("_rate").isNull())
+            .withColumn("rate", F.coalesce("_rate", F.lit(0)).cast(rate_t))
             .drop("_rate", "_key", "_d"))
 
 

@@ -141,9 +141,13 @@ def pending_sales_lines(spark: SparkSession, tables_dir: str, **kw) -> DataFrame
         "id", "order_id", "sales_date", "outlet_name", "sku", "quantity")
 
 
-def sales_master_join(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    """Pending lines resolved to ERP product, branch, shop, customer and site."""
-    return SalesRun(spark, tables_dir, **kw).joined.select(
+def sales_master_join(spark: SparkSession, tables_dir: str, output_dir: str | None = None, **kw) -> DataFrame:
+    """Pending lines resolved to ERP product, branch, shop, customer and site.
+    Lines that match no master are written as a report with the first missing one."""
+    run = SalesRun(spark, tables_dir, **kw)
+    rejects = ops.sales_master_rejects(run.pending, run.t.product_master, run.t.stock_locations, run.t.customer_sites)
+    sinks.write_table(rejects, f"{sinks.output_root(spark, output_dir)}/exceptions/sales_master_join-{sinks.new_run_id()}")
+    return run.joined.select(
         "id", "sales_date", "branch_id", "location_id", "customer_id", "customer_location_id", "product_id")
 
 
@@ -247,18 +251,32 @@ def surrogate_ids(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return out.select(*ops.DAILY_KEYS, "line_id")
 
 
-def sales_orders(spark: SparkSession, tables_dir: str, materialize: bool = True, **kw) -> DataFrame:
-    """Numbered sales order lines, one per daily product row."""
-    _, lines = SalesRun(spark, tables_dir, materialize=materialize, **kw).sales_orders
-    return lines.select("so_number", "sales_date", "branch_id", "location_id", "customer_id",
+def _written_lines(spark: SparkSession, kind: str, heads: DataFrame, lines: DataFrame, output_dir: str | None,
+                   **links: DataFrame) -> DataFrame:
+    """Commit the head, line and link tables of one kind of document in a
+    folder of their own and return the written lines."""
+    run_id = sinks.new_run_id()
+    target = f"{sinks.output_root(spark, output_dir)}/documents/{kind}-{run_id}"
+    sinks.document_sink(spark, {f"{kind}_head": heads, f"{kind}_line": lines, **links}, target, run_id)
+    return sinks.read_committed(spark, target, f"{kind}_line", lines.schema)
+
+
+def sales_orders(spark: SparkSession, tables_dir: str, output_dir: str | None = None, materialize: bool = True,
+                 **kw) -> DataFrame:
+    """Numbered sales order lines, one per daily product row; heads and lines are written."""
+    heads, lines = SalesRun(spark, tables_dir, materialize=materialize, **kw).sales_orders
+    return _written_lines(spark, "so", heads, lines, output_dir).select("so_number", "sales_date", "branch_id", "location_id", "customer_id",
                         "customer_location_id", "pos_product_id", "product_id", "qty", "price",
                         "line_total", "vat", "head_total", "head_status", "line_status")
 
 
-def delivery_orders(spark: SparkSession, tables_dir: str, materialize: bool = True, **kw) -> DataFrame:
-    """Numbered delivery order lines pointing at the sales order lines."""
-    _, lines = SalesRun(spark, tables_dir, materialize=materialize, **kw).delivery_orders
-    return lines.select("do_number", "so_number", "sales_date", "due_date", "branch_id", "location_id",
+def delivery_orders(spark: SparkSession, tables_dir: str, output_dir: str | None = None, materialize: bool = True,
+                    **kw) -> DataFrame:
+    """Numbered delivery order lines pointing at the sales order lines; heads,
+    lines and the links to sales orders are written."""
+    heads, lines = SalesRun(spark, tables_dir, materialize=materialize, **kw).delivery_orders
+    links = heads.select("do_number", "so_number")
+    return _written_lines(spark, "do", heads, lines, output_dir, do_so_link=links).select("do_number", "so_number", "sales_date", "due_date", "branch_id", "location_id",
                         "customer_location_id", "pos_product_id", "product_id", "qty", "head_status")
 
 
@@ -276,10 +294,13 @@ def goods_deliveries(spark: SparkSession, tables_dir: str, materialize: bool = T
                         "unit_cost", "head_status", "line_status")
 
 
-def sales_invoices(spark: SparkSession, tables_dir: str, materialize: bool = True, **kw) -> DataFrame:
-    """Invoice lines per goods delivery with the discount and total."""
-    _, lines = SalesRun(spark, tables_dir, materialize=materialize, **kw).invoices
-    return lines.select("inv_number", "sales_date", "due_date", "branch_id", "discount", "invoice_total",
+def sales_invoices(spark: SparkSession, tables_dir: str, output_dir: str | None = None, materialize: bool = True,
+                   **kw) -> DataFrame:
+    """Invoice lines per goods delivery with the discount and total; heads,
+    lines and the links to goods deliveries are written."""
+    heads, lines = SalesRun(spark, tables_dir, materialize=materialize, **kw).invoices
+    links = heads.select("inv_number", "gd_number")
+    return _written_lines(spark, "inv", heads, lines, output_dir, inv_gd_link=links).select("inv_number", "sales_date", "due_date", "branch_id", "discount", "invoice_total",
                         "head_status", "customer_location_id", "pos_product_id", "product_id", "location_id",
                         "qty", "price", "vat")
 

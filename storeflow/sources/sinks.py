@@ -88,16 +88,16 @@ def report_sink(spark: SparkSession, reports: Mapping[str, DataFrame], path: str
     ``fmt`` is ``parquet``, ``csv`` (with a header row, for users who open
     the files) or ``both``. Returns the written folder of each table.
     """
-    written, actions = {}, []
-    for name, df in reports.items():
-        if fmt in ("parquet", "both"):
-            actions.append(lambda df=df, name=name: df.write.mode("overwrite").parquet(f"{path}/{name}"))
-            written[name] = f"{path}/{name}"
-        if fmt in ("csv", "both"):
-            actions.append(lambda df=df, name=name: df.write.mode("overwrite").option("header", True)
-                           .csv(f"{path}/{name}_csv"))
-            written.setdefault(name, f"{path}/{name}_csv")
-    run_concurrently(actions)
+    written = {name: f"{path}/{name}" if fmt != "csv" else f"{path}/{name}_csv" for name in reports}
+
+    def write(name: str, df: DataFrame) -> None:
+        if fmt != "csv":
+            df.write.mode("overwrite").parquet(written[name])
+            df = df.sparkSession.read.schema(df.schema).parquet(written[name])  # computed once
+        if fmt != "parquet":
+            df.write.mode("overwrite").option("header", True).csv(f"{path}/{name}_csv")
+
+    run_concurrently([lambda n=n, d=d: write(n, d) for n, d in reports.items()])
     return written
 
 

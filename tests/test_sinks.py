@@ -1,10 +1,11 @@
 """Document runs: commit marker, idempotent reruns, invisible failed runs."""
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
-from storeflow.plans import documents
+from storeflow.plans import documents, sales
 from storeflow.sources import sinks
 from tests.conftest import data_dir
 
@@ -35,3 +36,19 @@ def test_report_sink_writes_csv_with_header(spark, out_dir):
     written = sinks.report_sink(spark, {"r": df}, out_dir, fmt="both")
     back = spark.read.option("header", True).csv(f"{out_dir}/r_csv").collect()
     assert back[0]["a"] == "1" and written["r"].endswith("/r")
+
+
+def test_document_queries_write_heads_lines_and_links(spark, out_dir):
+    tables_dir = data_dir("sf0.01")
+    lines = sales.delivery_orders(spark, tables_dir, out_dir)
+    (target,) = glob.glob(f"{out_dir}/documents/do-*")
+    heads, links = (sinks.read_committed(spark, target, name) for name in ("do_head", "do_so_link"))
+    assert 0 < heads.count() == links.count() == lines.select("do_number").distinct().count()
+    assert lines.join(links, ["do_number", "so_number"], "left_anti").isEmpty()
+
+
+def test_lines_without_a_master_are_reported(spark, out_dir):
+    tables_dir = data_dir("sf0.01")
+    sales.sales_master_join(spark, tables_dir, out_dir)
+    (report,) = glob.glob(f"{out_dir}/exceptions/sales_master_join-*")
+    assert spark.read.parquet(report).count() == sales.sales_master_rejects(spark, tables_dir).count() > 0
