@@ -1,16 +1,18 @@
 """Removal of lines that other lines nearly repeat.
 
 Lines are compared by their words in lower case, digits as zeros. Equal ones
-collapse first. Two different lines are linked if their SimHash fingerprints differ
-in at most three bits and their edit similarity is high enough. Fingerprints that
-close agree in one of four blocks of 16 bits, so lines meet by block; only lines
-with a partner in some block bring their text for the edit distance. Of each
-connected group the first occurrence stays.
+collapse first. Two different lines are linked if their edit similarity is high
+enough. Such lines share most of their letters in whole words, so lines meet by
+min-hashes that choose each word in proportion to its length: all words of one of
+``KEYS`` draws must agree. Only lines that share a draw with a line of similar
+length bring their text for the edit distance. Of each connected group the first
+occurrence stays.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import count
 
@@ -31,6 +33,13 @@ WORD = re.compile(r"[^\W_]+")
 DIGIT = re.compile(r"\d")
 #: Odd multiplier of the word hashes.
 BASE = 0x9E3779B97F4A7C15
+#: Draws per line and words per draw. Lines that share two thirds of their letters agree in one of the draws in 97 of 100 cases.
+KEYS, DRAWN = 10, 3
+#: Words drawn from lines with a common key, and how many must agree before the edit distance is
+#: measured. Lines that share two thirds of their letters have 80 on average.
+COMPARED, LEAST_EQUAL = 120, 62
+#: Part of the longer line in common words below which the edit distance isn't measured either.
+LEAST_SHARED = 0.65
 
 
 #: What ``normal`` makes of each Latin-1 character before blanks are squeezed; line feeds stay.
@@ -99,6 +108,12 @@ def similar(a: str, b: str, similarity: float) -> bool:
     return edits <= most or edit_distance(a, b) <= most
 
 
+def shared_letters(a: str, b: str) -> float:
+    """The part of the longer line that lies in words of both lines."""
+    both = Counter(a.split(" ")) & Counter(b.split(" "))
+    return sum(n * (len(word) + 1) for word, n in both.items()) / (max(len(a), len(b)) + 1)
+
+
 def word_hashes(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hashes of the words ``text[start:end]``: each byte times a power of
     an odd base by its place, summed for all words at once, then mixed."""
@@ -114,82 +129,82 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def fingerprints(lines: list[str]) -> np.ndarray:
-    """Bitwise majority of the hashes of a line's different words; each line has a word.
-
-    Repeats don't count: else a few very frequent words decide, and all long
-    lines of a language look alike. Votes are counted in bytes, eight of which
-    are added as one number, so lines are counted in runs of 255 words at most.
+def drawn_words(lines: list[str], draws: int = KEYS * DRAWN) -> np.ndarray:
+    """A row of ``draws`` numbers for each line, each standing for one of
+    its words: the one with the smallest hash divided by its length. Each line
+    has a word. Repeats don't count, nor does the order.
     """
-    if len(lines) > 1 << 16:
-        return np.concatenate([fingerprints(lines[i:i + (1 << 16)]) for i in range(0, len(lines), 1 << 16)])
+    if len(lines) > 1 << 13:
+        return np.concatenate([drawn_words(lines[i:i + (1 << 13)], draws) for i in range(0, len(lines), 1 << 13)])
     text = np.frombuffer("\n".join([*lines, ""]).encode(), np.uint8)
     end = np.flatnonzero((text == ord(" ")) | (text == ord("\n")))
-    last = text[end] == ord("\n")
-    line = (np.cumsum(last) - last).astype(np.uint64)
-    hashes = word_hashes(text, np.concatenate([[0], end[:-1] + 1]), end)
-    words = np.sort(line << np.uint64(48) | hashes >> np.uint64(16))
-    words = words[np.concatenate([[True], words[1:] != words[:-1]])]
-    size = np.bincount((words >> np.uint64(48)).astype(np.int64), minlength=len(lines))
-    bits = np.unpackbits(mixed(words << np.uint64(16)).view(np.uint8)).view(np.uint64).reshape(-1, 8)
-    start, runs = np.cumsum(size) - size, -(-size // 255)
-    first_run = np.cumsum(runs) - runs
-    in_line = np.arange(runs.sum()) - np.repeat(first_run, runs)
-    votes = np.add.reduceat(bits, np.repeat(start, runs) + 255 * in_line, axis=0).view(np.uint8)
-    if len(votes) > len(lines):
-        votes = np.add.reduceat(votes, first_run, axis=0, dtype=np.int32)
-    return np.packbits(votes > (size // 2)[:, None], axis=1).view(np.int64).ravel()
-
-
-def _close(table: pa.Table, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows of one block value that differ in few bits, by their distance in the sorted rows."""
-    value, bits = table["value"].to_numpy(), table["bits"].to_numpy()
-    order = np.argsort(value, kind="stable")
-    value, bits = value[order], bits[order]
-    at = np.arange(len(order))
-    for ahead in count(1):
-        at = at[at + ahead < len(order)]
-        at = at[value[at + ahead] == value[at]]
-        if not len(at):
-            return
-        near = at[np.bitwise_count((bits[at] ^ bits[at + ahead]).view(np.uint64)) <= max_bits]
-        yield order[near], order[near + ahead]
-
-
-def _met(lines: DataFrame, rows: int, *carried: str) -> DataFrame:
-    """``lines`` dealt by each block of their fingerprint. Values of a share
-    too large for one task are cut, and each two cuts meet in a task."""
-    blocks = F.array(*[F.lit(i).cast("long") * 65536 + F.shiftrightunsigned("bits", 16 * i).bitwiseAND(65535) for i in range(4)])
-    dealt = lines.select("digest", "bits", *carried, F.explode(blocks).alias("value"))
-    shards = max(1, lines.count() * 4 // rows)
-    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("value"), F.lit(shards)))
-    cuts = dealt.groupBy("shard").agg(F.greatest(F.lit(1), F.floor(F.count("*") / (4 * rows))).cast("int").alias("cuts"))
+    start = np.concatenate([[0], end[:-1] + 1])
+    first = np.concatenate([[0], np.flatnonzero(text[end] == ord("\n"))[:-1] + 1])
+    hashes, light = word_hashes(text, start, end), (1 / (end - start + 1)).astype(np.float32)
+    factors = mixed(np.arange(1, draws + 1, dtype=np.uint64)) | np.uint64(1)
+    return np.stack([np.minimum.reduceat((hashes * factor >> np.uint64(40)).astype(np.float32) * light, first)
+                     for factor in factors], axis=1)
+
+
+def line_keys(drawn: np.ndarray) -> np.ndarray:
+    """A row of ``KEYS`` numbers for each row of drawn words, each standing for ``DRAWN`` of them."""
+    drawn = np.ascontiguousarray(drawn[:, :KEYS * DRAWN]).view(np.uint32).reshape(-1, KEYS, DRAWN)
+    keys = np.tile(np.arange(KEYS, dtype=np.uint64), (len(drawn), 1))
+    for i in range(DRAWN):
+        keys = mixed(keys * np.uint64(BASE) + drawn[:, :, i])
+    return keys.view(np.int64)
+
+
+def _partnered(table: pa.Table, similarity: float) -> pa.Table:
+    """The rows that share their key with a line of similar length; the closest length is next in order."""
+    key, size = table["key"].to_numpy(), table["size"].to_numpy()
+    order = np.lexsort((size, key))
+    key, size = key[order], size[order]
+    near = (key[1:] == key[:-1]) & (size[:-1] >= similarity * size[1:] - 1e-9)
+    kept = np.concatenate([near, [False]]) | np.concatenate([[False], near])
+    return table.select(["key", "digest", "size"]).take(pa.array(order[kept]))
+
+
+def _met(rows: DataFrame, most: int, *carried: str) -> DataFrame:
+    """``rows`` dealt by their key. Values of a share too large for one task
+    are cut, and each two cuts meet in a task."""
+    shards = max(1, rows.count() // most)
+    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
+    cuts = dealt.groupBy("shard").agg(F.greatest(F.lit(1), F.floor(F.count("*") / (4 * most))).cast("int").alias("cuts"))
     own = F.pmod(F.col("digest"), F.col("cuts")).cast("int")
-    return dealt.join(cuts, "shard").select("digest", "bits", *carried, "value", "shard", F.explode(F.transform(
+    return dealt.join(cuts, "shard").select("key", "digest", "size", *carried, "shard", F.explode(F.transform(
         F.sequence(F.lit(0), F.col("cuts") - 1), lambda c: F.struct(F.least(c, own).alias("a"), F.greatest(c, own).alias("b")))).alias("pair")) \
         .repartition(shards, "shard", "pair")
 
 
-def _linked(table: pa.Table, max_bits: int, similarity: float) -> pa.Table:
-    """Verified links that connect the rows of one task; lines that are connected already are not measured."""
-    digest, lines = table["digest"].to_pylist(), table["line"].to_pylist()
-    root = list(range(len(digest)))
-
-    def top(i: int) -> int:
-        while root[i] != i:
-            root[i] = i = root[root[i]]
-        return i
-
-    links = []
-    for some, others in _close(table, max_bits):
-        for i, j in zip(some.tolist(), others.tolist()):
-            if top(i) != top(j) and similar(lines[i], lines[j], similarity):
-                root[top(i)] = top(j)
-                links.append((digest[i], digest[j]))
+def _linked(table: pa.Table, similarity: float) -> pa.Table:
+    """Verified links that connect the rows of one task. Lines that are connected
+    already are not measured, and others only for the first key they share."""
+    table = table.take(pa.array(np.lexsort((table["size"].to_numpy(), table["key"].to_numpy()))))
+    key, size = table["key"].to_numpy(), table["size"].to_numpy()
+    lines, digest = table["line"].to_pylist(), table["digest"].to_numpy()
+    _, one, same = np.unique(digest, return_index=True, return_inverse=True)
+    drawn = drawn_words([lines[i] for i in one], COMPARED)
+    keys = line_keys(drawn)
+    root = np.arange(len(digest))  # of each different line
+    links, at = [], np.arange(len(digest))
+    for ahead in count(1):
+        at = at[at + ahead < len(digest)]
+        at = at[(key[at + ahead] == key[at]) & (size[at] >= similarity * size[at + ahead] - 1e-9)]
+        if not len(at):
+            break
+        apart = at[root[same[at]] != root[same[at + ahead]]]
+        shared = (keys[same[apart]] == keys[same[apart + ahead]]).argmax(axis=1)
+        apart = apart[keys[same[apart], shared] == key[apart]]
+        for i in apart[(drawn[same[apart]] == drawn[same[apart + ahead]]).sum(axis=1) >= LEAST_EQUAL].tolist():
+            a, b = root[same[i]], root[same[i + ahead]]
+            if a != b and shared_letters(lines[i], lines[i + ahead]) >= LEAST_SHARED and similar(lines[i], lines[i + ahead], similarity):
+                root[root == b] = a
+                links.append((digest[i], digest[i + ahead]))
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def without_repeated_lines(documents: DataFrame, similarity: float = 0.8, max_bits: int = 3, min_words: int = 5,
+def without_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_words: int = 5,
                            id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``documents`` with the repeated lines cut from the text, and ``n_lines`` and ``n_removed``.
 
@@ -218,17 +233,18 @@ def without_repeated_lines(documents: DataFrame, similarity: float = 0.8, max_bi
                 if rows:
                     digest = np.array([xxhash.xxh64_intdigest(line) for line in lines], np.uint64).view(np.int64)
                     taken = part.select(["id", "version"]).take(pa.array(rows))
-                    yield pa.record_batch([*taken.columns, pa.array(places, pa.int32()), digest, fingerprints(lines)],
-                                          ["id", "version", "place", "digest", "bits"])
+                    keys = pa.ListArray.from_arrays(np.arange(0, KEYS * len(lines) + 1, KEYS, np.int32), line_keys(drawn_words(lines)).ravel())
+                    yield pa.record_batch([*taken.columns, pa.array(places, pa.int32()), digest, pa.array(map(len, lines), pa.int32()), keys],
+                                          ["id", "version", "place", "digest", "size", "keys"])
 
     seen = cut_lineage(spark, texts.where("text is not null").mapInArrow(
-        read, f"id {id_type}, version long, place int, digest long, bits long"), "lines")
-    kinds = seen.groupBy("digest", "bits").agg(F.min(F.struct("id", "version", "place")).alias("one"))
-    paired = _met(kinds.select("digest", "bits"), TASK_ROWS).groupBy("shard", "pair").applyInArrow(
-        lambda table: pa.table({"digest": table["digest"].take(pa.array(np.unique(np.concatenate(
-            [np.zeros(0, np.int64), *(x for pair in _close(table, max_bits) for x in pair)]))))}), "digest long").distinct()
-    wanted = kinds.join(cut_lineage(spark, paired, "paired-lines"), "digest") \
-        .groupBy("one.id", "one.version").agg(F.collect_list(F.struct("digest", "bits", "one.place")).alias("lines"))
+        read, f"id {id_type}, version long, place int, digest long, size int, keys array<long>"), "lines")
+    kinds = cut_lineage(spark, seen.groupBy("digest").agg(F.min(F.struct("size", "keys")).alias("one")), "different-lines")
+    paired = cut_lineage(spark, _met(kinds.select("digest", "one.size", F.explode("one.keys").alias("key")), TASK_ROWS)
+                         .groupBy("shard", "pair").applyInArrow(lambda table: _partnered(table, similarity), "key long, digest long, size int")
+                         .distinct(), "paired-lines")
+    wanted = seen.join(paired.select("digest").distinct(), "digest").groupBy("digest").agg(F.min(F.struct("id", "version", "place")).alias("one")) \
+        .groupBy("one.id", "one.version").agg(F.collect_list(F.struct("digest", "one.place")).alias("lines"))
 
     @F.arrow_udf("string")
     def as_compared(lines: pa.Array) -> pa.Array:
@@ -236,10 +252,10 @@ def without_repeated_lines(documents: DataFrame, similarity: float = 0.8, max_bi
 
     text_lines = F.split("text", "\n")
     brought = texts.join(wanted, ["id", "version"]).select(F.explode(F.transform("lines", lambda l: F.struct(
-        l["digest"].alias("digest"), l["bits"].alias("bits"), F.get(text_lines, l["place"]).alias("line")))).alias("l")) \
-        .select("l.digest", "l.bits", as_compared("l.line").alias("line")).distinct()
-    links = _met(cut_lineage(spark, brought, "line-texts"), TEXT_ROWS, "line").groupBy("shard", "pair").applyInArrow(
-        lambda table: _linked(table, max_bits, similarity), "a long, b long")
+        l["digest"].alias("digest"), F.get(text_lines, l["place"]).alias("line")))).alias("l")) \
+        .select("l.digest", as_compared("l.line").alias("line")).dropDuplicates(["digest"])
+    links = _met(paired.join(cut_lineage(spark, brought, "line-texts"), "digest"), TEXT_ROWS, "line").groupBy("shard", "pair") \
+        .applyInArrow(lambda table: _linked(table, similarity), "a long, b long")
     groups = connected_components(links)
 
     placed = seen.join(groups.withColumnRenamed("node", "digest"), "digest", "left") \
