@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import count
+from itertools import compress, count
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,9 @@ TASK_ROWS = 100_000
 TEXT_ROWS = 4_000
 WORD = re.compile(r"[^\W_]+")
 DIGIT = re.compile(r"\d")
+#: Places beside a letter of Thai, Lao, Burmese, Khmer, Japanese or Chinese and no blank.
+LETTER = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+UNPARTED = re.compile(rf"(?<={LETTER})(?=\S)|(?<=\S)(?={LETTER})")
 #: Odd multiplier of the word hashes.
 BASE = 0x9E3779B97F4A7C15
 #: Draws per line and words per draw. Lines that share two thirds of their letters agree in one of the draws in 97 of 100 cases.
@@ -47,7 +50,13 @@ LATIN = bytes(ord("0") if c.isdecimal() else ord(c) if c.isalnum() or c == "\n"
 
 
 def normal(line: str) -> str:
-    return DIGIT.sub("0", " ".join(WORD.findall(line.lower())))
+    """The words of a line, or what a line without words has between its blanks."""
+    return DIGIT.sub("0", " ".join(WORD.findall(line.lower()))) or " ".join(line.split())
+
+
+def spaced(text: str) -> str:
+    """``text`` with the letters of scripts that don't part words as words of their own."""
+    return UNPARTED.sub(" ", text)
 
 
 def normal_lines(text: str) -> list[str]:
@@ -56,7 +65,7 @@ def normal_lines(text: str) -> list[str]:
         plain = text.lower().encode("latin-1").translate(LATIN).decode("latin-1")
     except UnicodeEncodeError:
         return [normal(line) for line in text.split("\n")]
-    return [" ".join(line.split()) for line in plain.split("\n")]
+    return [" ".join(words.split()) or " ".join(line.split()) for words, line in zip(plain.split("\n"), text.split("\n"))]
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -110,6 +119,7 @@ def similar(a: str, b: str, similarity: float) -> bool:
 
 def shared_letters(a: str, b: str) -> float:
     """The part of the longer line that lies in words of both lines."""
+    a, b = spaced(a), spaced(b)
     both = Counter(a.split(" ")) & Counter(b.split(" "))
     return sum(n * (len(word) + 1) for word, n in both.items()) / (max(len(a), len(b)) + 1)
 
@@ -136,7 +146,7 @@ def drawn_words(lines: list[str], draws: int = KEYS * DRAWN) -> np.ndarray:
     """
     if len(lines) > 1 << 13:
         return np.concatenate([drawn_words(lines[i:i + (1 << 13)], draws) for i in range(0, len(lines), 1 << 13)])
-    text = np.frombuffer("\n".join([*lines, ""]).encode(), np.uint8)
+    text = np.frombuffer(spaced("\n".join([*lines, ""])).encode(), np.uint8)
     end = np.flatnonzero((text == ord(" ")) | (text == ord("\n")))
     start = np.concatenate([[0], end[:-1] + 1])
     first = np.concatenate([[0], np.flatnonzero(text[end] == ord("\n"))[:-1] + 1])
@@ -204,12 +214,12 @@ def _linked(table: pa.Table, similarity: float) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def without_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_words: int = 5,
+def without_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_chars: int = 9,
                            id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``documents`` with the repeated lines cut from the text, and ``n_lines`` and ``n_removed``.
 
-    Lines end at line feeds. A line of fewer than ``min_words`` words says too
-    little to be a copy and stays, as do blank lines. Of each group of linked
+    Lines end at line feeds. Blank lines stay. Lines without words and lines of
+    fewer than ``min_chars`` letters, digits and blanks go only if another is equal. Of each group of linked
     lines the one with the smallest id, and there the first, stays. Rows that
     repeat an id with the same text count as one document and are cut alike. A
     null text stays null and has no lines. Columns ``n_lines`` and ``n_removed``
@@ -226,20 +236,22 @@ def without_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_wo
                 rows, places, lines = [], [], []
                 for i, text in enumerate(part["text"].to_pylist()):
                     for place, line in enumerate(normal_lines(text or "")):
-                        if line.count(" ") + 1 >= min_words and line:
+                        if line:
                             rows.append(i)
                             places.append(place)
                             lines.append(line)
                 if rows:
                     digest = np.array([xxhash.xxh64_intdigest(line) for line in lines], np.uint64).view(np.int64)
                     taken = part.select(["id", "version"]).take(pa.array(rows))
-                    keys = pa.ListArray.from_arrays(np.arange(0, KEYS * len(lines) + 1, KEYS, np.int32), line_keys(drawn_words(lines)).ravel())
+                    long = [len(line) >= min_chars and line[0].isalnum() for line in lines]
+                    keys = line_keys(drawn_words(list(compress(lines, long)))).ravel() if any(long) else np.zeros(0, np.int64)
+                    keys = pa.ListArray.from_arrays(np.cumsum([0, *long], dtype=np.int32) * np.int32(KEYS), keys)
                     yield pa.record_batch([*taken.columns, pa.array(places, pa.int32()), digest, pa.array(map(len, lines), pa.int32()), keys],
                                           ["id", "version", "place", "digest", "size", "keys"])
 
     seen = cut_lineage(spark, texts.where("text is not null").mapInArrow(
         read, f"id {id_type}, version long, place int, digest long, size int, keys array<long>"), "lines")
-    kinds = cut_lineage(spark, seen.groupBy("digest").agg(F.min(F.struct("size", "keys")).alias("one")), "different-lines")
+    kinds = cut_lineage(spark, seen.where(F.size("keys") > 0).groupBy("digest").agg(F.min(F.struct("size", "keys")).alias("one")), "different-lines")
     paired = cut_lineage(spark, _met(kinds.select("digest", "one.size", F.explode("one.keys").alias("key")), TASK_ROWS)
                          .groupBy("shard", "pair").applyInArrow(lambda table: _partnered(table, similarity), "key long, digest long, size int")
                          .distinct(), "paired-lines")
