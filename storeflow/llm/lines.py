@@ -1,6 +1,6 @@
 """Removal of lines that other lines nearly repeat.
 
-Lines are compared by their words in lower case, digits as zeros. Equal ones
+Lines are compared by their words and numbers in lower case. Equal ones
 collapse first. Two different lines are linked if their edit similarity is high
 enough. Such lines share most of their letters in whole words, so lines meet by
 min-hashes that choose each word in proportion to its length: all words of one of
@@ -30,7 +30,6 @@ TASK_ROWS = 100_000
 #: The same for lines with their text, whose edit distances take longer.
 TEXT_ROWS = 4_000
 WORD = re.compile(r"[^\W_]+")
-DIGIT = re.compile(r"\d")
 #: Places beside a letter of Thai, Lao, Burmese, Khmer, Japanese or Chinese and no blank.
 LETTER = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
 UNPARTED = re.compile(rf"(?<={LETTER})(?=\S)|(?<=\S)(?={LETTER})")
@@ -46,12 +45,12 @@ LEAST_SHARED = 0.65
 
 
 #: What ``normal`` makes of each Latin-1 character before blanks are squeezed; line feeds stay.
-LATIN = bytes(ord("0") if c.isdecimal() else ord(c) if c.isalnum() or c == "\n" else ord(" ") for c in map(chr, range(256)))
+LATIN = bytes(ord(c) if c.isalnum() or c == "\n" else ord(" ") for c in map(chr, range(256)))
 
 
 def normal(line: str) -> str:
     """The words of a line, or what a line without words has between its blanks."""
-    return DIGIT.sub("0", " ".join(WORD.findall(line.lower()))) or " ".join(line.split())
+    return " ".join(WORD.findall(line.lower())) or " ".join(line.split())
 
 
 def spaced(text: str) -> str:
