@@ -27,28 +27,42 @@ NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                "option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    *[(f"{short}-{version}", text.format(name=name, version=version.removesuffix(".0")))
+      for short, name, versions in (("GPL", "GNU General Public License", ("2.0", "3.0")),
+                                    ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
+                                    ("LGPL", "GNU Library General Public License", ("2.0",)),
+                                    ("AGPL", "GNU Affero General Public License", ("3.0",)))
+      for version in versions
+      for text in ("This work is licensed under the {name}, version {version}.",
+                   "This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+                   "published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+                   "later version.")],
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    *[(f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}.")
+      for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in ("1.0", "2.0", "2.5", "3.0", "4.0")],
 ]
 #: Names of files that hold the licence of their folder.
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
 PARTS = re.compile(r"<[^>]*>|\n\s*\n")
 TERMS = re.compile(r"[a-z0-9]+")
+#: Words that tell close licences apart, and versions. A text must have the same ones as the notice.
+TELLING = re.compile(r"\b(?:lesser|library|affero|sa|nc|nd)\b|\b(?:version|v\.?|by(?:-[a-z]{2})*)\s*(\d+(?:\.\d+)*)")
+#: The condition that BSD-3-Clause has and BSD-2-Clause has not.
+NO_ENDORSEMENT = re.compile(r"be\s+used\s+to\s+endorse\s+or\s+promote")
 
 
 def terms_of(text: str) -> Counter:
     return Counter(TERMS.findall(text.lower()))
 
 
+def telling(text: str) -> frozenset[str]:
+    """The words and versions of a text that tell close licences apart; 2.0 is 2."""
+    return frozenset((m[1].removesuffix(".0") if m[1] else m[0]) for m in TELLING.finditer(text.lower()))
+
+
 class Notices:
     """Unit TF-IDF vectors of notices. A term that no notice has weighs as much as one that no file has."""
 
@@ -60,10 +74,11 @@ class Notices:
         for name, text in notices:
             row = {t: n * self.weight[t] for t, n in terms_of(text).items()}
             size = math.sqrt(sum(x * x for x in row.values()))
-            self.vectors.append((name, {t: x / size for t, x in row.items()}))
+            self.vectors.append((name, {t: x / size for t, x in row.items()}, telling(text)))
 
     def best(self, text: str | None, least: float) -> tuple[str | None, float]:
-        """The notice closest to a paragraph or line, if its cosine is ``least`` or more."""
+        """The notice closest to a paragraph or line, if its cosine is ``least`` or
+        more and both name the same version and variant."""
         found = (0.0, "")
         for part in PARTS.split(text or ""):
             for piece in {part, *part.split("\n")} if "\n" in part else (part,):
@@ -73,10 +88,15 @@ class Notices:
                     continue
                 size = math.sqrt(sum(x * x for x in known.values())
                                  + self.rare ** 2 * sum(n * n for t, n in terms.items() if t not in known))
-                for name, vector in self.vectors:
+                own = None
+                for name, vector, marks in self.vectors:
                     cosine = sum(x * vector.get(t, 0.0) for t, x in known.items()) / size
                     if cosine >= least and (-cosine, name) < (-found[0], found[1]):
-                        found = (cosine, name)
+                        own = telling(piece) if own is None else own
+                        if own == marks:
+                            found = (cosine, name)
+        if found[1] == "BSD-2-Clause" and NO_ENDORSEMENT.search(text.lower()):
+            found = (found[0], "BSD-3-Clause")
         return (found[1], min(found[0], 1.0)) if found[0] else (None, 0.0)
 
 

@@ -62,3 +62,20 @@ def test_licences_come_from_the_file_or_the_nearest_folder(spark):
     everyone = licenses.licensed_files(table.where("file_id in (4, 5)"), speaks=F.lit(True)).collect()
     assert [(r["license"], r["folder"]) for r in sorted(everyone, key=lambda r: r["file_id"])] == [("Apache-2.0", "lib/b"), ("Apache-2.0", None)]
     assert licenses.licensed_files(table.limit(0)).count() == 0
+
+
+def test_close_licences_are_told_apart():
+    known = licenses.Notices(licenses.NOTICES, 100, {})
+    header = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\n"
+              "the Free Software Foundation; either version {} of the License, or\n(at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+           "following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.")
+    texts = {
+        "GPL-2.0": header.format("General Public License", "2"), "GPL-3.0": header.format("General Public License", "3"),
+        "LGPL-2.1": header.format("Lesser General Public License", "2.1"), "LGPL-3.0": header.format("Lesser General Public License", "3"),
+        "AGPL-3.0": header.format("Affero General Public License", "3"), "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
+        "CC-BY-NC-SA-3.0": "Licensed under CC BY-NC-SA 3.0.", "CC-BY-4.0": "Licensed under CC BY 4.0.", "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + "\n\n3. Neither the name of the holder nor the names of its contributors may be used to endorse or promote products.",
+    }
+    assert {name: known.best(text, 0.75)[0] for name, text in texts.items()} == {name: name for name in texts}
+    assert {name for name, text in licenses.NOTICES if known.best(text, 0.75)[0] != name} == set()
