@@ -15,8 +15,15 @@ from storeflow.sources.sinks import cut_lineage
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without letters, whose language can't be told."""
+    """Drops documents whose language can't be told: those without letters.
+
+    Of a trained model only the result ``und`` leads to rejection, which it
+    gives for texts without letters; any language it names is kept, however low
+    the score. Where no document has a language to learn from, the letters alone decide.
+    """
     model = language.train_languages(docs.where(~held_out(F.col("doc_id"))))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("found", language.predicted_language(F.col("text"), model))
     return found.where(F.col("found.lang_pred") != language.UNKNOWN).drop("found")
 
