@@ -36,12 +36,12 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    groups = simhash.simhash_groups(docs)
-    kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
-    found = docs.join(kept, "doc_id")
-    again = found.where("rows > 1").dropDuplicates(["doc_id"])  # rows that repeat an id
-    return found.where("rows = 1").union(again).select(docs.columns)
+    """Keeps the document with the smallest id of each group of near copies; one without an id only if none has one."""
+    numbered = cut_lineage(spark, docs.withColumn("place", F.monotonically_increasing_id()), "numbered-documents")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")
+    groups = simhash.simhash_groups(numbered.select(order.alias("order"), "text"), id_column="order")
+    kept = groups.where("order.place = component_id.place").select("order.place")
+    return numbered.join(kept, "place").select(docs.columns)
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,3 +13,11 @@ def test_documents_without_language_labels_stay(spark, monkeypatch, tmp_path):
     docs = spark.createDataFrame([(1, "A clean text", None), (2, "12 ?!", None), (3, "Été", None), (4, None, None)],
                                  "doc_id long, text string, lang string")
     assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 3}
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = ["one text about a house", "quite another one on ships", "the third is short", "and a last text of words"]
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (2, texts[0]), (None, texts[0]), (1, texts[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(tuple(r) for r in corpus_pipeline.distinct_documents(spark, docs, "").fillna(0).collect())
+    assert found == sorted([(1, texts[0]), (1, texts[1]), (0, texts[2]), (0, texts[3])])
