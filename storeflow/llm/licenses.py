@@ -70,11 +70,13 @@ class Notices:
         self.rare = math.log(1 + files) + 1
         vocabulary = {term for _, text in notices for term in terms_of(text)}
         self.weight = {t: math.log((1 + files) / (1 + holding.get(t, 0))) + 1 for t in vocabulary}
-        self.vectors = []
-        for name, text in notices:
+        self.notices = [(name, telling(text)) for name, text in notices]
+        self.having: dict[str, list[tuple[int, float]]] = {t: [] for t in vocabulary}
+        for i, (_, text) in enumerate(notices):
             row = {t: n * self.weight[t] for t, n in terms_of(text).items()}
             size = math.sqrt(sum(x * x for x in row.values()))
-            self.vectors.append((name, {t: x / size for t, x in row.items()}, telling(text)))
+            for t, x in row.items():
+                self.having[t].append((i, x / size))
 
     def best(self, text: str | None, least: float) -> tuple[str | None, float]:
         """The notice closest to a paragraph or line, if its cosine is ``least`` or
@@ -88,9 +90,14 @@ class Notices:
                     continue
                 size = math.sqrt(sum(x * x for x in known.values())
                                  + self.rare ** 2 * sum(n * n for t, n in terms.items() if t not in known))
-                own = None
-                for name, vector, marks in self.vectors:
-                    cosine = sum(x * vector.get(t, 0.0) for t, x in known.items()) / size
+                if math.sqrt(sum(x * x for x in known.values())) < (least - 1e-9) * size:
+                    continue  # no cosine is larger than the part of known terms
+                own, products = None, [0.0] * len(self.notices)
+                for t, x in known.items():
+                    for i, y in self.having[t]:
+                        products[i] += x * y
+                for (name, marks), product in zip(self.notices, products):
+                    cosine = product / size
                     if cosine >= least and (-cosine, name) < (-found[0], found[1]):
                         own = telling(piece) if own is None else own
                         if own == marks:
