@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeflow.llm import bpe, contamination, embeddings, language, licenses, lines, quality, simhash, suffixes, url_rules
+from storeflow.llm import (
+    bpe, contamination, embeddings, infilling, language, licenses, lines, packing, quality, simhash, suffixes, url_rules,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -92,3 +94,20 @@ def page_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = F.concat(url_rules.url_host(F.col("url")), url_rules.url_path(F.col("url")))
     pages = _table(spark, tables_dir, "pages").select("page_id", path.alias("path"), "html")
     return licenses.licensed_files(pages, "page_id", "path", "html", speaks=F.lit(True))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sequences that hold every document's tokens, with a checksum of each."""
+    return packing.sequences(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "start", F.col("length").cast("long"), F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+        F.lit(0).cast("long").alias("offset"))
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for infilling and taken apart again, as digests."""
+    parts = F.col("infilling")
+    return infilling.rearranged(_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", parts["n"].alias("n"), parts["form"].alias("form"),
+        F.char_length(parts["prefix"]).cast("long").alias("prefix_chars"),
+        F.char_length(parts["middle"]).cast("long").alias("middle_chars"), F.sha2(parts["output"], 256).alias("output_sha256"),
+        F.sha2(infilling.restored(parts["output"], parts["form"]), 256).alias("restored_sha256"))
