@@ -102,22 +102,21 @@ def surrogate_ids(rows: DataFrame, current_max: Column, group_cols: Sequence[str
             .drop("_offset"))
 
 
-def sequential_ids(rows: DataFrame, current_max: Column, out_col: str = "id") -> DataFrame:
-    """Consecutive ids ``current_max + 1 ..`` for every row, without a global
-    sort: each input partition counts its rows, a running sum over the
-    partition counts (one row per partition) gives its offset, and the row's
-    position inside its partition completes the id.
-
-    ``rows`` must have a stable partitioning when evaluated twice, e.g. a
-    table just written and read back.
-    """
-    pid = F.spark_partition_id()
-    local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    tagged = rows.withColumn("_pid", pid).withColumn("_local", local)
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    return (tagged.join(F.broadcast(offsets), "_pid")
-            .withColumn(out_col, (F.coalesce(current_max, F.lit(0)) + F.col("_off") + F.col("_local") + 1)
-                        .cast("long"))
-            .drop("_pid", "_local", "_off"))
+def with_places(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``row_place``, the task and position at which each row is
+    written. Write the result before ``sequential_ids`` reads it: a stored place
+    stays the same however the table's files are split later."""
+    return rows.withColumn("row_place", F.monotonically_increasing_id())
+
+
+def sequential_ids(stored: DataFrame, current_max: Column, out_col: str = "id") -> DataFrame:
+    """Consecutive ids ``current_max + 1 ..`` for every row of a table written
+    ``with_places``, without a global sort: a running sum over the rows of each
+    writing task gives its offset, and the place within the task completes the id."""
+    task, at = F.shiftright("row_place", 33), F.col("row_place").bitwiseAND((1 << 33) - 1)
+    counts = stored.groupBy(task.alias("_task")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (stored.withColumn("_task", task).join(F.broadcast(offsets), "_task")
+            .withColumn(out_col, (F.coalesce(current_max, F.lit(0)) + F.col("_offset") + at + 1).cast("long"))
+            .drop("_task", "_offset", "row_place"))

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow.operators import orders as ops
-from storeflow.operators.numbering import sequential_ids
+from storeflow.operators.numbering import sequential_ids, with_places
 from storeflow.sources import landing, sinks
 from storeflow.sources.tables import Tables
 
@@ -97,6 +97,35 @@ def api_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.api_results(Tables(spark, tables_dir).pos_landing)
 
 
+def as_staged(stored: DataFrame, current_max: Column) -> DataFrame:
+    """Ingested rows as the staging table holds them, with ids above ``current_max``."""
+    never = F.lit(None)
+    return sequential_ids(stored, current_max).select(
+        "id", *INGEST_COLUMNS, never.cast("boolean").alias("is_sync"),
+        F.current_timestamp().cast("timestamp_ntz").alias("created_at"), never.cast("timestamp_ntz").alias("updated_at"))
+
+
+def _unread_landings(spark: SparkSession, landings: DataFrame, staging_dir: str, run_id: str, start, end) -> DataFrame:
+    """Landings that no earlier committed run read for this window or a wider one.
+
+    Their ids are found without reading a body. Only the range of ids that they
+    span is then scanned, which skips the row groups of older landings.
+    """
+    earlier = sinks.earlier_rows(spark, staging_dir, "read_landings", run_id)
+    if earlier is None:
+        return landings
+
+    def reaches(bound: str, wanted, holds) -> Column:
+        """Whether an earlier run's window goes as far as the wanted time."""
+        return F.col(bound).isNull() if wanted is None else F.col(bound).isNull() | holds(F.col(bound), F.lit(str(wanted)).cast("timestamp_ntz"))
+
+    read = earlier.filter(reaches("window_start", start, Column.__le__) & reaches("window_end", end, Column.__ge__))
+    new = sinks.cut_lineage(spark, landings.select("landing_id").join(read, "landing_id", "left_anti"), "unread-landings", staging_dir)
+    lowest, highest = new.agg(F.min("landing_id"), F.max("landing_id")).first()
+    return landings.filter(F.col("landing_id").between(lowest, highest)).join(new, "landing_id", "left_semi")
+
+
+@sinks.stage_tables()
 def order_ingest(spark: SparkSession, tables_dir: str, start=None, end=None,
                  staging_dir: str | None = None, output_dir: str | None = None,
                  run_id: str | None = None) -> DataFrame:
@@ -108,7 +137,11 @@ def order_ingest(spark: SparkSession, tables_dir: str, start=None, end=None,
     each order, flattens it to lines with prorated payments and appends them
     to ``staging_dir`` as one run: a partition per run id plus a commit
     marker, with ``created_at`` the run time, ``is_sync`` NULL and ids above
-    the current maximum. A rerun over the same landings appends nothing.
+    the current maximum.
+
+    Each run also notes the landings it read and for which window. A later run
+    into the same ``staging_dir`` parses only landings that are new, or that
+    were read for a narrower window, so a rerun appends nothing.
     Returns the staged rows of this run as read back from the staging table.
     """
     t = Tables(spark, tables_dir)
@@ -116,22 +149,23 @@ def order_ingest(spark: SparkSession, tables_dir: str, start=None, end=None,
     staging_dir = staging_dir or f"{root}/staging-{sinks.new_run_id()}"
     run_id = run_id or sinks.new_run_id()
     base = t.staged_lines.select("id", "order_id")
-    if sinks.path_exists(spark, f"{staging_dir}/_runs"):
-        earlier = sinks.read_committed(spark, staging_dir, "staged_lines").filter(F.col("run_id") != run_id)
+    earlier = sinks.earlier_rows(spark, staging_dir, "staged_lines", run_id)
+    if earlier is not None:
         base = base.unionByName(earlier.select("id", "order_id"))
+    landings = _unread_landings(spark, t.pos_landing.filter(F.col("endpoint") == "orders"), staging_dir, run_id, start, end)
     # Each body is parsed once: the parsed pages feed both the quarantine
     # and the orders, and are kept (memory, then disk) until both are done.
-    pages = landing.parse_order_pages(t.pos_landing).persist(StorageLevel.MEMORY_AND_DISK)
-    quarantine = sinks.cut_lineage(spark, landing.page_rejects(pages), f"quarantine-{run_id}", output_dir)
-    orders = landing.orders_of_pages(pages)
-    rows = ops.staged_rows(orders, base, start, end)
-    current = base.agg(F.max("id")).scalar()
-    fixed = sinks.cut_lineage(spark, rows, f"ingest-{run_id}", output_dir)
-    pages.unpersist()
-    numbered = sequential_ids(fixed, current)
-    staged = numbered.select("id", *INGEST_COLUMNS, F.lit(None).cast("boolean").alias("is_sync"),
-                             F.current_timestamp().cast("timestamp_ntz").alias("created_at"),
-                             F.lit(None).cast("timestamp_ntz").alias("updated_at"))
-    sinks.document_sink(spark, {"staged_lines": staged, "quarantine": quarantine}, staging_dir, run_id)
+    pages = landing.parse_order_pages(landings).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantine = sinks.cut_lineage(spark, landing.page_rejects(pages), f"quarantine-{run_id}", output_dir)
+        read = sinks.cut_lineage(spark, pages.select(
+            "landing_id", *[F.lit(None if x is None else str(x)).cast("timestamp_ntz").alias(c)
+                            for x, c in ((start, "window_start"), (end, "window_end"))]), f"read-{run_id}", output_dir)
+        rows = ops.staged_rows(landing.orders_of_pages(pages), base, start, end)
+        stored = sinks.cut_lineage(spark, with_places(rows), f"ingest-{run_id}", output_dir)
+    finally:
+        pages.unpersist()
+    staged = as_staged(stored, base.agg(F.max("id")).scalar())
+    sinks.document_sink(spark, {"staged_lines": staged, "quarantine": quarantine, "read_landings": read}, staging_dir, run_id)
     out = sinks.read_committed(spark, staging_dir, "staged_lines", staged.schema).filter(F.col("run_id") == run_id)
     return out.select(*INGEST_COLUMNS)

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,15 +61,45 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     w.parquet(path)
 
 
+#: Stage tables written since the innermost ``stage_tables`` block began.
+_written: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("stage_tables", default=None)
+
+
+@contextmanager
+def stage_tables() -> Iterator[None]:
+    """Delete the stage tables (``cut_lineage``) of this block when it ends,
+    also by an error. Also a decorator: a job so marked must return rows that
+    it has written elsewhere (``written``, ``read_committed``)."""
+    made: list[tuple[SparkSession, str]] = []
+    before = _written.set(made)
+    try:
+        yield
+    finally:
+        _written.reset(before)
+        for spark, path in made:
+            folder, fs = _hadoop_path(spark, path)
+            fs.delete(folder, True)
+
+
 def cut_lineage(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared folder and read it
     back, so that later stages restart from the table instead of recomputing
-    (and a lost executor does not recompute the whole lineage)."""
+    (and a lost executor does not recompute the whole lineage). The table goes
+    when the surrounding ``stage_tables`` block ends; without one it stays."""
     path = f"{output_root(spark, output_dir)}/stage/{name}-{new_run_id()}"
+    if (made := _written.get()) is not None:
+        made.append((spark, path))
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def written(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
+    """Write a job's result as a table of its own and return it as read back."""
+    path = f"{output_root(spark, output_dir)}/results/{name}-{new_run_id()}"
+    write_table(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def run_concurrently(actions: list[Callable[[], None]], max_parallel: int = 4) -> None:
     """Run independent Spark actions (writes) from a few driver threads, so
     their jobs share the cluster instead of queueing one after another.
@@ -173,11 +205,15 @@ def earlier_rows(spark: SparkSession, target: str, name: str, run_id: str) -> Da
     return read_committed(spark, target, name).filter(F.col("run_id") != run_id).drop("run_id")
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, whatever store it is in."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    found, fs = _hadoop_path(spark, path)
+    return fs.exists(found)
 
 
 def export_jdbc(tables: Mapping[str, DataFrame], url: str, properties: dict, batch_size: int = 10000,

@@ -1,24 +1,27 @@
 """Order ingest as a Structured Streaming query.
 
-Landed POS responses arrive as Parquet files in a landing folder. The stream
-reads them with a declared schema, and each micro-batch runs the batch
-ingest transform against the staging table as it stands (the base table
-plus every run the stream has committed), then appends its rows as a run
-keyed by the micro-batch id. ``foreachBatch`` is at-least-once; because a
-replayed batch overwrites its own run partition and marker, a restart from
-the checkpoint adds no duplicates and loses no batch.
+Landed POS responses arrive as Parquet files in a landing folder. Which orders
+are staged already is keyed state of the stream: a micro-batch looks up only
+the orders it brings, however many were staged before. Each batch is appended
+to the staging table as a run of its own. ``foreachBatch`` is at-least-once;
+because a replayed batch replaces its own run, a restart from the checkpoint
+adds no duplicates and loses no batch.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.query import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from storeflow.operators import orders as ops
-from storeflow.operators.numbering import sequential_ids
-from storeflow.plans.orders import INGEST_COLUMNS
+from storeflow.operators.numbering import with_places
+from storeflow.plans.orders import INGEST_COLUMNS, as_staged
 from storeflow.sources import landing, sinks
 
 LANDING_SCHEMA = T.StructType([
@@ -32,62 +35,55 @@ LANDING_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-
-def _staged_so_far(spark: SparkSession, base_orders: DataFrame, staging_dir: str, schema: T.StructType,
-                   exclude_run: str) -> DataFrame:
-    """Order ids staged before this batch: the base table's (computed once
-    per stream) and those of the runs the stream has committed."""
-    known = base_orders
-    if sinks.path_exists(spark, f"{staging_dir}/_runs"):
-        earlier = sinks.read_committed(spark, staging_dir, "staged_lines", schema) \
-            .filter(F.col("run_id") != exclude_run).select("order_id")
-        known = known.unionByName(earlier)
-    return known
-
-
-def _max_staged_id(spark: SparkSession, base_max, staging_dir: str, schema: T.StructType, exclude_run: str):
-    top = F.lit(base_max).cast("long")
-    if sinks.path_exists(spark, f"{staging_dir}/_runs"):
-        earlier = sinks.read_committed(spark, staging_dir, "staged_lines", schema) \
-            .filter(F.col("run_id") != exclude_run)
-        return F.greatest(top, earlier.agg(F.max("id")).scalar())
-    return top
-
-
-def _staged_schema(spark: SparkSession) -> T.StructType:
-    return T.StructType(
-        [T.StructField("id", T.LongType())] + list(_ingest_schema(spark).fields)
-        + [T.StructField("is_sync", T.BooleanType()), T.StructField("created_at", T.TimestampNTZType()),
-           T.StructField("updated_at", T.TimestampNTZType())])
-
-
-def ingest_batch(spark: SparkSession, batch: DataFrame, base_orders: DataFrame, base_max, staging_dir: str,
-                 quarantine_dir: str, run_id: str) -> None:
-    """Stage one micro-batch of landings as run ``run_id``. Each body is
-    parsed once; the parsed pages are kept until the batch is written."""
-    staged_schema = _staged_schema(spark)
-    pages = landing.parse_order_pages(batch).persist(StorageLevel.MEMORY_AND_DISK)
+#: What the stream's state passes on of an order; the order itself travels as JSON text.
+VERSION = "order_id string, landed_at timestamp_ntz, landing_id long, order_pos int, body string"
+
+
+def _first_version(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The first landed version of an order that no earlier batch has seen.
+    A version without a landing stands for an order staged before the stream began."""
+    first = pd.concat(rows.sort_values(["landed_at", "landing_id", "order_pos"], na_position="first").head(1) for rows in versions) \
+        .sort_values(["landed_at", "landing_id", "order_pos"], na_position="first").head(1)
+    if not state.exists:
+        state.update((True,))
+        if first["landing_id"].notna().all():
+            yield first
+
+
+def new_order_versions(pages: DataFrame, staged_orders: DataFrame) -> DataFrame:
+    """A stream of the orders in ``pages`` (parsed landings) that are new,
+    given the stream ``staged_orders`` of order ids staged before."""
+    order = F.to_json("order", landing.JSON_OPTIONS)
+    landed = landing.orders_of_pages(pages).filter("http_status = 200 AND order.order_id IS NOT NULL").select(
+        "order.order_id", "landed_at", "landing_id", "order_pos", order.alias("body"))
+    fields = T.StructType.fromDDL(VERSION)
+    known = staged_orders.select("order_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields[1:]])
+    return landed.unionByName(known).groupBy("order_id").applyInPandasWithState(
+        _first_version, VERSION, "seen boolean", "append", "NoTimeout")
+
+
+def _stage_batch(spark: SparkSession, versions: DataFrame, staging_dir: str, run_id: str, base_max: int) -> None:
+    """Append one micro-batch of new orders as run ``run_id``."""
+    orders = versions.withColumn("order", F.from_json("body", landing.ORDER, landing.JSON_OPTIONS))
+    with sinks.stage_tables():
+        stored = sinks.cut_lineage(spark, with_places(ops.order_rows(orders)), f"stream-{run_id}", staging_dir)
+        earlier = sinks.earlier_rows(spark, staging_dir, "highest_id", run_id)
+        highest = base_max if earlier is None else earlier.agg(F.max("id")).first()[0]
+        sinks.document_sink(spark, {
+            "staged_lines": as_staged(stored, F.lit(highest)),
+            "highest_id": spark.createDataFrame([(highest + stored.count(),)], "id long"),
+        }, staging_dir, run_id)
+
+
+def _finish(query: StreamingQuery) -> None:
     try:
-        rejects = landing.page_rejects(pages).withColumn("run_id", F.lit(run_id))
-        (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(quarantine_dir))
-        known = _staged_so_far(spark, base_orders, staging_dir, staged_schema, run_id)
-        rows = ops.staged_rows(landing.orders_of_pages(pages), known)
-        fixed = sinks.cut_lineage(spark, rows, f"stream-{run_id}", staging_dir + "/_work")
-        numbered = sequential_ids(fixed, _max_staged_id(spark, base_max, staging_dir, staged_schema, run_id))
-        staged = numbered.select("id", *INGEST_COLUMNS, F.lit(None).cast("boolean").alias("is_sync"),
-                                 F.current_timestamp().cast("timestamp_ntz").alias("created_at"),
-                                 F.lit(None).cast("timestamp_ntz").alias("updated_at"))
-        sinks.document_sink(spark, {"staged_lines": staged}, staging_dir, run_id)
+        query.awaitTermination()
+    except Exception as error:
+        if "_Stop" not in str(error):
+            raise
     finally:
-        pages.unpersist()
-
-
-def _ingest_schema(spark: SparkSession) -> T.StructType:
-    empty = spark.createDataFrame([], LANDING_SCHEMA)
-    return ops.staged_rows(landing.order_pages_scan(empty), empty.select(
-        F.lit(None).cast("long").alias("id"), F.lit(None).cast("string").alias("order_id"))) \
-        .select(*INGEST_COLUMNS).schema
+        if query.isActive:
+            query.stop()
 
 
 def order_ingest_stream(spark: SparkSession, landing_dir: str, base_staged: DataFrame, staging_dir: str,
@@ -96,40 +92,37 @@ def order_ingest_stream(spark: SparkSession, landing_dir: str, base_staged: Data
     """Run the ingest stream over ``landing_dir`` until every landed file
     is processed (``availableNow``) and return the rows it staged.
 
-    ``stop_after_batches`` stops the query early (to exercise a restart
-    from the checkpoint); calling again continues where it stopped.
+    Files are taken in the order in which they arrived; within a batch the
+    version that landed first counts. Bodies that cannot be used go to
+    ``<staging_dir>/quarantine``. ``stop_after_batches`` stops the query early
+    (to exercise a restart from the checkpoint); calling again continues where
+    it stopped. Set ``spark.sql.streaming.stateStore.providerClass`` to the
+    RocksDB provider when the order ids outgrow the executors' memory.
     """
-    quarantine = f"{staging_dir}/_quarantine"
+    # The orders staged when the stream first started enter its state with the first batch.
+    known, base_max = f"{staging_dir}/known_orders", base_staged.agg(F.max("id")).first()[0] or 0
+    if not sinks.path_exists(spark, f"{known}/_SUCCESS"):
+        base_staged.select("order_id").filter("order_id IS NOT NULL").distinct().write.mode("overwrite").parquet(known)
     done = {"n": 0}
 
-    # The staging table as it was when the stream started: its distinct
-    # order ids are written once, and its highest id is one scalar.
-    base_orders = sinks.cut_lineage(
-        spark, base_staged.select("order_id").filter(F.col("order_id").isNotNull()).distinct(),
-        "staged-order-ids", staging_dir + "/_work")
-    base_max = base_staged.agg(F.max("id")).first()[0] or 0
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         if stop_after_batches is not None and done["n"] >= stop_after_batches:
             raise _Stop()
-        ingest_batch(spark, batch, base_orders, base_max, staging_dir, quarantine, f"batch-{batch_id:012d}")
+        _stage_batch(spark, batch, staging_dir, f"batch-{batch_id:012d}", base_max)
         done["n"] += 1
 
-    stream = (spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(landing_dir))
-    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    try:
-        query.awaitTermination()
-    except Exception as exc:
-        if "_Stop" not in str(exc) and not isinstance(exc, _Stop):
-            raise
-    finally:
-        if query.isActive:
-            query.stop()
-    if not sinks.path_exists(spark, f"{staging_dir}/_runs"):
-        return spark.createDataFrame([], _ingest_schema(spark))
-    return sinks.read_committed(spark, staging_dir, "staged_lines", _staged_schema(spark)).select(*INGEST_COLUMNS)
+    landings = spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
+    pages = landing.parse_order_pages(landings)
+    versions = new_order_versions(pages, spark.readStream.schema("order_id string").parquet(known))
+    _finish(versions.writeStream.foreachBatch(handle).option("checkpointLocation", f"{checkpoint_dir}/orders")
+            .trigger(availableNow=True).start())
+    _finish(landing.page_rejects(pages).writeStream.option("checkpointLocation", f"{checkpoint_dir}/quarantine")
+            .trigger(availableNow=True).start(f"{staging_dir}/quarantine"))
+    empty = spark.createDataFrame([], T.StructType.fromDDL(VERSION)).withColumn("order", F.from_json("body", landing.ORDER))
+    columns = ops.order_rows(empty).select(*INGEST_COLUMNS).schema
+    if not sinks.path_exists(spark, f"{staging_dir}/staged_lines"):
+        return spark.createDataFrame([], columns)
+    return sinks.read_committed(spark, staging_dir, "staged_lines", columns).select(*INGEST_COLUMNS)
 
 
 class _Stop(Exception):
