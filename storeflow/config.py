@@ -34,9 +34,11 @@ BASE_CURRENCY = "IDR"
 SO_HEAD_STATUS = 4
 SO_LINE_STATUS = 3
 DO_HEAD_STATUS = 3
+DO_LINE_STATUS = 3
 GD_HEAD_STATUS = 3
 GD_LINE_STATUS = 1
 INV_HEAD_STATUS = 3
+INV_LINE_STATUS = 3
 EXPENSE_STATUS = 3
 PO_HEAD_STATUS = 4
 PO_LINE_STATUS = 1

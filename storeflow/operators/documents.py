@@ -18,8 +18,8 @@ LINE_KEYS = ["customer_location_id", "pos_product_id", "product_id", "location_i
 
 
 def _carried(df: DataFrame) -> list[str]:
-    """Line id columns that travel from a document's lines to its children."""
-    return [c for c in ("so_line_id",) if c in df.columns]
+    """Columns that travel from a document's lines to its children."""
+    return [c for c in ("so_line_id", "outlet_name") if c in df.columns]
 
 
 def sales_orders(daily: DataFrame, totals: DataFrame, names: DataFrame,
@@ -178,3 +178,29 @@ def sales_chain_reconcile(erp_docs: DataFrame) -> DataFrame:
     g = parts.groupBy("so_number", "product_id").agg(qty_of("SO"), qty_of("DO"), qty_of("GD"), qty_of("INV"))
     return g.withColumn("consistent", (F.col("so_qty") == F.col("do_qty")) & (F.col("do_qty") == F.col("gd_qty"))
                         & (F.col("gd_qty") == F.col("inv_qty")))
+
+
+def gross_profit(erp_docs: DataFrame, display: DataFrame) -> DataFrame:
+    """Monthly revenue, cost of goods and gross profit per branch and product group.
+
+    Invoice lines bring revenue net of VAT; cost comes from the 'Sales Delivery'
+    lines under a number that an invoice shares. Lines are summed per product
+    before they meet the masters.
+    """
+    invoice = F.col("doc_type") == "INV"
+    invoiced = erp_docs.filter(invoice).select("trans_num").distinct()
+    delivered = erp_docs.filter("doc_type = 'GDV' AND delivery_type = 'Sales Delivery'").join(invoiced, "trans_num", "left_semi")
+    month = F.trunc(F.col("trans_date").cast("date"), "month")
+    lines = erp_docs.filter(invoice).unionByName(delivered)
+    value = F.coalesce(F.col("qty") * F.col("price"), F.lit(0))
+    sums = lines.groupBy(month.alias("month"), "branch_id", "product_id").agg(
+        F.sum(F.when(invoice, F.col("qty"))).alias("qty"), F.sum(F.when(invoice, value)).alias("revenue"),
+        F.sum(F.when(~invoice, value)).alias("cost"))
+    total = lambda c: F.round(F.coalesce(F.sum(c), F.lit(0)), 6)
+    groups = sums.join(display.select("product_id", "category2_name"), "product_id", "left") \
+        .groupBy("month", "branch_id", "category2_name").agg(
+            total("qty").cast("decimal(28,6)").alias("qty"),
+            *[total(c).cast("decimal(38,6)").alias(c) for c in ("revenue", "cost")])
+    profit = (F.col("revenue") - F.col("cost")).cast("decimal(38,6)")
+    return groups.withColumn("profit", profit).withColumn("margin", F.when(
+        F.col("revenue") != 0, F.col("profit").cast("double") / F.col("revenue").cast("double")))

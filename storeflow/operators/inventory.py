@@ -9,16 +9,93 @@ from storeflow import config
 from storeflow.operators.sales import branch_names
 from storeflow.sources.sinks import cut_lineage
 
+KEY = ["product_id", "location_id"]
+
+
+def closing_balances(stock_card: DataFrame, month_end, earlier: DataFrame | None = None) -> DataFrame:
+    """Quantities in and out per product and location up to ``month_end``, a date.
+
+    ``earlier`` holds the balances of an earlier closing; only movements that
+    these leave out are then summed. Each balance notes the date it was closed
+    for and the highest movement id there was, see ``movements_since``.
+    """
+    upto = F.lit(str(month_end)).cast("date")
+    new = stock_card if earlier is None else movements_since(stock_card, earlier)
+    last = stock_card.agg(F.max("card_id")).scalar()
+    return _balances(new.filter(F.col("trans_date") < F.date_add(upto, 1).cast("timestamp_ntz")), earlier) \
+        .select(*KEY, "in_qty", "out_qty", upto.alias("closed_on"), last.alias("last_card_id"))
+
+
+def movements_since(stock_card: DataFrame, balances: DataFrame) -> DataFrame:
+    """Movements that ``balances`` don't hold: dated after the closing, or
+    entered after it with an earlier date. Both bounds are constants by the time
+    the ledger is scanned, so row groups of closed months are skipped."""
+    closed, last = balances.agg(F.max("closed_on"), F.max("last_card_id")).first()
+    if closed is None:
+        return stock_card
+    after = F.date_add(F.lit(str(closed)).cast("date"), 1).cast("timestamp_ntz")
+    return stock_card.filter((F.col("trans_date") >= after) | (F.col("card_id") > last))
+
 
-def stock_on_hand(stock_card: DataFrame) -> DataFrame:
+def _balances(movements: DataFrame, balances: DataFrame | None) -> DataFrame:
+    rows = movements.select(*KEY, "in_qty", "out_qty")
+    if balances is not None:
+        rows = rows.unionByName(balances.select(*KEY, "in_qty", "out_qty"))
+    return rows.groupBy(*KEY).agg(*[F.sum(c).cast("decimal(28,6)").alias(c) for c in ("in_qty", "out_qty")])
+
+
+def stock_on_hand(stock_card: DataFrame, balances: DataFrame | None = None) -> DataFrame:
     """Quantity on hand per product and location over the whole ledger:
-    sum(in) - sum(out), 0 when either sum has no value. Partial aggregation
+    sum(in) - sum(out), 0 when either sum has no value. With ``balances``
+    (``closing_balances``) only later movements are read. Partial aggregation
     runs before the shuffle, so popular products do not skew it."""
-    g = stock_card.groupBy("product_id", "location_id").agg(
-        F.sum("in_qty").alias("_in"), F.sum("out_qty").alias("_out"))
-    on_hand = F.when(F.col("_in").isNull() | F.col("_out").isNull(), F.lit(0)) \
-        .otherwise(F.col("_in") - F.col("_out"))
-    return g.select("product_id", "location_id", on_hand.cast("decimal(18,6)").alias("on_hand"))
+    later = stock_card if balances is None else movements_since(stock_card, balances)
+    on_hand = F.coalesce(F.col("in_qty") - F.col("out_qty"), F.lit(0)).cast("decimal(18,6)")
+    return _balances(later, balances).select(*KEY, on_hand.alias("on_hand"))
+
+
+def running_totals(rows: DataFrame, keys: list[str], order: list[str], amount: str, out: str,
+                   start: DataFrame | None = None) -> DataFrame:
+    """``rows`` with ``out``, the sum of ``amount`` over the earlier rows of the same key.
+
+    ``start`` (``keys`` and ``amount``) is what each key's sum begins with. The
+    rows are dealt out by ranges of key and order, so a busy key spans many
+    tasks; a sum over its ranges, one row each, is added to the sum within.
+    """
+    spark = rows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The ranges come from a sample, so they are written once and only read from here on.
+    dealt = cut_lineage(spark, rows.repartitionByRange(parts, *keys, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    earlier = lambda *by: Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    total = lambda c, w: F.coalesce(F.sum(c).over(w), F.lit(0)).cast("decimal(38,6)")
+    sums = dealt.groupBy(*keys, "_range").agg(F.sum(amount).alias("_sum"))
+    before = sums.withColumn("_before", total("_sum", earlier(*keys).orderBy("_range"))).drop("_sum")
+    if start is not None:
+        before = before.join(start.withColumnRenamed(amount, "_start"), keys, "left") \
+            .withColumn("_before", F.col("_before") + F.coalesce("_start", F.lit(0))).drop("_start")
+    within = dealt.withColumn("_within", total(amount, earlier(*keys, "_range").orderBy(*order)))
+    return within.join(before, [*keys, "_range"]) \
+        .withColumn(out, (F.col("_within") + F.col("_before")).cast("decimal(38,6)")).drop("_range", "_within", "_before")
+
+
+def stock_ageing(stock_card: DataFrame, as_of) -> DataFrame:
+    """What is left of each receipt once all issues up to the day ``as_of``
+    have used up the oldest receipts, with its age and value.
+
+    Everything issued starts the running total of receipts below zero; a
+    receipt is used up as far as the total after it stays there.
+    """
+    day = F.lit(str(as_of)).cast("date")
+    card = stock_card.filter(F.col("trans_date") < F.date_add(day, 1).cast("timestamp_ntz"))
+    issued = F.coalesce("out_qty", F.lit(0)) + F.when(F.col("in_qty") < 0, -F.col("in_qty")).otherwise(0)
+    start = card.groupBy(*KEY).agg(F.least(-F.sum(issued), F.lit(0)).alias("in_qty"))
+    receipts = card.filter("in_qty > 0").select("card_id", *KEY, "trans_date", "in_qty", "hpp")
+    placed = running_totals(receipts, KEY, ["trans_date", "card_id"], "in_qty", "before", start)
+    left = F.least("in_qty", F.col("before") + F.col("in_qty")).cast("decimal(18,6)")
+    received = F.col("trans_date").cast("date")
+    return placed.withColumn("remaining", left).filter("remaining > 0").select(
+        "card_id", *KEY, received.alias("received"), F.date_diff(day, received).alias("age_days"), "remaining",
+        F.round(F.col("remaining") * F.col("hpp"), 6).cast("decimal(38,6)").alias("value"))
 
 
 def stock_movements(stock_card: DataFrame) -> DataFrame:
@@ -117,7 +194,6 @@ def _trunc(c):
     return c.cast("long").cast("decimal(20,0)")
 
 
-KEY = ["product_id", "location_id"]
 STOP_T = "struct<before_q:decimal(38,6),before_cost:decimal(38,12),q:decimal(18,6),c:decimal(18,6)>"
 
 

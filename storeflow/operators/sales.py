@@ -266,14 +266,3 @@ def staged_duplicate_orders(staged: DataFrame) -> DataFrame:
     return per_order.filter(F.col("copies") > 1).select(
         "order_id", F.col("copies").cast("long"), "first_created_at", "last_created_at",
         "qty_differs", F.col("posted_rows").cast("long"))
-
-
-def resolved_sales(staged: DataFrame, locations: DataFrame, customers: DataFrame,
-                   products: DataFrame, brand: str = config.DEFAULT_BRAND, skip: Sequence[str] = (),
-                   start_date=config.DEFAULT_START_DATE, end_date=config.DEFAULT_END_DATE) -> DataFrame:
-    """Pending lines joined to the masters, with the POS product id renamed
-    ``product_id_pos`` so that ``product_id`` is the ERP's."""
-    scope = store_scope(locations, brand, skip)
-    pending = pending_sales_lines(staged, scope, start_date, end_date) \
-        .withColumnRenamed("product_id", "product_id_pos")
-    return sales_master_join(pending, products, locations, customers)

@@ -103,6 +103,7 @@ def product_update_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ok.select("file_path", "sheet_row", "sku", "payload")
 
 
+@sinks.stage_tables()
 def new_product_import(spark: SparkSession, tables_dir: str, target: str | None = None,
                        output_dir: str | None = None, run_id: str | None = None,
                        upload_dir: str | None = None) -> DataFrame:
@@ -114,7 +115,7 @@ def new_product_import(spark: SparkSession, tables_dir: str, target: str | None
     root = sinks.output_root(spark, output_dir)
     target = target or f"{root}/new_products-{sinks.new_run_id()}"
     run_id = run_id or sinks.new_run_id()
-    run = FormsRun(spark, tables_dir, cells_from_workbooks(spark, upload_dir, "product", root, run_id))
+    run = FormsRun(spark, tables_dir, cells_from_workbooks(spark, upload_dir, "product", root, run_id), store=True)
     for table, name in (("product_master", "products"), ("category_master", "parent_categories")):
         earlier = sinks.earlier_rows(spark, target, name, run_id)
         if earlier is not None:
@@ -122,6 +123,7 @@ def new_product_import(spark: SparkSession, tables_dir: str, target: str | None
     imp = _ProductImport(run)
     rows = sinks.cut_lineage(spark, imp.rows, f"new-products-{run_id}", output_dir)
     tables = {
+        "product_rows": rows,
         "parent_categories": rows.select(F.col("parent_id").alias("category_id"), F.lit("parent").alias("level"),
                                          F.col("product_name").alias("category_name"), "flag_active"),
         "products": rows.select("product_id", "product_name", "sku", "parent_ref", "category_id", "category2_id",
@@ -134,8 +136,8 @@ def new_product_import(spark: SparkSession, tables_dir: str, target: str | None
     sinks.document_sink(spark, tables, target, run_id)
     requests = ops.product_requests(ops.create_payload_full(rows))
     sinks.write_outbox(requests.withColumn("kind", F.lit("product")), f"{root}/outbox", run_id)
-    return rows.select("file_path", "sheet_row", "sku", "product_name", "category2_id", "parent_id", "product_id",
-                       "barcode")
+    out = sinks.read_committed(spark, target, "product_rows", rows.schema).filter(F.col("run_id") == run_id)
+    return out.select("file_path", "sheet_row", "sku", "product_name", "category2_id", "parent_id", "product_id", "barcode")
 
 
 def _product_sheets(spark: SparkSession, tables_dir: str, upload_dir: str | None, output_dir, run_id: str) -> DataFrame:
@@ -143,6 +145,7 @@ def _product_sheets(spark: SparkSession, tables_dir: str, upload_dir: str | None
     return ops.sheet_values(FormsRun(spark, tables_dir, cells).lines("product"))
 
 
+@sinks.stage_tables()
 def pos_product_create_import(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                               run_id: str | None = None, upload_dir: str | None = None) -> DataFrame:
     """Sparse POS create requests, one per product sheet, written to the outbox."""
@@ -152,6 +155,7 @@ def pos_product_create_import(spark: SparkSession, tables_dir: str, output_dir:
     return _to_outbox(spark, req, "product_create", output_dir, run_id)
 
 
+@sinks.stage_tables()
 def pos_product_update_import(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                               run_id: str | None = None, upload_dir: str | None = None) -> DataFrame:
     """Sparse POS update requests, one per product sheet, written to the
@@ -171,6 +175,7 @@ def _to_outbox(spark, requests: DataFrame, kind: str, output_dir, run_id) -> Dat
         .filter(F.col("run_id") == run_id).drop("run_id")
 
 
+@sinks.stage_tables()
 def new_vendors(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                 run_id: str | None = None, target: str | None = None) -> DataFrame:
     """New supplier rows for uploaded vendor names; rejected names are
@@ -178,7 +183,7 @@ def new_vendors(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     ``target``, whose earlier rows count as known."""
     root = sinks.output_root(spark, output_dir)
     run_id = run_id or sinks.new_run_id()
-    run = FormsRun(spark, tables_dir)
+    run = FormsRun(spark, tables_dir, store=True)
     names = run.lines("vendor").select(F.element_at("fields", 1).alias("value"))
     target = target or f"{root}/suppliers-{run_id}"
     earlier = sinks.earlier_rows(spark, target, "suppliers", run_id)
@@ -208,6 +213,7 @@ def promo_rules(spark: SparkSession, tables_dir: str, run_date: _dt.date = confi
     return promo.promo_rules(run.lines("promotion"), _parsed(run), run_date, prefix)
 
 
+@sinks.stage_tables()
 def request_batches(spark: SparkSession, tables_dir: str, run_date: _dt.date = config.PROMO_RUN_DATE,
                     prefix: str | None = None, output_dir: str | None = None,
                     run_id: str | None = None) -> DataFrame:
@@ -222,6 +228,7 @@ def request_batches(spark: SparkSession, tables_dir: str, run_date: _dt.date = c
     return _to_outbox(spark, req, "batches", output_dir, run_id)
 
 
+@sinks.stage_tables()
 def promotion_import(spark: SparkSession, tables_dir: str, run_date: _dt.date = config.PROMO_RUN_DATE,
                      prefix: str | None = None, output_dir: str | None = None,
                      run_id: str | None = None, upload_dir: str | None = None) -> DataFrame:

@@ -19,14 +19,15 @@ class FormsRun:
     ``cells`` defaults to the ``form_cells`` table; the import jobs accept
     cells decoded from workbooks instead (``workbooks.read_workbooks``).
     Files in ``done`` (``file_path``) are left out; new numbers continue above
-    those in ``taken`` (``trans_num``) as well as the ERP's.
+    those in ``taken`` (``trans_num``) as well as the ERP's. ``store`` writes the
+    split forms once, for imports whose many checks all read them.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, cells: DataFrame | None = None,
-                 done: DataFrame | None = None, taken: DataFrame | None = None):
+                 done: DataFrame | None = None, taken: DataFrame | None = None, store: bool = False):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
-        self._cells, self._done, self._taken = cells, done, taken
+        self._cells, self._done, self._taken, self._store = cells, done, taken, store
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -35,9 +36,9 @@ class FormsRun:
 
     @cached_property
     def split(self) -> DataFrame:
-        """The split forms, written once to the shared folder and read back:
-        every check of an import reads them, and the plans stay small."""
-        return sinks.cut_lineage(self.spark, workbooks.sheet_split(self.cells), "sheet-split")
+        """The forms split by the layout of their folder."""
+        split = workbooks.sheet_split(self.cells)
+        return sinks.cut_lineage(self.spark, split, "sheet-split") if self._store else split
 
     @cached_property
     def files(self) -> DataFrame:

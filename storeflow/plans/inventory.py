@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow import config
+from storeflow.operators import documents
 from storeflow.operators import inventory as inv
 from storeflow.sources import sinks
 from storeflow.sources.tables import Tables, erp_table_scan as _scan
@@ -23,9 +24,54 @@ def erp_table_scan(spark: SparkSession, tables_dir: str, from_date=config.DEFAUL
     return _scan(card, LEDGER_COLUMNS, "trans_date", from_date, to_date, "location_id", locations)
 
 
-def stock_on_hand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quantity on hand per product and location over the whole ledger."""
-    return inv.stock_on_hand(Tables(spark, tables_dir).stock_card)
+def stock_on_hand(spark: SparkSession, tables_dir: str, balances_dir: str | None = None) -> DataFrame:
+    """Quantity on hand per product and location over the whole ledger. With
+    the folder of ``stock_closing`` only movements after the last closing are read."""
+    balances = None if balances_dir is None else _last_closing(spark, balances_dir)
+    return inv.stock_on_hand(Tables(spark, tables_dir).stock_card, balances)
+
+
+def _last_closing(spark: SparkSession, balances_dir: str, before: str | None = None) -> DataFrame | None:
+    """The balances of the latest committed closing, or of the latest before a run."""
+    runs = sinks.committed_runs(spark, balances_dir)
+    last = (runs if before is None else runs.filter(F.col("run_id") < before)).agg(F.max("run_id")).first()[0]
+    return None if last is None else sinks.read_committed(spark, balances_dir, "balances").filter(F.col("run_id") == last).drop("run_id")
+
+
+def stock_closing(spark: SparkSession, tables_dir: str, months: Sequence[str] = ("2024-01-31", "2024-02-29", "2024-03-31"),
+                  balances_dir: str | None = None) -> DataFrame:
+    """Close the stock ledger at the given month ends, oldest first.
+
+    Each closing is committed as a run named by its date and adds the movements
+    since the one before it, so a month is summed once. Returns the stock on
+    hand of every product and location at each of these month ends.
+    """
+    balances_dir = balances_dir or f"{sinks.output_root(spark)}/stock-closings-{sinks.new_run_id()}"
+    card = Tables(spark, tables_dir).stock_card
+    for month in months:
+        closed = inv.closing_balances(card, month, _last_closing(spark, balances_dir, month))
+        sinks.document_sink(spark, {"balances": closed}, balances_dir, month)
+    kept = sinks.read_committed(spark, balances_dir, "balances", closed.schema).filter(F.col("run_id").isin(list(months)))
+    return kept.select("closed_on", "product_id", "location_id",
+                       F.coalesce(F.col("in_qty") - F.col("out_qty"), F.lit(0)).cast("decimal(28,6)").alias("on_hand"))
+
+
+@sinks.stage_tables()
+def stock_ageing(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_END_DATE, output_dir: str | None = None) -> DataFrame:
+    """The receipts that the stock on hand comes from, with their age; written as a named table and a CSV with header."""
+    return _reported(spark, inv.stock_ageing(Tables(spark, tables_dir).stock_card, as_of), "stock_ageing", output_dir)
+
+
+def gross_profit(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Monthly gross profit per branch and product group; written as a named table and a CSV with header."""
+    t = Tables(spark, tables_dir)
+    display = inv.product_display(t.product_master, t.category_master)
+    return _reported(spark, documents.gross_profit(t.erp_docs, display), "gross_profit", output_dir)
+
+
+def _reported(spark: SparkSession, rows: DataFrame, name: str, output_dir: str | None) -> DataFrame:
+    path = f"{sinks.output_root(spark, output_dir)}/reports/{name}-{sinks.new_run_id()}"
+    return spark.read.schema(rows.schema).parquet(sinks.report_sink(spark, {name: rows}, path, fmt="both")[name])
 
 
 def stock_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,9 +98,7 @@ def stock_valuation(spark: SparkSession, tables_dir: str, brand: str = config.DE
     out = stock_valuation_of(spark, tables_dir, brand)
     if not write_report:
         return out
-    path = f"{sinks.output_root(spark, output_dir)}/reports/stock_valuation-{sinks.new_run_id()}"
-    written = sinks.report_sink(spark, {"stock_valuation": out}, path, fmt="both")
-    return spark.read.schema(out.schema).parquet(written["stock_valuation"])
+    return _reported(spark, out, "stock_valuation", output_dir)
 
 
 def pending_transfers(spark: SparkSession, tables_dir: str, brand: str = config.DEFAULT_BRAND,
@@ -64,9 +108,7 @@ def pending_transfers(spark: SparkSession, tables_dir: str, brand: str = config.
     out = inv.pending_transfers(t.erp_docs, t.stock_locations, t.product_master, brand)
     if not write_report:
         return out
-    path = f"{sinks.output_root(spark, output_dir)}/reports/pending_transfers-{sinks.new_run_id()}"
-    written = sinks.report_sink(spark, {"pending_transfers": out}, path, fmt="both")
-    return spark.read.schema(out.schema).parquet(written["pending_transfers"])
+    return _reported(spark, out, "pending_transfers", output_dir)
 
 
 def report_sink(spark: SparkSession, tables_dir: str, brand: str = config.DEFAULT_BRAND,

@@ -73,3 +73,34 @@ SELECT product_id, location_id, CAST(date_trunc('month', trans_date) AS DATE) AS
            AS out_value,
        count(*) AS movements
 FROM stock_card GROUP BY ALL"""
+
+STOCK_AGEING_SQL = """
+WITH card AS (SELECT * FROM stock_card WHERE trans_date < TIMESTAMP '2024-04-01'), issued AS (
+    SELECT product_id, location_id, greatest(sum(out_qty + greatest(-in_qty, 0)), 0) AS gone FROM card GROUP BY ALL
+), receipts AS (
+    SELECT *, sum(in_qty) OVER (PARTITION BY product_id, location_id ORDER BY trans_date, card_id
+                                ROWS UNBOUNDED PRECEDING) AS total FROM card WHERE in_qty > 0
+), kept AS (SELECT *, least(in_qty, total - gone) AS remaining FROM receipts JOIN issued USING (product_id, location_id))
+SELECT card_id, product_id, location_id, CAST(trans_date AS DATE) AS received,
+       CAST(DATE '2024-03-31' - CAST(trans_date AS DATE) AS INTEGER) AS age_days, CAST(remaining AS DECIMAL(18, 6)) AS remaining,
+       CAST(round(CAST(remaining AS DECIMAL(38, 6)) * hpp, 6) AS DECIMAL(38, 6)) AS value
+FROM kept WHERE remaining > 0"""
+
+STOCK_CLOSING_SQL = """
+SELECT m AS closed_on, product_id, location_id, CAST(sum(in_qty) - sum(out_qty) AS DECIMAL(28, 6)) AS on_hand
+FROM stock_card JOIN (VALUES (DATE '2024-01-31'), (DATE '2024-02-29'), (DATE '2024-03-31')) months(m)
+    ON trans_date < m + INTERVAL 1 DAY GROUP BY ALL"""
+
+GROSS_PROFIT_SQL = "WITH " + PRODUCT_DISPLAY_CTE + """, lines AS (
+    SELECT * FROM erp_docs WHERE doc_type = 'INV' OR doc_type = 'GDV' AND delivery_type = 'Sales Delivery'
+        AND trans_num IN (SELECT trans_num FROM erp_docs WHERE doc_type = 'INV')
+), sums AS (
+    SELECT CAST(date_trunc('month', trans_date) AS DATE) AS month, branch_id, category2_name,
+           coalesce(sum(qty) FILTER (WHERE doc_type = 'INV'), 0) AS qty,
+           round(coalesce(sum(coalesce(CAST(qty AS DECIMAL(38, 6)) * price, 0)) FILTER (WHERE doc_type = 'INV'), 0), 6) AS revenue,
+           round(coalesce(sum(coalesce(CAST(qty AS DECIMAL(38, 6)) * price, 0)) FILTER (WHERE doc_type = 'GDV'), 0), 6) AS cost
+    FROM lines LEFT JOIN display USING (product_id) GROUP BY ALL
+)
+SELECT month, branch_id, category2_name, qty, revenue, cost, revenue - cost AS profit,
+       CAST(revenue - cost AS DOUBLE) / nullif(CAST(revenue AS DOUBLE), 0) AS margin
+FROM sums"""

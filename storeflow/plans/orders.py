@@ -169,3 +169,17 @@ def order_ingest(spark: SparkSession, tables_dir: str, start=None, end=None,
     sinks.document_sink(spark, {"staged_lines": staged, "quarantine": quarantine, "read_landings": read}, staging_dir, run_id)
     out = sinks.read_committed(spark, staging_dir, "staged_lines", staged.schema).filter(F.col("run_id") == run_id)
     return out.select(*INGEST_COLUMNS)
+
+
+def order_corrections(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Orders edited or cancelled after they were staged; written as a report,
+    posted orders, whose documents need a correction, apart from the others."""
+    found = ops.order_corrections(_orders(spark, tables_dir), Tables(spark, tables_dir).staged_lines)
+    path = f"{sinks.output_root(spark, output_dir)}/reports/order_corrections-{sinks.new_run_id()}"
+    sinks.write_table(found, path, partition_by=["posted"])
+    return spark.read.schema(found.schema).parquet(path).select(*found.columns)
+
+
+def store_day_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store-day, how the landed orders were paid and what is still unpaid."""
+    return ops.store_day_settlement(_orders(spark, tables_dir))

@@ -174,3 +174,41 @@ SELECT {HEADER_COLUMNS},
        CAST(CASE WHEN ok AND n > 0 THEN round(CAST(vch AS DECIMAL(38, 12)) / n, 6) ELSE 0 END AS DECIMAL(18, 6))
            AS amount_voucher
 FROM x"""
+
+# The latest landed version of each order.
+LATEST_CTE = ORDERS_CTE + """, ranked AS (
+    SELECT o ->> 'order_id' AS order_id, o, row_number() OVER (
+               PARTITION BY o ->> 'order_id' ORDER BY CAST(o ->> 'modified_at' AS TIMESTAMP) DESC NULLS LAST,
+               landed_at DESC, landing_id DESC, order_pos DESC) AS place
+    FROM orders WHERE o ->> 'order_id' IS NOT NULL
+), latest AS (SELECT order_id, o FROM ranked WHERE place = 1)"""
+
+ORDER_CORRECTIONS_SQL = "WITH " + LATEST_CTE + """, landed AS (
+    SELECT order_id, d ->> 'sku' AS sku, sum(coalesce(CAST(d ->> 'quantity' AS DECIMAL(18, 6)), 0)) AS q,
+           sum(coalesce(CAST(d ->> 'subtotal' AS DECIMAL(18, 6)), 0)) AS a
+    FROM (SELECT order_id, unnest(json_extract(o, '$.order_details[*]')) AS d FROM latest
+          WHERE order_id IN (SELECT order_id FROM staged_lines)) GROUP BY ALL
+), staged AS (
+    SELECT order_id, sku, sum(coalesce(quantity, 0)) AS q, sum(coalesce(subtotal_detail, 0)) AS a
+    FROM staged_lines WHERE order_id IN (SELECT order_id FROM latest) GROUP BY ALL
+)
+SELECT coalesce(l.order_id, s.order_id) AS order_id, coalesce(l.sku, s.sku) AS sku,
+       CAST(coalesce(l.q, 0) AS DECIMAL(28, 6)) AS landed_qty, CAST(coalesce(s.q, 0) AS DECIMAL(28, 6)) AS staged_qty,
+       CAST(coalesce(l.a, 0) AS DECIMAL(28, 6)) AS landed_amount, CAST(coalesce(s.a, 0) AS DECIMAL(28, 6)) AS staged_amount,
+       coalesce(l.order_id, s.order_id) IN (SELECT order_id FROM staged_lines WHERE is_sync) AS posted
+FROM landed l FULL JOIN staged s ON l.order_id = s.order_id AND l.sku IS NOT DISTINCT FROM s.sku
+WHERE coalesce(l.q, 0) <> coalesce(s.q, 0) OR coalesce(l.a, 0) <> coalesce(s.a, 0)"""
+
+STORE_DAY_SETTLEMENT_SQL = "WITH " + LATEST_CTE + f""", paid AS (
+    SELECT CAST(CAST(o ->> 'order_date' AS TIMESTAMP) AS DATE) AS sales_date, o ->> 'outlet_name' AS outlet_name,
+           coalesce(CAST(o ->> 'total_amount' AS DECIMAL(18, 6)), 0) AS total,
+           {TENDER.format(gw='points')} AS points, {TENDER.format(gw='voucher')} AS voucher,
+           coalesce(list_sum(list_transform(json_extract(o, '$.transactions[*]'),
+                    lambda t: coalesce(CAST(t ->> 'amount' AS DECIMAL(18, 6)), 0))), 0) AS everything
+    FROM latest
+)
+SELECT sales_date, outlet_name, count(*) AS orders, CAST(sum(total) AS DECIMAL(28, 6)) AS total,
+       CAST(sum(points) AS DECIMAL(28, 6)) AS points, CAST(sum(voucher) AS DECIMAL(28, 6)) AS voucher,
+       CAST(sum(everything - points - voucher) AS DECIMAL(28, 6)) AS other,
+       CAST(sum(total - everything) AS DECIMAL(28, 6)) AS unpaid
+FROM paid GROUP BY ALL"""

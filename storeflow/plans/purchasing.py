@@ -87,11 +87,13 @@ def _used(lines: DataFrame | None, number: str) -> tuple[DataFrame | None, DataF
     return lines.select("file_path"), lines.select(F.col(number).alias("trans_num")).distinct()
 
 
+@sinks.stage_tables()
 def purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered purchase-order heads of accepted files."""
-    return _PurchaseImport(FormsRun(spark, tables_dir)).heads
+    return sinks.written(spark, _PurchaseImport(FormsRun(spark, tables_dir, store=True)).heads, "purchase-orders")
 
 
+@sinks.stage_tables()
 def purchase_order_import(spark: SparkSession, tables_dir: str, upload_dir: str | None = None,
                           target: str | None = None, output_dir: str | None = None,
                           run_id: str | None = None) -> DataFrame:
@@ -110,7 +112,7 @@ def purchase_order_import(spark: SparkSession, tables_dir: str, upload_dir: str
     run_id = run_id or sinks.new_run_id()
     cells = cells_from_workbooks(spark, upload_dir, "purchase_order", root, run_id)
     heads = sinks.earlier_rows(spark, target, "po_head", run_id)
-    imp = _PurchaseImport(FormsRun(spark, tables_dir, cells, *_used(heads, "po_number")))
+    imp = _PurchaseImport(FormsRun(spark, tables_dir, cells, *_used(heads, "po_number"), store=True))
     lines = imp.lines()
     sinks.document_sink(spark, {"po_head": imp.heads, "po_line": lines, "rejected_files": imp.rejects},
                         target, run_id)
@@ -145,7 +147,8 @@ class _TransferImport:
 
 def transfer_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolved source and destination of each transfer form."""
-    return _TransferImport(FormsRun(spark, tables_dir)).endpoints
+    run = FormsRun(spark, tables_dir)
+    return ops.transfer_endpoints(ops.transfer_headers(run.split, run.files), run.t.stock_locations)
 
 
 def line_batches(spark: SparkSession, tables_dir: str, size: int = config.TRANSFER_LINES_PER_DOC) -> DataFrame:
@@ -154,18 +157,21 @@ def line_batches(spark: SparkSession, tables_dir: str, size: int = config.TRANSF
     return ops.line_batches(lines, size)
 
 
+@sinks.stage_tables()
 def transfer_orders(spark: SparkSession, tables_dir: str, run_date=config.TRANSFER_RUN_DATE) -> DataFrame:
     """Transfer document lines of accepted transfer forms."""
-    out = _TransferImport(FormsRun(spark, tables_dir), run_date).orders()
-    return out.drop("batch", "batch_pos")
+    out = _TransferImport(FormsRun(spark, tables_dir, store=True), run_date).orders()
+    return sinks.written(spark, out.drop("batch", "batch_pos"), "transfer-orders")
 
 
+@sinks.stage_tables()
 def transfer_deliveries(spark: SparkSession, tables_dir: str, run_date=config.TRANSFER_RUN_DATE) -> DataFrame:
     """Costed 'Transfer Request' delivery lines per new transfer."""
-    imp = _TransferImport(FormsRun(spark, tables_dir), run_date)
-    return imp.deliveries(imp.orders()).drop("origin_location_id")
+    imp = _TransferImport(FormsRun(spark, tables_dir, store=True), run_date)
+    return sinks.written(spark, imp.deliveries(imp.orders()).drop("origin_location_id"), "transfer-deliveries")
 
 
+@sinks.stage_tables()
 def transfer_order_import(spark: SparkSession, tables_dir: str, deliver: bool = True,
                           run_date: _dt.date = config.TRANSFER_RUN_DATE, upload_dir: str | None = None,
                           submitted_by: str | None = None, target: str | None = None, output_dir: str | None = None,
@@ -184,7 +190,7 @@ def transfer_order_import(spark: SparkSession, tables_dir: str, deliver: bool =
     delivered = sinks.earlier_rows(spark, target, "gdv_head", run_id)
     if delivered is not None:
         taken = taken.union(delivered.select("gdv_number"))
-    imp = _TransferImport(FormsRun(spark, tables_dir, cells, done, taken), run_date)
+    imp = _TransferImport(FormsRun(spark, tables_dir, cells, done, taken, store=True), run_date)
     orders = sinks.cut_lineage(spark, imp.orders(), f"transfer-orders-{run_id}", output_dir)
     tables = {"pt_line": orders,
               "pt_head": orders.select("pt_number", "trans_date", "due_date", "origin_branch_id", "dest_branch_id",

@@ -177,13 +177,16 @@ def invoice_totals(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
 def mark_synced(spark: SparkSession, tables_dir: str, scope: str = "store_day",
                 output_dir: str | None = None, write_ledger: bool = True, **kw) -> DataFrame:
     """Flag staged lines posted by the run's daily rows; newly flagged ids
-    are appended to the posted-line ledger."""
+    that the posted-line ledger doesn't hold yet are appended to it."""
     run = SalesRun(spark, tables_dir, **kw)
     flags = ops.mark_synced(run.staged, run.daily, scope)
     if write_ledger:
-        ledger = flags.filter("newly_synced").select(
+        path = f"{sinks.output_root(spark, output_dir)}/posted_lines"
+        new = flags.filter("newly_synced").select(
             "id", F.lit(scope).alias("scope"), F.current_timestamp().alias("synced_at"))
-        sinks.write_table(ledger, f"{sinks.output_root(spark, output_dir)}/posted_lines", mode="append")
+        if sinks.path_exists(spark, path):
+            new = new.join(spark.read.schema(new.schema).parquet(path), "id", "left_anti")
+        sinks.write_table(new, path, mode="append")
     return flags.select("id", "is_sync")
 
 
@@ -217,12 +220,13 @@ def stock_shortages(spark: SparkSession, tables_dir: str, output_dir: str | None
     return out
 
 
+@sinks.stage_tables()
 def fifo_unit_cost(spark: SparkSession, tables_dir: str, variant: str = "sales", **kw) -> DataFrame:
     """FIFO unit cost of each daily product row at its shop location."""
     run = SalesRun(spark, tables_dir, **kw)
     costed = inv.fifo_unit_cost(run.daily, run.t.cost_layers, variant)
-    return costed.select("sales_date", "branch_id", "location_id", "customer_location_id",
-                         "pos_product_id", "product_id", "qty", "unit_cost")
+    return sinks.written(spark, costed.select("sales_date", "branch_id", "location_id", "customer_location_id",
+                                              "pos_product_id", "product_id", "qty", "unit_cost"), "unit-costs")
 
 
 def last_document_number(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,6 +265,7 @@ def _written_lines(spark: SparkSession, kind: str, heads: DataFrame, lines: Data
     return sinks.read_committed(spark, target, f"{kind}_line", lines.schema)
 
 
+@sinks.stage_tables()
 def sales_orders(spark: SparkSession, tables_dir: str, output_dir: str | None = None, materialize: bool = True,
                  **kw) -> DataFrame:
     """Numbered sales order lines, one per daily product row; heads and lines are written."""
@@ -270,6 +275,7 @@ def sales_orders(spark: SparkSession, tables_dir: str, output_dir: str | None =
                         "line_total", "vat", "head_total", "head_status", "line_status")
 
 
+@sinks.stage_tables()
 def delivery_orders(spark: SparkSession, tables_dir: str, output_dir: str | None = None, materialize: bool = True,
                     **kw) -> DataFrame:
     """Numbered delivery order lines pointing at the sales order lines; heads,
@@ -280,20 +286,23 @@ def delivery_orders(spark: SparkSession, tables_dir: str, output_dir: str | None
                         "customer_location_id", "pos_product_id", "product_id", "qty", "head_status")
 
 
-def customer_expenses(spark: SparkSession, tables_dir: str, materialize: bool = True, **kw) -> DataFrame:
+@sinks.stage_tables()
+def customer_expenses(spark: SparkSession, tables_dir: str, output_dir: str | None = None, **kw) -> DataFrame:
     """Customer expenses for sales orders with a positive discount."""
-    heads, _ = SalesRun(spark, tables_dir, materialize=materialize, **kw).sales_orders
-    return docs.customer_expenses(heads)
+    heads, _ = SalesRun(spark, tables_dir, materialize=True, **kw).sales_orders
+    return sinks.written(spark, docs.customer_expenses(heads), "customer-expenses", output_dir)
 
 
-def goods_deliveries(spark: SparkSession, tables_dir: str, materialize: bool = True, **kw) -> DataFrame:
-    """Numbered 'Sales Delivery' lines costed FIFO."""
-    _, lines = SalesRun(spark, tables_dir, materialize=materialize, **kw).goods_deliveries
-    return lines.select("gd_number", "ref_number", "delivery_type", "sales_date", "branch_id", "location_id",
+@sinks.stage_tables()
+def goods_deliveries(spark: SparkSession, tables_dir: str, output_dir: str | None = None, **kw) -> DataFrame:
+    """Numbered 'Sales Delivery' lines costed FIFO; heads and lines are written."""
+    heads, lines = SalesRun(spark, tables_dir, materialize=True, **kw).goods_deliveries
+    return _written_lines(spark, "gd", heads, lines, output_dir).select("gd_number", "ref_number", "delivery_type", "sales_date", "branch_id", "location_id",
                         "customer_location_id", "pos_product_id", "product_id", "qty", "received_qty",
                         "unit_cost", "head_status", "line_status")
 
 
+@sinks.stage_tables()
 def sales_invoices(spark: SparkSession, tables_dir: str, output_dir: str | None = None, materialize: bool = True,
                    **kw) -> DataFrame:
     """Invoice lines per goods delivery with the discount and total; heads,
@@ -387,7 +396,7 @@ def _closing_statuses(so_heads: DataFrame, do_lines: DataFrame, gd_lines: DataFr
     as_docs = (do_lines.select(F.col("do_line_id").alias("doc_line_id"), F.lit("DO").alias("doc_type"),
                                F.col("do_number").alias("trans_num"), F.col("so_number").alias("ref_num"),
                                F.lit(None).cast("string").alias("delivery_type"), "head_status",
-                               F.lit(None).cast("int").alias("line_status"))
+                               F.lit(config.DO_LINE_STATUS).alias("line_status"))
                .unionByName(gd_lines.select(F.col("gd_line_id").alias("doc_line_id"), F.lit("GDV").alias("doc_type"),
                                             F.col("gd_number").alias("trans_num"), F.col("ref_number").alias("ref_num"),
                                             "delivery_type", "head_status", "line_status")))
@@ -409,6 +418,7 @@ def posting_summary(spark: SparkSession, target: str, tables: dict[str, DataFram
                     "head_total", "discount", "invoice_total"))
 
 
+@sinks.stage_tables()
 def sales_posting(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                   run_id: str | None = None, target: str | None = None, start_date=None, end_date=None,
                   **kw) -> DataFrame:

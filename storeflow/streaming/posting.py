@@ -34,10 +34,10 @@ def sales_posting_stream(spark: SparkSession, staged_dir: str, tables_dir: str,
             earlier = committed_posting(spark, target, exclude_run=run_id)
             staged = batch.join(earlier["posted_lines"], "id", "left_anti")
             extra, line_ids = earlier["numbers"], earlier["line_ids"]
-        run = SalesRun(spark, tables_dir, staged=staged, extra_numbers=extra, extra_line_ids=line_ids,
-                       materialize=True, **kw)
-        tables = post_documents(spark, run, target, run_id, f"{target}/_work")
-        state["tables"] = tables
+        with sinks.stage_tables():
+            run = SalesRun(spark, tables_dir, staged=staged, extra_numbers=extra, extra_line_ids=line_ids,
+                           materialize=True, **kw)
+            state["tables"] = post_documents(spark, run, target, run_id, target)
 
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(staged_dir))
