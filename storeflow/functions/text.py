@@ -19,9 +19,14 @@ def name_key(c) -> Column:
     return F.upper(F.rtrim(col_(c)))
 
 
+def trimmed(c) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.regexp_replace(col_(c), r"(?U)^\s+|\s+$", "")
+
+
 def nan_to_empty(c) -> Column:
-    """Text without surrounding white space, with NULL and a whole-value 'nan' turned into ''."""
-    t = F.regexp_replace(F.coalesce(col_(c), F.lit("")), r"(?U)^\s+|\s+$", "")
+    """Trimmed text, with NULL and a whole-value 'nan' turned into ''."""
+    t = trimmed(F.coalesce(col_(c), F.lit("")))
     return F.when(t == "nan", F.lit("")).otherwise(t)
 
 

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeflow import config
-from storeflow.functions.text import name_key, nan_to_empty
+from storeflow.functions.text import name_key, nan_to_empty, trimmed
 from storeflow.operators.numbering import surrogate_ids
+from storeflow.sources.sinks import cut_lineage
 from storeflow.sources.workbooks import field
 
 
@@ -60,6 +61,31 @@ def existing_skus(valid_rows: DataFrame, products: DataFrame) -> DataFrame:
     return keys.join(prods, "_k").select("file_path", "product_id", "sku", "product_name").distinct()
 
 
+def first_claims(claims: DataFrame) -> DataFrame:
+    """The files that may add their SKUs when files are taken in turn and one
+    that reuses a SKU of an earlier accepted file is refused whole.
+
+    ``claims`` holds each file's ``turn`` (orderable, one per file) and ``key``
+    values. Whether a file is refused depends on the fate of those before it, so
+    the files are settled in waves: a file that is the first left for all its
+    keys is accepted, then those left that share a key with it are refused.
+    The first file left is accepted in each wave; files that share no key take one
+    wave together. Returns the ``turn`` of the accepted files.
+    """
+    spark, accepted = claims.sparkSession, claims.select("turn").limit(0)
+    left = cut_lineage(spark, claims.select("turn", "key").distinct(), "claims")
+    while not left.isEmpty():
+        first = left.groupBy("key").agg(F.min("turn").alias("first"))
+        free = left.join(first, "key").groupBy("turn").agg(F.every(F.col("turn") == F.col("first")).alias("free")) \
+            .filter("free").select("turn")
+        won = cut_lineage(spark, free, "accepted-claims")
+        taken = left.join(won, "turn", "left_semi").select("key").distinct()
+        settled = left.join(taken, "key", "left_semi").select("turn").distinct()
+        accepted = accepted.unionByName(won)
+        left = cut_lineage(spark, left.join(settled, "turn", "left_anti"), "claims")
+    return accepted
+
+
 def category_match(valid_rows: DataFrame, categories: DataFrame) -> DataFrame:
     """Lowest 'group' category whose name ends with the row's ERP category,
     ignoring case; NULL for a blank category or no match.
@@ -190,7 +216,7 @@ def new_vendors(names: DataFrame, suppliers: DataFrame) -> tuple[DataFrame, Data
     order of the name, numbered per group of names that start alike. Returns
     ``(new_rows, rejects)``.
     """
-    cleaned = names.select(F.upper(F.trim("value")).alias("store_name")).filter(F.col("store_name") != "").distinct()
+    cleaned = names.select(F.upper(trimmed("value")).alias("store_name")).filter(F.col("store_name") != "").distinct()
     known = suppliers.select(name_key("store_name").alias("_k")).distinct()
     fresh = cleaned.join(known, F.col("store_name") == F.col("_k"), "left_anti")
     rejects = cleaned.join(known, F.col("store_name") == F.col("_k"), "left_semi") \

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow import config
+from storeflow.functions.text import name_key
 from storeflow.operators import catalog as ops
 from storeflow.operators import promotions as promo
 from storeflow.plans.forms import FormsRun, cells_from_workbooks
@@ -58,8 +59,13 @@ def category_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.category_match(_clean(run).filter("valid"), run.t.category_master)
 
 
-class _ProductImport:
-    def __init__(self, run: FormsRun):
+class ProductImport:
+    """The checks of new-product forms and the master rows of those that pass.
+
+    With ``turns`` (``file_path``, ``turn``) files are taken one by one, and one
+    that reuses a SKU added by an earlier file is refused as well."""
+
+    def __init__(self, run: FormsRun, turns: DataFrame | None = None):
         t = run.t
         valid = _clean(run).filter("valid")
         matched = ops.category_match(valid, t.category_master)
@@ -68,6 +74,11 @@ class _ProductImport:
         nocat = matched.filter(F.col("category2_id").isNull()).select(
             "file_path", F.lit("unknown_category").alias("reason"))
         self.rejects = reuse.unionByName(nocat).distinct()
+        if turns is not None:
+            claims = valid.join(self.rejects, "file_path", "left_anti").join(turns, "file_path") \
+                .select("file_path", "turn", name_key("sku").alias("key"))
+            repeated = claims.join(ops.first_claims(claims), "turn", "left_anti")
+            self.rejects = self.rejects.unionByName(repeated.select("file_path", F.lit("sku_exists").alias("reason")).distinct())
         accepted = valid.join(self.rejects, "file_path", "left_anti") \
             .join(matched.select("file_path", "sheet_row", "category2_id"), ["file_path", "sheet_row"])
         self.rows = ops.product_master_rows(accepted, t.product_master, t.category_master)
@@ -76,7 +87,7 @@ class _ProductImport:
 
 def product_master_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parent, product and unit rows per accepted new SKU."""
-    return _ProductImport(FormsRun(spark, tables_dir)).rows.drop("price", "pos_category")
+    return ProductImport(FormsRun(spark, tables_dir)).rows.drop("price", "pos_category")
 
 
 def product_create_payload(spark: SparkSession, tables_dir: str, profile: str = "full") -> DataFrame:
@@ -116,22 +127,10 @@ def new_product_import(spark: SparkSession, tables_dir: str, target: str | None
     target = target or f"{root}/new_products-{sinks.new_run_id()}"
     run_id = run_id or sinks.new_run_id()
     run = FormsRun(spark, tables_dir, cells_from_workbooks(spark, upload_dir, "product", root, run_id), store=True)
-    for table, name in (("product_master", "products"), ("category_master", "parent_categories")):
-        earlier = sinks.earlier_rows(spark, target, name, run_id)
-        if earlier is not None:
-            setattr(run.t, table, getattr(run.t, table).unionByName(earlier, allowMissingColumns=True))
-    imp = _ProductImport(run)
+    run.extend_masters(target, run_id)
+    imp = ProductImport(run)
     rows = sinks.cut_lineage(spark, imp.rows, f"new-products-{run_id}", output_dir)
-    tables = {
-        "product_rows": rows,
-        "parent_categories": rows.select(F.col("parent_id").alias("category_id"), F.lit("parent").alias("level"),
-                                         F.col("product_name").alias("category_name"), "flag_active"),
-        "products": rows.select("product_id", "product_name", "sku", "parent_ref", "category_id", "category2_id",
-                                "flag_active"),
-        "product_units": rows.select("barcode", "product_id", F.lit(1).alias("uom_id"), F.lit(1).alias("qty"),
-                                     *[F.lit(0).cast("decimal(18,6)").alias(c)
-                                       for c in ("buy_price", "sell_price", "sell_price_before_tax")]),
-    }
+    tables = master_tables(rows) | {"product_rows": rows}
     tables["rejected_files"] = imp.rejects
     sinks.document_sink(spark, tables, target, run_id)
     requests = ops.product_requests(ops.create_payload_full(rows))
@@ -140,6 +139,19 @@ def new_product_import(spark: SparkSession, tables_dir: str, target: str | None
     return out.select("file_path", "sheet_row", "sku", "product_name", "category2_id", "parent_id", "product_id", "barcode")
 
 
+def master_tables(rows: DataFrame) -> dict[str, DataFrame]:
+    """New product rows as the tables of the masters that they extend."""
+    zero = F.lit(0).cast("decimal(18,6)")
+    return {
+        "parent_categories": rows.select(F.col("parent_id").alias("category_id"), F.lit("parent").alias("level"),
+                                         F.col("product_name").alias("category_name"), "flag_active"),
+        "products": rows.select("product_id", "product_name", "sku", "parent_ref", "category_id", "category2_id",
+                                "flag_active"),
+        "product_units": rows.select("barcode", "product_id", F.lit(1).alias("uom_id"), F.lit(1).alias("qty"),
+                                     *[zero.alias(c) for c in ("buy_price", "sell_price", "sell_price_before_tax")]),
+    }
+
+
 def _product_sheets(spark: SparkSession, tables_dir: str, upload_dir: str | None, output_dir, run_id: str) -> DataFrame:
     cells = cells_from_workbooks(spark, upload_dir, "product", sinks.output_root(spark, output_dir), run_id)
     return ops.sheet_values(FormsRun(spark, tables_dir, cells).lines("product"))

@@ -13,6 +13,10 @@ from storeflow.sources import sinks, workbooks
 from storeflow.sources.tables import Tables
 
 
+#: The table in which import runs keep what they add to each master.
+MASTER_ADDITIONS = {"product_master": "products", "category_master": "parent_categories", "supplier_master": "suppliers"}
+
+
 class FormsRun:
     """Upload cells of one folder of tables, split by layout once per run.
 
@@ -49,6 +53,15 @@ class FormsRun:
         numbers = self.t.erp_docs.select("trans_num")
         return last_document_number(numbers if self._taken is None else numbers.union(self._taken))
 
+    def extend_masters(self, target: str, run_id: str) -> None:
+        """Count what earlier runs into ``target`` added to the masters as known."""
+        for table, name in MASTER_ADDITIONS.items():
+            self.extend_master(table, sinks.earlier_rows(self.spark, target, name, run_id))
+
+    def extend_master(self, table: str, rows: DataFrame | None) -> None:
+        if rows is not None:
+            setattr(self.t, table, getattr(self.t, table).unionByName(rows, allowMissingColumns=True))
+
     def lines(self, folder: str) -> DataFrame:
         return self.split.filter((F.col("folder") == folder) & (F.col("section") == "line"))
 

@@ -53,7 +53,9 @@ def po_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.po_totals(ops.po_line_pricing(FormsRun(spark, tables_dir).split))
 
 
-class _PurchaseImport:
+class PurchaseImport:
+    """The checks of purchase-order forms and the orders of those that pass."""
+
     def __init__(self, run: FormsRun):
         t = run.t
         self.run = run
@@ -90,7 +92,7 @@ def _used(lines: DataFrame | None, number: str) -> tuple[DataFrame | None, DataF
 @sinks.stage_tables()
 def purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered purchase-order heads of accepted files."""
-    return sinks.written(spark, _PurchaseImport(FormsRun(spark, tables_dir, store=True)).heads, "purchase-orders")
+    return sinks.written(spark, PurchaseImport(FormsRun(spark, tables_dir, store=True)).heads, "purchase-orders")
 
 
 @sinks.stage_tables()
@@ -112,7 +114,7 @@ def purchase_order_import(spark: SparkSession, tables_dir: str, upload_dir: str
     run_id = run_id or sinks.new_run_id()
     cells = cells_from_workbooks(spark, upload_dir, "purchase_order", root, run_id)
     heads = sinks.earlier_rows(spark, target, "po_head", run_id)
-    imp = _PurchaseImport(FormsRun(spark, tables_dir, cells, *_used(heads, "po_number"), store=True))
+    imp = PurchaseImport(FormsRun(spark, tables_dir, cells, *_used(heads, "po_number"), store=True))
     lines = imp.lines()
     sinks.document_sink(spark, {"po_head": imp.heads, "po_line": lines, "rejected_files": imp.rejects},
                         target, run_id)
@@ -123,7 +125,9 @@ def purchase_order_import(spark: SparkSession, tables_dir: str, upload_dir: str
 # --- transfers --------------------------------------------------------------
 
 
-class _TransferImport:
+class TransferImport:
+    """The checks of transfer forms and the documents of those that pass."""
+
     def __init__(self, run: FormsRun, run_date=config.TRANSFER_RUN_DATE):
         t = run.t
         self.run = run
@@ -160,14 +164,14 @@ def line_batches(spark: SparkSession, tables_dir: str, size: int = config.TRANSF
 @sinks.stage_tables()
 def transfer_orders(spark: SparkSession, tables_dir: str, run_date=config.TRANSFER_RUN_DATE) -> DataFrame:
     """Transfer document lines of accepted transfer forms."""
-    out = _TransferImport(FormsRun(spark, tables_dir, store=True), run_date).orders()
+    out = TransferImport(FormsRun(spark, tables_dir, store=True), run_date).orders()
     return sinks.written(spark, out.drop("batch", "batch_pos"), "transfer-orders")
 
 
 @sinks.stage_tables()
 def transfer_deliveries(spark: SparkSession, tables_dir: str, run_date=config.TRANSFER_RUN_DATE) -> DataFrame:
     """Costed 'Transfer Request' delivery lines per new transfer."""
-    imp = _TransferImport(FormsRun(spark, tables_dir, store=True), run_date)
+    imp = TransferImport(FormsRun(spark, tables_dir, store=True), run_date)
     return sinks.written(spark, imp.deliveries(imp.orders()).drop("origin_location_id"), "transfer-deliveries")
 
 
@@ -190,7 +194,7 @@ def transfer_order_import(spark: SparkSession, tables_dir: str, deliver: bool =
     delivered = sinks.earlier_rows(spark, target, "gdv_head", run_id)
     if delivered is not None:
         taken = taken.union(delivered.select("gdv_number"))
-    imp = _TransferImport(FormsRun(spark, tables_dir, cells, done, taken, store=True), run_date)
+    imp = TransferImport(FormsRun(spark, tables_dir, cells, done, taken, store=True), run_date)
     orders = sinks.cut_lineage(spark, imp.orders(), f"transfer-orders-{run_id}", output_dir)
     tables = {"pt_line": orders,
               "pt_head": orders.select("pt_number", "trans_date", "due_date", "origin_branch_id", "dest_branch_id",
