@@ -56,7 +56,7 @@ def _cell(i: int, row_cond=None):
     return F.max(F.when(cond & (F.col("value") != ""), F.col("value")))
 
 
-def sheet_split(cells: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+def sheet_split(cells: DataFrame) -> DataFrame:
     """Split each form into a 'header' row (column B values of the header
     rows, NULL where empty; an empty array without a header) and 'line'
     rows (each sheet row at or after the first line row with a non-empty
@@ -65,10 +65,8 @@ def sheet_split(cells: DataFrame, layouts: DataFrame | None = None) -> DataFrame
     Repeated copies of one cell collapse in the aggregation. The layout
     table is one row per folder and is broadcast.
     """
-    spark = cells.sparkSession
-    layouts = layouts if layouts is not None else layouts_df(spark)
-    columns, header_rows = layouts.agg(F.max("line_cols"), F.max("header_rows")).first()
-    lay = F.broadcast(layouts)
+    header_rows, _, columns = map(max, zip(*LAYOUTS.values()))
+    lay = F.broadcast(layouts_df(cells.sparkSession))
     c = cells.select("file_path", "folder", "sheet_row", "sheet_col", "value")
     rows = c.groupBy("file_path", "folder", "sheet_row").agg(
         *[_cell(i).alias(f"c{i}") for i in range(1, columns + 1)])
