@@ -14,16 +14,18 @@ import base64
 import codecs
 import os
 import re
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeflow.llm.known_pieces import KnownPieces
+
 #: Splits text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The same for texts of Latin-1 characters only, whose letters, digits and blanks are few enough to name.
@@ -31,7 +33,9 @@ LATIN_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zªµºÀ-ÖØ-öø-ÿ]+| ?[0
                  r"| ?[^\t-\r \x85\xa0A-Za-zªµºÀ-ÖØ-öø-ÿ0-9²³¹¼-¾]+"
                  r"|[\t-\r \x85\xa0]+(?![^\t-\r \x85\xa0])|[\t-\r \x85\xa0]+")
 LATIN = re.compile(r"[\x00-\xff]*").fullmatch
-#: Entries that each of a worker's lookup tables may hold before it starts afresh.
+#: Bytes of text that are encoded at once; a longer text is encoded alone.
+BLOCK = 1 << 22
+#: Entries that each of the transducer's tables may hold before it starts afresh.
 KEPT = 1 << 18
 #: Bytes of a long piece that are read before its first tokens are emitted.
 LOOKAHEAD = 4096
@@ -56,8 +60,7 @@ class Codec:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
         self.split_latin = re.compile(LATIN_PATTERN).findall if pattern == SPLIT_PATTERN else self.split
-        self.pieces: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known = KnownPieces(lambda pieces: [self.encode_piece(piece.encode()) for piece in pieces])
         self.halves_of: dict[int, tuple[int, int] | None] = {}
         self.neighbours: dict[int, bool] = {}
         # A trie of the vocabulary: the next node by node and byte, and each node's depth and token.
@@ -169,21 +172,14 @@ class Codec:
                 del ends[:certain]
         return out + self._read_back(ends, len(ends))
 
-    def encode(self, text: str) -> np.ndarray:
-        known = self.pieces.get
-        split = self.split_latin if text.isascii() or LATIN(text) else self.split
-        return np.frombuffer(b"".join([known(piece) or self._learn(piece) for piece in split(text)]), "<i4")
-
-    def _learn(self, piece: str) -> bytes:
-        """Encode a piece that isn't at hand. Pieces are kept in two tables;
-        when the newer one is full it takes the place of the older."""
-        ids = self.older.get(piece) or array("i", self.encode_piece(piece.encode())).tobytes()
-        if len(piece) < 64:
-            if len(self.pieces) >= KEPT:
-                self.older = dict(self.pieces)
-                self.pieces.clear()
-            self.pieces[piece] = ids
-        return ids
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, none for null, and the bounds of each text's ids."""
+        pieces, counts = [], []
+        for text in texts.to_pylist():
+            found = (self.split_latin if not text or text.isascii() or LATIN(text) else self.split)(text or "")
+            pieces += found
+            counts.append(len(found))
+        return self.known.ids_of(pa.array(pieces, pa.string()), np.array(counts, np.int64))
 
     def decode_stream(self, ids: Iterable[Iterable[int]]) -> Iterator[str]:
         """Text of successive groups of ids. A character whose bytes are
@@ -205,10 +201,14 @@ def encode(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of a text column as ``array<int>``; none for null or empty text."""
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        own = codec(ranks, pattern)
-        rows = [own.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
+        own, out, row = codec(ranks, pattern), [], 0
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        while row < len(texts):
+            stop = max(row + 1, int(np.searchsorted(sizes, (sizes[row - 1] if row else 0) + BLOCK, "right")))
+            found, bounds = own.encode(texts.slice(row, stop - row))
+            out.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(found.view(np.int32))))
+            row = stop
+        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
 
     return ids(text)
 

@@ -28,6 +28,10 @@ from storeflow.sources.sinks import cut_lineage
 LEAF_ROWS, BLOCK_ROWS = 512, 4096
 #: Most vectors read to place the cuts; all vectors are dealt into leaves.
 SAMPLE_ROWS = 20_000
+#: Levels with a cut for each node; below, where a sample has too few vectors, all nodes of a level share one.
+PLACED = 12
+#: Part of the usual distance between the projections of two linked vectors within which a vector visits both sides of a cut.
+SPILL = 0.8
 SEED = 7
 
 
@@ -52,16 +56,23 @@ class Forest:
         directions = np.random.default_rng(SEED).normal(size=(width, trees * depth))
         self.directions = directions / np.maximum(np.linalg.norm(directions, axis=0), 1e-12)
         self.trees, self.depth, self.margin = trees, depth, margin
-        self.cuts = np.full((trees, 2 ** depth - 1), 5e-8)
         sides = [self.project(_matrix([v])) for v in sample]
-        points = np.concatenate(sides) if sides else np.zeros((0, trees, depth))
+        points = np.concatenate(sides) if sides else np.zeros((1, trees, depth))
+        self.middle = np.round(np.median(points, axis=0), 7) + 5e-8
+        placed = min(depth, PLACED)
+        levels = np.repeat(np.arange(placed), 2 ** np.arange(placed))
+        self.cuts = self.middle[:, levels]
         for t in range(trees):
             node = np.zeros(len(points), int)
-            for level in range(depth):
+            for level in range(placed):
                 for n in np.unique(node):
                     self.cuts[t, n] = np.round(np.median(points[node == n, t, level]), 7) + 5e-8
                 node = 2 * node + 1 + (points[:, t, level] > self.cuts[t, node])
 
+    def cut(self, tree: int, level: int, node: np.ndarray) -> np.ndarray:
+        """Where each node of a level is cut."""
+        return self.cuts[tree, node] if level < PLACED else np.full(len(node), self.middle[tree, level])
+
     def project(self, vectors: np.ndarray) -> np.ndarray:
         """Positions along every direction, ``[row, tree, level]``, rounded so
         that each task finds the same side of a cut."""
@@ -73,7 +84,7 @@ class Forest:
         """``(row, leaf, whether it lives there)``, queries included."""
         rows, node, lives = np.arange(len(points)), np.zeros(len(points), int), np.ones(len(points), bool)
         for level in range(self.depth):
-            past = points[rows, tree, level] - self.cuts[tree, node]
+            past = points[rows, tree, level] - self.cut(tree, level, node)
             near = np.abs(past) <= self.margin
             node = np.concatenate([2 * node + 1 + (past > 0), (2 * node + 1 + (past <= 0))[near]])
             rows, lives = np.concatenate([rows, rows[near]]), np.concatenate([lives, np.zeros(near.sum(), bool)])
@@ -83,7 +94,7 @@ class Forest:
         """Whether each row of ``a`` reaches the leaf where its partner in ``b`` lives."""
         node, reached = np.zeros(len(a), int), np.ones(len(a), bool)
         for level in range(self.depth):
-            cut = self.cuts[tree, node]
+            cut = self.cut(tree, level, node)
             own, other = points[a, tree, level], points[b, tree, level] > cut
             reached &= ((own > cut) == other) | (np.abs(own - cut) <= self.margin)
             node = 2 * node + 1 + other
@@ -122,7 +133,7 @@ def _compare(table: pa.Table, forest: Forest, min_cosine: float) -> pa.Table:
     return pa.table({"id": ids[found], "links": links[found], "root": ids[groups.label[found]]})
 
 
-def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.98, trees: int = 6, margin: float = 0.06,
+def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.98, trees: int = 6, spill: float = SPILL,
                      id_column: str = "vec_id", vector_column: str = "embedding",
                      label_column: str = "label") -> DataFrame:
     """``(<id_column>, n_links, component_id, kept)`` for every row.
@@ -133,7 +144,7 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.98, trees: int
     ``kept`` marks the row that stands for its group. Null and zero vectors and
     those with null or non-finite components link with nothing. Equal vectors
     are searched once and count as often as they occur; a repeated row is a
-    further vector. More trees or a wider margin find more of the links; none
+    further vector. More trees or more ``spill`` find more of the links; none
     is ever reported below the threshold.
     """
     spark = embeddings.sparkSession
@@ -144,10 +155,12 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.98, trees: int
     distinct = cut_lineage(spark, able.groupBy("label", "vector").agg(F.min("vec").alias("id"), F.count("*").alias("size")),
                            "distinct-vectors")
     total = distinct.count()
-    depth = max(1, min(12, int(np.ceil(np.log2(max(total, 1) / LEAF_ROWS)))))
+    depth = max(1, int(np.ceil(np.log2(max(total, 1) / LEAF_ROWS))))
     order = F.pmod(F.xxhash64("vector"), F.lit(1 << 20))
     sample = distinct.where(order <= (1 << 20) * min(1.0, SAMPLE_ROWS / max(total, 1))).select("vector") \
         .limit(2 * SAMPLE_ROWS).toPandas()["vector"]
+    width = max((len(v) // 8 for v in sample), default=1)
+    margin = spill * np.sqrt((2 - 2 * min_cosine) / width)  # a random direction sees this part of the distance
     forest = Forest([bytes(v) for v in sample], trees, depth, margin)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import os
 import re
 from array import array
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +24,16 @@ from pyspark.sql import functions as F
 
 from storeflow.llm.bpe import LATIN, parse_ranks, read_ranks
 
-#: Longest piece in bytes; longer entries of the vocabulary are not used.
-LONGEST = 12
+#: Longest piece of letters in bytes that a vocabulary may have.
+LONGEST = 48
 #: Words whose scores a Python worker keeps before it starts afresh.
 KEPT = 1 << 18
 #: Words up to this many bytes, whose probabilities are no smaller than a double can be, are scored together.
 SHORT = 30
+#: Texts whose new words are scored together.
+TOGETHER = 64
+#: Letters that training takes at once of a longer word.
+PART = 64
 UNKNOWN = "und"
 WORDS = regex.compile(r"\p{L}+").findall
 #: The same for texts of Latin-1 characters only.
@@ -57,15 +61,23 @@ def forward(word: bytes, pieces: dict[bytes, tuple[float, ...]], n: int) -> list
     return [math.log(t) + scale if t > 0 else -1e4 + scale for t in reach[-1]]
 
 
+def prefixes(pieces: Iterable[bytes]) -> dict[bytes, int]:
+    """Each piece with its number, and the beginnings of pieces that are none themselves with -1."""
+    found = {piece[:n]: -1 for piece in pieces for n in range(1, len(piece))}
+    return found | {piece: i for i, piece in enumerate(pieces)}
+
+
 def forward_short(words: list[bytes], numbers: dict[bytes, int], chances: np.ndarray) -> np.ndarray:
-    """What ``forward`` gives for many words of ``SHORT`` bytes at most, in step."""
+    """What ``forward`` gives for many words of ``SHORT`` bytes at most, in step. ``numbers`` comes from ``prefixes``."""
     steps = [([], [], []) for _ in range(SHORT + 1)]
     number = numbers.get
     for row, word in enumerate(words):
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - LONGEST), end):
+        for start in range(len(word)):
+            for end in range(start + 1, len(word) + 1):
                 piece = number(word[start:end])
-                if piece is not None:
+                if piece is None:  # no longer piece starts like this either
+                    break
+                if piece >= 0:
                     at, from_, use = steps[end]
                     at.append(row)
                     from_.append(start)
@@ -103,21 +115,22 @@ class LanguageModel:
         self.languages, self.pieces = languages, pieces
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.numbers = {piece: i for i, piece in enumerate(pieces)}
+        self.numbers = prefixes(pieces)
         self.chances = np.array(list(pieces.values())).reshape(len(pieces), len(languages))
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its share of the probability of all;
-        ``und`` and 0 for a text without letters."""
-        counts = words_of(text)
-        if not counts or not self.languages:
-            return UNKNOWN, 0.0
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """The likeliest language of each text and its share of the probability
+        of all; ``und`` and 0 for a text without letters."""
+        counts = [words_of(text) if self.languages else {} for text in texts]
         if len(self.known) >= KEPT:
             self.older, self.known = self.known, {}
-        new = {w: b" " + w.encode() for w in counts if w not in self.known and w not in self.older}
+        new = {w: b" " + w.encode() for own in counts for w in own if w not in self.known and w not in self.older}
         if short := {w: data for w, data in new.items() if len(data) <= SHORT}:
             rows = forward_short(list(short.values()), self.numbers, self.chances)
             self.known.update(zip(short, map(np.ndarray.tobytes, rows)))
+        return [self._best(own) if own else (UNKNOWN, 0.0) for own in counts]
+
+    def _best(self, counts: Counter) -> tuple[str, float]:
         known = self.known.get
         rows = np.frombuffer(b"".join([known(word) or self._learn(word) for word in counts])).reshape(len(counts), -1)
         total = np.fromiter(counts.values(), float, len(counts)) @ rows
@@ -137,8 +150,8 @@ def train_languages(labelled: DataFrame, ranks: bytes | None = None, sample_rows
     """Learn from rows with text and a language.
 
     Per language about ``sample_rows`` rows are read, chosen by a hash of their
-    text; of longer words than 64 bytes only the count is lost. ``ranks`` is
-    the vocabulary, by default ``byte_bpe_multi_50k.tiktoken`` in the folder
+    text; words of more than 64 letters count as several. ``ranks`` is the
+    vocabulary, by default ``byte_bpe_multi_50k.tiktoken`` in the folder
     that TOKENIZER_DIR names. Without usable rows the model knows no language.
     """
     ranks = ranks or read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
@@ -156,8 +169,8 @@ def train_languages(labelled: DataFrame, ranks: bytes | None = None, sample_rows
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
                 for word, n in words_of(text).items():
-                    if len(word) <= 64:
-                        found[lang, word] += n
+                    for i in range(0, len(word), PART):
+                        found[lang, word[i:i + PART]] += n
         yield pa.record_batch([[k[0] for k in found], [k[1] for k in found], list(found.values())],
                               schema=pa.schema([("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())]))
 
@@ -194,7 +207,7 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
         own = _worker_model(languages, pieces)
-        found = [own.predict(t.as_py()) for t in texts]
+        found = [p for i in range(0, len(texts), TOGETHER) for p in own.predict(texts[i:i + TOGETHER].to_pylist())]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
                                            pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"])
 

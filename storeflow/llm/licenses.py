@@ -19,37 +19,63 @@ from pyspark.sql import functions as F
 
 from storeflow.sources.sinks import cut_lineage
 
+#: GNU licences with their versions and the dates on top of their texts.
+GNU = [("GPL", "GNU General Public License", {"2.0": "June 1991", "3.0": "29 June 2007"}),
+       ("LGPL", "GNU Lesser General Public License", {"2.1": "February 1999", "3.0": "29 June 2007"}),
+       ("LGPL", "GNU Library General Public License", {"2.0": "June 1991"}),
+       ("AGPL", "GNU Affero General Public License", {"3.0": "19 November 2007"})]
+#: Creative Commons licences in full.
+COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+           "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+           "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 #: Licence names with the notices that declare them.
-NOTICES = [
+WORDED = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at"),
-    *[(f"{short}-{version}", text.format(name=name, version=version.removesuffix(".0")))
-      for short, name, versions in (("GPL", "GNU General Public License", ("2.0", "3.0")),
-                                    ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
-                                    ("LGPL", "GNU Library General Public License", ("2.0",)),
-                                    ("AGPL", "GNU Affero General Public License", ("3.0",)))
-      for version in versions
-      for text in ("This work is licensed under the {name}, version {version}.",
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    *[(f"{short}-{version}", text.format(name=name, version=version.removesuffix(".0"), date=date))
+      for short, name, versions in GNU for version, date in versions.items()
+      for text in ("This work is licensed under the {name}, version {version}.", "{name} Version {version}, {date}",
                    "This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
                    "published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
                    "later version.")],
     ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to "
+                "this software to the public domain worldwide."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
-    *[(f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}.")
-      for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in ("1.0", "2.0", "2.5", "3.0", "4.0")],
+    *[(f"EPL-{version}", f"This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                         f"License {mark}{version} which is available at")
+      for version, mark in (("1.0", "v"), ("2.0", ""), ("2.0", "v. "))],
+    *[(f"CC-{kind}-{version}", text) for kind, name in COMMONS.items() for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+      for text in (f"Licensed under CC {kind} {version}.",
+                   f"This work is licensed under a Creative Commons {name} {version} {'International' if version == '4.0' else 'Unported'} "
+                   "License.")],
 ]
+#: The same with the tag that names a licence in a source file's head.
+NOTICES = WORDED + [(name, f"SPDX-License-Identifier: {name}{more}") for name in sorted({n for n, _ in WORDED} | {"BSD-3-Clause"})
+                    for more in (("", "-only", "-or-later") if "GPL" in name else ("",))]
 #: Names of files that hold the licence of their folder.
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
 PARTS = re.compile(r"<[^>]*>|\n\s*\n")
 TERMS = re.compile(r"[a-z0-9]+")
-#: Words that tell close licences apart, and versions. A text must have the same ones as the notice.
-TELLING = re.compile(r"\b(?:lesser|library|affero|sa|nc|nd)\b|\b(?:version|v\.?|by(?:-[a-z]{2})*)\s*(\d+(?:\.\d+)*)")
+#: Words that tell close licences apart, and the name in a tag. A text must have the same ones as the notice.
+TELLING = re.compile(r"\b(?:lesser|library|affero|sa|nc|nd|sharealike|noncommercial|noderivatives|noderivs)\b|(?<=identifier: )[\w.+-]+")
+#: Versions, which must agree too.
+VERSION = re.compile(r"\b(?:version|v\.?|license|cc0|by(?:-[a-z]{2})*|attribution|sharealike|noncommercial|noderivatives|noderivs)"
+                     r"\s*(\d{1,2}(?:\.\d+)*)\b")
 #: The condition that BSD-3-Clause has and BSD-2-Clause has not.
 NO_ENDORSEMENT = re.compile(r"be\s+used\s+to\s+endorse\s+or\s+promote")
 
@@ -60,7 +86,8 @@ def terms_of(text: str) -> Counter:
 
 def telling(text: str) -> frozenset[str]:
     """The words and versions of a text that tell close licences apart; 2.0 is 2."""
-    return frozenset((m[1].removesuffix(".0") if m[1] else m[0]) for m in TELLING.finditer(text.lower()))
+    text = text.lower()
+    return frozenset([*TELLING.findall(text), *[v.removesuffix(".0") for v in VERSION.findall(text)]])
 
 
 class Notices:
@@ -96,6 +123,8 @@ class Notices:
                 for t, x in known.items():
                     for i, y in self.having[t]:
                         products[i] += x * y
+                if max(products) < (least - 1e-9) * size:
+                    continue
                 for (name, marks), product in zip(self.notices, products):
                     cosine = product / size
                     if cosine >= least and (-cosine, name) < (-found[0], found[1]):

@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from storeflow.llm.known_pieces import KnownPieces
+
 #: A letter and the mark after it, between which a word always ends.
 MARK = r"(\p{L})([!-/:-@\[-`{-~])"
-#: Words whose ids a worker keeps before it starts afresh.
-KEPT = 1 << 21
 #: Bytes of text that are encoded at once; a longer text is encoded alone.
 BLOCK = 1 << 23
 PIECES = "start long, length int, doc_tokens long, token_ids binary"
@@ -38,41 +37,18 @@ def read_vocabulary(path: str | None = None) -> str:
 class Words:
     """Encodes texts word by word. In such a vocabulary every token ends with a
     word, or between a letter and a mark that follows it, so a text's ids are
-    those of its words in turn, and each different word is encoded once."""
+    those of its words in turn."""
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark keeps the cores busy
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # in a text, their names are ordinary text
-        self._forget()
-
-    def _forget(self) -> None:
-        self.words, self.ids, self.sizes = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(0, np.int64)
-
-    def _places(self, words: pa.Array) -> np.ndarray:
-        """Where each word stands in the table of known ones, which new words join."""
-        if len(self.words) > KEPT:
-            self._forget()
-        new = words.filter(pc.is_null(pc.index_in(words, value_set=self.words)))
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
-        self.words = pa.concat_arrays([self.words, new])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), np.int64, len(found))])
-        return pc.index_in(words, value_set=self.words).to_numpy(zero_copy_only=False)
+        tokenizer = Tokenizer.from_str(vocabulary)
+        tokenizer.encode_special_tokens = True  # in a text, their names are ordinary text
+        self.known = KnownPieces(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text's followed by ``end``, and the bounds of each."""
-        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts.fill_null(""), MARK, r"\1 \2"))
-        words = split.flatten().dictionary_encode()
-        places = self._places(words.dictionary)[words.indices.to_numpy()]
-        # The end of each text is one more word, after all known ones.
-        bounds = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False), dtype=np.int64)
-        order = np.insert(places, bounds, len(self.sizes))
-        sizes = np.append(self.sizes, 1)
-        lengths, starts = sizes[order], (np.cumsum(sizes) - sizes)[order]
-        ends = np.cumsum(lengths)
-        at = np.arange(lengths.sum()) + np.repeat(starts - ends + lengths, lengths)
-        return np.append(self.ids, np.uint32(end))[at], np.concatenate([[0], ends[bounds + np.arange(len(texts))]])
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts.fill_null(""), MARK, r"\1 \2"))
+        return self.known.ids_of(words.flatten(), pc.list_value_length(words).to_numpy(zero_copy_only=False), end)
 
 
 @lru_cache(1)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from storeflow.llm import packing, queries
+from storeflow.llm import known_pieces, packing, queries
 from tests.conftest import data_dir
 
 ODD_TEXTS = [None, "", "  \n", "one", "It's 12 o'clock, ΑΣ ΣΑΣ İi x　y\x1cz", "é ́e", "<|endoftext|> <|startoftext|>",
@@ -55,7 +55,7 @@ def test_sequences_hold_each_token_once(spark, tokenizer, longest):
 
 
 def test_a_small_word_table_changes_nothing(tokenizer, monkeypatch):
-    monkeypatch.setattr(packing, "KEPT", 4)
+    monkeypatch.setattr(known_pieces, "KEPT", 4)
     ids, bounds = packing.Words(packing.read_vocabulary()).encode(pa.array(["skip", *ODD_TEXTS]).slice(1), 1)
     for text, start, stop in zip(ODD_TEXTS, bounds, bounds[1:]):
         assert ids[start:stop].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [1]

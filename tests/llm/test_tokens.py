@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
-from storeflow.llm import bpe
+from storeflow.llm import bpe, known_pieces
 
 ODD_TEXTS = ["", " ", "it's  a\ttest\n\n  ", "naïve Übergröße 漢字 🙂", "x" * 9000, "-" * 700, "  　\x1c\x85x",
              "½ ² 007 <|endoftext|>", "ab" * 3000, "́‍", "A'S we'll I'd"]
 
 
+def encoded(codec, text):
+    return codec.encode(pa.array([text]))[0].tolist()
+
+
 @pytest.fixture(scope="module")
 def codec():
     return bpe.Codec(bpe.parse_ranks(bpe.read_ranks()))
@@ -28,19 +33,20 @@ def test_encoding_equals_an_independent_one(codec, independent):
     letters = ["abcdest ", "éàßñ 'tsl", "0 9½\n\t ", "-=_#!", "漢字🙂　"]
     texts = ODD_TEXTS + ["".join(rng.choice(rng.choice(letters)) for _ in range(rng.randint(1, 60))) for _ in range(3000)]
     for text in texts:
-        assert codec.encode(text).tolist() == independent.encode_ordinary(text), repr(text[:80])
+        assert encoded(codec, text) == independent.encode_ordinary(text), repr(text[:80])
 
 
 def test_tables_that_overflow_change_nothing(independent, monkeypatch):
     monkeypatch.setattr(bpe, "KEPT", 16)
+    monkeypatch.setattr(known_pieces, "KEPT", 400)
     monkeypatch.setattr(bpe, "LOOKAHEAD", 40)
     small = bpe.Codec(bpe.parse_ranks(bpe.read_ranks()))
     for text in ODD_TEXTS + ["several invented wordings overflowing the littlest tables " * 3]:
-        assert small.encode(text).tolist() == independent.encode_ordinary(text), repr(text[:80])
+        assert encoded(small, text) == independent.encode_ordinary(text), repr(text[:80])
 
 
 def test_characters_spread_over_groups_decode_whole(codec):
-    ids = codec.encode("漢字🙂é").tolist()
+    ids = encoded(codec, "漢字🙂é")
     assert "".join(codec.decode_stream([i] for i in ids)) == "漢字🙂é"
     assert "".join(codec.decode_stream([[codec.ranks[b"\xf0"]], [codec.ranks[b"a"]]])) == "�a"
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from math import isclose, log, sqrt
 
+import pytest
 from pyspark.sql import functions as F
 
 from storeflow.llm import licenses, url_rules
@@ -79,3 +81,38 @@ def test_close_licences_are_told_apart():
     }
     assert {name: known.best(text, 0.75)[0] for name, text in texts.items()} == {name: name for name in texts}
     assert {name for name, text in licenses.NOTICES if known.best(text, 0.75)[0] != name} == set()
+
+
+@pytest.mark.parametrize("text,license", [
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+     "provided that the above\ncopyright notice and this permission notice appear in all copies.", "ISC"),
+    ("This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy", "Unlicense"),
+    ("CC0 1.0 Universal", "CC0-1.0"),
+    ("This program and the accompanying materials are made available under the\nterms of the Eclipse Public License 2.0 which is "
+     "available at\nhttp://www.eclipse.org/legal/epl-2.0.", "EPL-2.0"),
+    ("// SPDX-License-Identifier: Apache-2.0", "Apache-2.0"), ("# SPDX-License-Identifier: GPL-2.0-or-later\nimport x", "GPL-2.0"),
+    ("SPDX-License-Identifier: Other-9", None), ("GPL-2.0 is spoken of here", None),
+    ("           GNU LESSER GENERAL PUBLIC LICENSE\n            Version 3, 29 June 2007\n\n Copyright", "LGPL-3.0"),
+    ("licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA-4.0"),
+    ("This work is licensed under a Creative Commons Attribution 3.0 Unported License.", "CC-BY-3.0")])
+def test_common_notices(text, license):
+    assert licenses.Notices(licenses.NOTICES, 1000, {}).best(text, 0.75)[0] == license
+
+
+def test_cosines_equal_a_plain_search():
+    """Every notice shortened by some words, against all others one by one."""
+    holding = {"the": 90, "license": 40, "software": 7}
+    known, rare = licenses.Notices(licenses.NOTICES, 100, holding), log(101) + 1
+    weight = lambda term: log(101 / (1 + holding.get(term, 0))) + 1 if term in known.weight else rare
+
+    def cosine(a, b):
+        a, b = (licenses.terms_of(t) for t in (a, b))
+        size = lambda c: sqrt(sum((n * weight(t)) ** 2 for t, n in c.items()))
+        return sum(n * b[t] * weight(t) ** 2 for t, n in a.items()) / size(a) / size(b)
+
+    for _, text in licenses.NOTICES[::5]:
+        asked = " ".join(word for i, word in enumerate(text.split()) if i % 6 != 4) + " zebra"
+        same = [(cosine(asked, other), name) for name, other in licenses.NOTICES if licenses.telling(asked) == licenses.telling(other)]
+        best = max((c for c, _ in same), default=0.0)
+        found = known.best(asked, 0.75)
+        assert isclose(found[1], best if best >= 0.75 else 0.0, abs_tol=1e-9), asked
