@@ -81,15 +81,25 @@ def stage_tables() -> Iterator[None]:
             fs.delete(folder, True)
 
 
+#: Spark's setting to drop an execution's shuffle files when it ends.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def cut_lineage(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared folder and read it
     back, so that later stages restart from the table instead of recomputing
-    (and a lost executor does not recompute the whole lineage). The table goes
+    (and a lost executor does not recompute the whole lineage). Nothing reads the
+    shuffle files behind the table again, so they go at once. The table goes
     when the surrounding ``stage_tables`` block ends; without one it stays."""
     path = f"{output_root(spark, output_dir)}/stage/{name}-{new_run_id()}"
     if (made := _written.get()) is not None:
         made.append((spark, path))
-    df.write.mode("overwrite").parquet(path)
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
