@@ -24,30 +24,39 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     model = language.train_languages(docs.where(~held_out(F.col("doc_id"))))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("found", language.predicted_language(F.col("text"), model))
-    return found.where(F.col("found.lang_pred") != language.UNKNOWN).drop("found")
+    return docs.where(language.predicted_language(F.col("text"), model)["lang_pred"] != language.UNKNOWN)
+
+
+def _in_order(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Each row as ``doc``, its ``text`` and its ``place``, which no other row has: by id, rows without one last."""
+    rows = cut_lineage(spark, docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    return rows.select("doc", "doc.text", place.alias("place"))
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts repeated lines. A document of nothing but lines that others keep goes."""
-    cut = lines.without_repeated_lines(docs)
+    """Cuts repeated lines, also of documents that share an id or have none. A
+    document of nothing but lines that others keep goes."""
+    rest = F.col("doc").dropFields("text") if len(docs.columns) > 1 else F.struct(F.lit(0).alias("nothing"))
+    cut = lines.without_repeated_lines(_in_order(spark, docs).withColumn("doc", rest), id_column="place")
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast(dict(docs.dtypes).get("n_chars", "long"))}
     return cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")) \
-        .withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"])).select(docs.columns)
+        .select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies; one without an id only if none has one."""
-    numbered = cut_lineage(spark, docs.withColumn("place", F.monotonically_increasing_id()), "numbered-documents")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")
-    groups = simhash.simhash_groups(numbered.select(order.alias("order"), "text"), id_column="order")
-    kept = groups.where("order.place = component_id.place").select("order.place")
-    return numbered.join(kept, "place").select(docs.columns)
+    numbered = _in_order(spark, docs)
+    groups = simhash.simhash_groups(numbered, id_column="place")
+    kept = groups.where("place.row = component_id.row").select("place.row")
+    return numbered.join(kept, F.col("place.row") == kept["row"], "left_semi").select("doc.*")
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that hold a window of a benchmark item."""
-    hits = contamination.benchmark_hits(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(hits.where("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drops documents whose own text holds a window of a benchmark item."""
+    hits = contamination.benchmark_hits(docs.select(F.struct("*").alias("doc"), "text"),
+                                        spark.read.parquet(f"{tables_dir}/benchmark.parquet"), id_column="doc")
+    return hits.where("n_hit = 0").select("doc.*")
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
