@@ -34,7 +34,7 @@ LATIN_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zªµºÀ-ÖØ-öø-ÿ]+| ?[0
                  r"|[\t-\r \x85\xa0]+(?![^\t-\r \x85\xa0])|[\t-\r \x85\xa0]+")
 LATIN = re.compile(r"[\x00-\xff]*").fullmatch
 #: Bytes of text that are encoded at once; a longer text is encoded alone.
-BLOCK = 1 << 22
+BLOCK = 1 << 21
 #: Entries that each of the transducer's tables may hold before it starts afresh.
 KEPT = 1 << 18
 #: Bytes of a long piece that are read before its first tokens are emitted.

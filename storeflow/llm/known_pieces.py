@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of known pieces and their ids that a worker keeps before it starts afresh.
-KEPT = 1 << 26
+KEPT = 1 << 25
 
 
 class KnownPieces:

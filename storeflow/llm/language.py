@@ -27,7 +27,7 @@ from storeflow.llm.bpe import LATIN, parse_ranks, read_ranks
 #: Longest piece of letters in bytes that a vocabulary may have.
 LONGEST = 48
 #: Words whose scores a Python worker keeps before it starts afresh.
-KEPT = 1 << 18
+KEPT = 1 << 17
 #: Words up to this many bytes, whose probabilities are no smaller than a double can be, are scored together.
 SHORT = 30
 #: Texts whose new words are scored together.
