@@ -15,7 +15,6 @@ import codecs
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.llm.known_pieces import KnownPieces
+from storeflow.llm.worker_cache import helper
 
 #: Splits text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -191,10 +191,9 @@ class Codec:
         yield machine.decode(b"", final=True)
 
 
-@lru_cache(2)
 def codec(ranks: bytes, pattern: str) -> Codec:
     """One codec per Python worker, kept over its tasks."""
-    return Codec(parse_ranks(ranks), pattern)
+    return helper((ranks, pattern), lambda: Codec(parse_ranks(ranks), pattern))
 
 
 def encode(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:

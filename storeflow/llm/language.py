@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.llm.bpe import LATIN, parse_ranks, read_ranks
+from storeflow.llm.worker_cache import helper
 
 #: Longest piece of letters in bytes that a vocabulary may have.
 LONGEST = 48
@@ -214,12 +215,6 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
     return predict(text)
 
 
-_workers: dict[int, LanguageModel] = {}
-
-
 def _worker_model(languages: list[str], pieces: dict) -> LanguageModel:
     """The model of this Python worker's task, with the words it has scored."""
-    if id(pieces) not in _workers:
-        _workers.clear()
-        _workers[id(pieces)] = LanguageModel(languages, pieces)
-    return _workers[id(pieces)]
+    return helper(id(pieces), lambda: LanguageModel(languages, pieces))

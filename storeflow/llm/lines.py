@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeflow.llm.components import connected_components
+from storeflow.llm.worker_cache import forget
 from storeflow.sources.sinks import cut_lineage
 
 #: Rows that one task compares on average.
@@ -229,6 +230,7 @@ def without_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_ch
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("version"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             for from_ in range(0, len(batch), 256):
                 part = batch.slice(from_, 256)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storeflow.llm.known_pieces import KnownPieces
+from storeflow.llm.worker_cache import helper
 
 #: A letter and the mark after it, between which a word always ends.
 MARK = r"(\p{L})([!-/:-@\[-`{-~])"
@@ -51,10 +51,9 @@ class Words:
         return self.known.ids_of(words.flatten(), pc.list_value_length(words).to_numpy(zero_copy_only=False), end)
 
 
-@lru_cache(1)
 def words_of(vocabulary: str) -> Words:
     """One encoder per Python worker, kept over its tasks."""
-    return Words(vocabulary)
+    return helper(vocabulary, lambda: Words(vocabulary))
 
 
 def cut_points(tokens: int, longest: int) -> np.ndarray:
