@@ -162,7 +162,7 @@ def test_posting_run_closes_its_documents(spark, tmp_path):
     plans.sales_posting(spark, data_dir("sf0.001"), target=target, output_dir=str(tmp_path))
     upd = spark.read.parquet(f"{target}/status_updates")
     got = {(r.doc_type, r.head_status, r.line_status) for r in upd.collect()}
-    assert got == {("DO", 5, None), ("GDV", 4, 4)}
+    assert got == {("DO", 5, 3), ("GDV", 4, 4)}
 
 
 def test_posting_again_into_the_same_target_posts_nothing(spark, tmp_path):
