@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeflow import config
-from storeflow.functions.text import sheet_number
+from storeflow.functions.text import hhmm_minutes, name_key, sheet_number
 from storeflow.sources.workbooks import field
 
 RANGE_T = "array<struct<start:string,end:string>>"
@@ -64,6 +64,51 @@ def priority_of(run_date: _dt.date) -> int:
     return calendar.monthrange(run_date.year, run_date.month)[1] + 1 - run_date.day
 
 
+def promotion_rows(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The lines with a SKU of good forms, beside their form's header. Each makes one promotion."""
+    return lines.select("file_path", "sheet_row", field(1).alias("sku"), field(2).alias("item_name"),
+                        sheet_number(field(3), "double").alias("qty"),
+                        sheet_number(field(4), "double").alias("price")) \
+        .filter(F.col("sku").isNotNull()).join(parsed.filter(~F.col("bad")), "file_path")
+
+
+def promotion_results(rows: DataFrame, staged: DataFrame) -> DataFrame:
+    """What each promotion (``promotion_rows``) sold, beside the equally long period before it.
+
+    A line counts for a promotion of its SKU in one of the outlets (any, if none
+    is named), if its order also holds the trigger SKU, where there is one.
+    Time ranges and weekdays only matter where the form has a range; a range
+    that isn't written hh:mm-hh:mm covers nothing. Promotions meet lines by SKU
+    and month, so a SKU promoted over and over doesn't meet all of its sales.
+    """
+    day = lambda c: F.to_date(c, "MM/dd/yyyy")
+    length = F.date_diff("to", "from") + 1
+    promos = rows.select("file_path", "sheet_row", name_key("sku").alias("sku"), F.transform("outlets", name_key).alias("outlets"),
+                         F.when(F.col("trigger_sku") != "", name_key("trigger_sku")).alias("trigger"), "weekdays", "ranges",
+                         day("start_date").alias("from"), day("end_date").alias("to"))
+    months = F.sequence(F.trunc(F.date_sub("from", length), "month"), F.trunc("to", "month"), F.expr("INTERVAL 1 MONTH"))
+    wanted = promos.filter(F.col("from") <= F.col("to")).withColumn("before", F.date_sub("from", length)).withColumn("month", F.explode(months))
+
+    sold = staged.select("order_id", name_key("sku").alias("sku"), name_key("outlet_name").alias("outlet"), "quantity", "subtotal_detail",
+                         F.to_date("order_date").alias("day"), (F.hour("order_date") * 60 + F.minute("order_date")).alias("minute"))
+    weekday = F.element_at(F.array(*[F.lit(d) for d in config.WEEKDAYS_EN]), F.weekday("day") + 1)
+    in_range = F.exists("ranges", lambda r: F.coalesce(F.col("minute").between(hhmm_minutes(r["start"]), hhmm_minutes(r["end"])), F.lit(False)))
+    covered = sold.withColumn("month", F.trunc("day", "month")).join(wanted, ["sku", "month"]).filter(
+        F.col("day").between(F.col("before"), F.col("to"))
+        & ((F.size("outlets") == 0) | F.array_contains("outlets", F.col("outlet")))
+        & ((F.size("ranges") == 0) | (in_range & ((F.size("weekdays") == 0) | F.array_contains("weekdays", weekday)))))
+    triggers = wanted.select(F.col("trigger").alias("sku")).distinct()
+    holding = sold.join(triggers, "sku", "left_semi").select("order_id", F.col("sku").alias("trigger")).distinct()
+    counted = covered.filter("trigger is null").unionByName(covered.join(holding, ["order_id", "trigger"], "left_semi"))
+
+    during = F.col("day") >= F.col("from")
+    sums = {"qty": (during, "quantity"), "revenue": (during, "subtotal_detail"),
+            "qty_before": (~during, "quantity"), "revenue_before": (~during, "subtotal_detail")}
+    results = counted.groupBy("file_path", "sheet_row").agg(*[F.sum(F.when(when, F.col(c))).alias(n) for n, (when, c) in sums.items()])
+    return promos.select("file_path", "sheet_row").join(results, ["file_path", "sheet_row"], "left").select(
+        "file_path", "sheet_row", *[F.coalesce(n, F.lit(0)).cast("decimal(28,6)").alias(n) for n in sums])
+
+
 def promo_rules(lines: DataFrame, parsed: DataFrame, run_date: _dt.date = config.PROMO_RUN_DATE,
                 prefix: str | None = None) -> DataFrame:
     """One POS promotion per line with a SKU of a good form: a special price
@@ -71,11 +116,7 @@ def promo_rules(lines: DataFrame, parsed: DataFrame, run_date: _dt.date = config
     reward. The flash-sale weekdays and time ranges are attached only when
     at least one range parsed."""
     head = prefix if prefix else run_date.strftime("%m%d")
-    good = parsed.filter(~F.col("bad"))
-    rows = lines.select("file_path", "sheet_row", field(1).alias("sku"), field(2).alias("item_name"),
-                        sheet_number(field(3), "double").alias("qty"),
-                        sheet_number(field(4), "double").alias("price")) \
-        .filter(F.col("sku").isNotNull()).join(good, "file_path")
+    rows = promotion_rows(lines, parsed)
     common = [
         F.concat(F.lit(head + "-"), F.col("sku")).alias("promotion_title"),
         F.concat(F.col("name"), F.lit(" "), F.col("description")).alias("description"),

@@ -111,24 +111,47 @@ def sales_master_join(pending: DataFrame, products: DataFrame, locations: DataFr
             .drop("_sku_key", "_branch_key", "_web_branch"))
 
 
-def sales_master_rejects(pending: DataFrame, products: DataFrame, locations: DataFrame,
-                         customers: DataFrame) -> DataFrame:
-    """Pending lines that match nothing in one of the masters, with the
-    first missing master as ``missing``."""
+def with_missing_master(lines: DataFrame, products: DataFrame, locations: DataFrame, customers: DataFrame) -> DataFrame:
+    """``lines`` with ``missing``, the first master that lacks them: product,
+    branch or customer; NULL if ``sales_master_join`` finds all."""
     prod = products.select(name_key("sku").alias("_sku_key")).distinct()
     shop = _shop_locations(locations)
     cust = _cash_customers(customers).select("_web_branch").distinct()
     has_shop = shop.join(cust, shop["branch_id"] == cust["_web_branch"], "left") \
         .groupBy("_branch_key").agg(F.max(F.col("_web_branch").isNotNull()).alias("_has_cust"))
-    lines = (pending
-             .join(prod.withColumn("_has_prod", F.lit(True)),
-                   name_key(pending["sku"]) == F.col("_sku_key"), "left")
-             .join(has_shop, name_key(pending["outlet_name"]) == has_shop["_branch_key"], "left"))
     missing = (F.when(F.col("_has_prod").isNull(), F.lit("product"))
                .when(F.col("_branch_key").isNull(), F.lit("branch"))
                .when(~F.col("_has_cust"), F.lit("customer")))
-    return (lines.withColumn("missing", missing).filter(F.col("missing").isNotNull())
-            .select("id", "order_id", "sales_date", "outlet_name", "sku", "missing"))
+    return (lines
+            .join(prod.withColumn("_has_prod", F.lit(True)), name_key(lines["sku"]) == F.col("_sku_key"), "left")
+            .join(has_shop, name_key(lines["outlet_name"]) == has_shop["_branch_key"], "left")
+            .withColumn("missing", missing).drop("_sku_key", "_has_prod", "_branch_key", "_has_cust"))
+
+
+def sales_master_rejects(pending: DataFrame, products: DataFrame, locations: DataFrame,
+                         customers: DataFrame) -> DataFrame:
+    """Pending lines that match nothing in one of the masters, with the
+    first missing master as ``missing``."""
+    return with_missing_master(pending, products, locations, customers).filter(F.col("missing").isNotNull()) \
+        .select("id", "order_id", "sales_date", "outlet_name", "sku", "missing")
+
+
+def open_line_report(lines: DataFrame, scope: DataFrame, products: DataFrame, locations: DataFrame, customers: DataFrame) -> DataFrame:
+    """What became of the open ``lines`` (staged lines not posted before, with
+    ``is_new``) in a posting run over all dates, per day and outlet.
+
+    Each counts once: as free (a gift or no price), out of scope (an outlet
+    that isn't posted), unmatched (a master lacks it) or posted.
+    """
+    names = scope.select(name_key("branch_name").alias("_scope_key")).distinct()
+    slim = lines.select("sku", "outlet_name", "base_price", "subtotal_detail", "is_new", F.to_date("order_date").alias("sales_date"))
+    judged = with_missing_master(slim, products, locations, customers).join(names, name_key("outlet_name") == F.col("_scope_key"), "left")
+    fate = (F.when(F.coalesce(F.col("base_price") <= config.GIFT_PRICE_MAX, F.lit(True)), "free")
+            .when(F.col("_scope_key").isNull(), "out_of_scope").when(F.col("missing").isNotNull(), "unmatched").otherwise("posted"))
+    return judged.withColumn("fate", fate).groupBy("sales_date", "outlet_name").agg(
+        F.count(F.lit(1)).alias("open_lines"), F.count_if("is_new").alias("new_lines"),
+        *[F.count_if(F.col("fate") == f).alias(f) for f in ("free", "out_of_scope", "unmatched", "posted")],
+        F.coalesce(F.sum(F.when(F.col("fate") == "posted", F.col("subtotal_detail"))), F.lit(0)).cast("decimal(28,6)").alias("posted_amount"))
 
 
 def daily_product_sales(joined: DataFrame) -> DataFrame:

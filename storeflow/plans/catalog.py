@@ -225,6 +225,14 @@ def promo_rules(spark: SparkSession, tables_dir: str, run_date: _dt.date = confi
     return promo.promo_rules(run.lines("promotion"), _parsed(run), run_date, prefix)
 
 
+def promotion_results(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What each promotion sold and what its products sold in the equally long
+    period before; written as a named table and a CSV with header."""
+    run = FormsRun(spark, tables_dir)
+    found = promo.promotion_results(promo.promotion_rows(run.lines("promotion"), _parsed(run)), run.t.staged_lines)
+    return sinks.reported(spark, found, "promotion_results", output_dir)
+
+
 @sinks.stage_tables()
 def request_batches(spark: SparkSession, tables_dir: str, run_date: _dt.date = config.PROMO_RUN_DATE,
                     prefix: str | None = None, output_dir: str | None = None,

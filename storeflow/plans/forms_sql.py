@@ -375,3 +375,24 @@ SELECT file_path, coalesce(h1, '') AS name, coalesce(h2, '') AS description, sta
        (h3 IS NOT NULL AND (start_date IS NULL OR end_date IS NULL))
            OR (h6 IS NOT NULL AND list_bool_or(list_transform(idx, lambda i: i IS NULL OR i = 0))) AS bad
 FROM d"""
+
+PROMOTION_RESULTS_SQL = "WITH " + SPLIT_CTE + ", parsed AS (" + PROMO_HEADER_PARSE_SQL + """), promos AS (
+    SELECT file_path, sheet_row, upper(rtrim(f1)) AS sku, list_transform(outlets, lambda x: upper(rtrim(x))) AS outlets,
+           upper(rtrim(trigger_sku)) AS trigger, weekdays, ranges, CAST(strptime(start_date, '%m/%d/%Y') AS DATE) AS first,
+           CAST(strptime(end_date, '%m/%d/%Y') AS DATE) AS last
+    FROM lines JOIN parsed USING (file_path) WHERE folder = 'promotion' AND f1 IS NOT NULL AND NOT bad
+), sold AS (
+    SELECT order_id, upper(rtrim(sku)) AS line_sku, upper(rtrim(outlet_name)) AS outlet, quantity, subtotal_detail,
+           CAST(order_date AS DATE) AS day, strftime(order_date, '%H:%M') AS clock, dayname(order_date) AS weekday
+    FROM staged_lines
+)
+SELECT file_path, sheet_row, coalesce(sum(quantity) FILTER (day >= first), 0) AS qty,
+       coalesce(sum(subtotal_detail) FILTER (day >= first), 0) AS revenue,
+       coalesce(sum(quantity) FILTER (day < first), 0) AS qty_before,
+       coalesce(sum(subtotal_detail) FILTER (day < first), 0) AS revenue_before
+FROM promos LEFT JOIN sold ON line_sku = promos.sku AND first <= last AND day <= last AND day >= first - CAST(last - first + 1 AS INTEGER)
+    AND (len(outlets) = 0 OR list_contains(outlets, outlet))
+    AND (trigger = '' OR order_id IN (SELECT t.order_id FROM sold t WHERE t.line_sku = trigger))
+    AND (len(ranges) = 0 OR (len(weekdays) = 0 OR list_contains(weekdays, weekday)) AND len(list_filter(ranges, lambda r:
+        regexp_full_match(r['start'] || r['end'], '(([01][0-9]|2[0-3]):[0-5][0-9]){2}') AND clock BETWEEN r['start'] AND r['end'])) > 0)
+GROUP BY file_path, sheet_row"""

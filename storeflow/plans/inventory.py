@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeflow import config
-from storeflow.operators import documents
+from storeflow.operators import documents, matching
 from storeflow.operators import inventory as inv
 from storeflow.sources import sinks
 from storeflow.sources.tables import Tables, erp_table_scan as _scan
@@ -59,19 +59,28 @@ def stock_closing(spark: SparkSession, tables_dir: str, months: Sequence[str] =
 @sinks.stage_tables()
 def stock_ageing(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_END_DATE, output_dir: str | None = None) -> DataFrame:
     """The receipts that the stock on hand comes from, with their age; written as a named table and a CSV with header."""
-    return _reported(spark, inv.stock_ageing(Tables(spark, tables_dir).stock_card, as_of), "stock_ageing", output_dir)
+    return sinks.reported(spark, inv.stock_ageing(Tables(spark, tables_dir).stock_card, as_of), "stock_ageing", output_dir)
 
 
 def gross_profit(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monthly gross profit per branch and product group; written as a named table and a CSV with header."""
     t = Tables(spark, tables_dir)
     display = inv.product_display(t.product_master, t.category_master)
-    return _reported(spark, documents.gross_profit(t.erp_docs, display), "gross_profit", output_dir)
+    return sinks.reported(spark, documents.gross_profit(t.erp_docs, display), "gross_profit", output_dir)
 
 
-def _reported(spark: SparkSession, rows: DataFrame, name: str, output_dir: str | None) -> DataFrame:
-    path = f"{sinks.output_root(spark, output_dir)}/reports/{name}-{sinks.new_run_id()}"
-    return spark.read.schema(rows.schema).parquet(sinks.report_sink(spark, {name: rows}, path, fmt="both")[name])
+@sinks.stage_tables()
+def issue_costs(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What every issue from stock cost when each received unit is used only once."""
+    return sinks.written(spark, matching.issue_costs(Tables(spark, tables_dir).stock_card, config.FALLBACK_UNIT_COST), "issue_costs", output_dir)
+
+
+@sinks.stage_tables()
+def shop_replenishment(spark: SparkSession, tables_dir: str, brand: str = config.DEFAULT_BRAND, as_of=config.DEFAULT_END_DATE,
+                       days: int = 28, output_dir: str | None = None) -> DataFrame:
+    """The restocking plan from back rooms to shops; written as a named table and a CSV with header."""
+    t = Tables(spark, tables_dir)
+    return sinks.reported(spark, matching.shop_replenishment(t.stock_card, t.stock_locations, brand, as_of, days), "shop_replenishment", output_dir)
 
 
 def stock_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +107,7 @@ def stock_valuation(spark: SparkSession, tables_dir: str, brand: str = config.DE
     out = stock_valuation_of(spark, tables_dir, brand)
     if not write_report:
         return out
-    return _reported(spark, out, "stock_valuation", output_dir)
+    return sinks.reported(spark, out, "stock_valuation", output_dir)
 
 
 def pending_transfers(spark: SparkSession, tables_dir: str, brand: str = config.DEFAULT_BRAND,
@@ -108,7 +117,7 @@ def pending_transfers(spark: SparkSession, tables_dir: str, brand: str = config.
     out = inv.pending_transfers(t.erp_docs, t.stock_locations, t.product_master, brand)
     if not write_report:
         return out
-    return _reported(spark, out, "pending_transfers", output_dir)
+    return sinks.reported(spark, out, "pending_transfers", output_dir)
 
 
 def report_sink(spark: SparkSession, tables_dir: str, brand: str = config.DEFAULT_BRAND,

@@ -104,3 +104,37 @@ GROSS_PROFIT_SQL = "WITH " + PRODUCT_DISPLAY_CTE + """, lines AS (
 SELECT month, branch_id, category2_name, qty, revenue, cost, revenue - cost AS profit,
        CAST(revenue - cost AS DOUBLE) / nullif(CAST(revenue AS DOUBLE), 0) AS margin
 FROM sums"""
+
+
+ISSUE_COSTS_SQL = """
+WITH sized AS (SELECT *, abs(in_qty - out_qty) AS size, in_qty < out_qty AS issue FROM stock_card WHERE in_qty <> out_qty), laid AS (
+    SELECT *, sum(size) OVER (PARTITION BY product_id, location_id, issue ORDER BY trans_date, card_id ROWS UNBOUNDED PRECEDING) AS upto
+    FROM sized
+), matched AS (
+    SELECT i.card_id, i.product_id, i.location_id, i.trans_type, i.size AS qty, r.hpp,
+           coalesce(least(i.upto, r.upto) - greatest(i.upto - i.size, r.upto - r.size), 0) AS taken
+    FROM (FROM laid WHERE issue) i LEFT JOIN (FROM laid WHERE NOT issue) r
+        ON r.product_id = i.product_id AND r.location_id = i.location_id AND r.upto > i.upto - i.size AND r.upto - r.size < i.upto
+)
+SELECT card_id, product_id, location_id, trans_type, qty, sum(taken) AS covered,
+       CASE WHEN sum(taken) = qty THEN round(sum(CAST(taken AS DECIMAL(38, 6)) * coalesce(hpp, 0)), 6) ELSE 999.12 * qty END AS cost
+FROM matched GROUP BY card_id, product_id, location_id, trans_type, qty"""
+
+SHOP_REPLENISHMENT_SQL = """
+WITH stock AS (
+    SELECT product_id, location_id, location_code, greatest(sum(in_qty) - sum(out_qty), 0) AS on_hand,
+           coalesce(sum(out_qty) FILTER (WHERE trans_type = 'SALE' AND trans_date >= TIMESTAMP '2024-03-04'), 0) AS sold
+    FROM stock_card JOIN stock_locations USING (location_id)
+    WHERE trans_date < TIMESTAMP '2024-04-01' AND upper(branch_name) LIKE '%NORA%' GROUP BY ALL
+), shops AS (
+    SELECT product_id, location_id, ceil(sold - on_hand) AS n,
+           sum(n) OVER (PARTITION BY product_id ORDER BY n DESC, location_id ROWS UNBOUNDED PRECEDING) AS upto
+    FROM stock WHERE location_code = '001' AND sold > on_hand
+), rooms AS (
+    SELECT product_id, location_id, floor(on_hand) AS n,
+           sum(n) OVER (PARTITION BY product_id ORDER BY location_id ROWS UNBOUNDED PRECEDING) AS upto
+    FROM stock WHERE location_code = '002' AND on_hand >= 1
+)
+SELECT product_id, r.location_id AS from_location_id, s.location_id AS to_location_id,
+       CAST(least(s.upto, r.upto) - greatest(s.upto - s.n, r.upto - r.n) AS BIGINT) AS qty
+FROM shops s JOIN rooms r USING (product_id) WHERE r.upto > s.upto - s.n AND r.upto - r.n < s.upto"""

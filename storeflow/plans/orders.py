@@ -183,3 +183,8 @@ def order_corrections(spark: SparkSession, tables_dir: str, output_dir: str | No
 def store_day_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store-day, how the landed orders were paid and what is still unpaid."""
     return ops.store_day_settlement(_orders(spark, tables_dir))
+
+
+def bought_together(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Which products customers buy in the same order; written as a named table and a CSV with header."""
+    return sinks.reported(spark, ops.bought_together(Tables(spark, tables_dir).staged_lines), "bought_together", output_dir)

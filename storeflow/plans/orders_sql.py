@@ -212,3 +212,31 @@ SELECT sales_date, outlet_name, count(*) AS orders, CAST(sum(total) AS DECIMAL(2
        CAST(sum(everything - points - voucher) AS DECIMAL(28, 6)) AS other,
        CAST(sum(total - everything) AS DECIMAL(28, 6)) AS unpaid
 FROM paid GROUP BY ALL"""
+
+BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_id, upper(rtrim(sku)) AS sku FROM staged_lines WHERE base_price > 1 AND quantity > 0),
+each AS (SELECT sku, count(*) AS n FROM held GROUP BY sku)
+SELECT a.sku AS sku_a, b.sku AS sku_b, count(*) AS orders_both, any_value(x.n) AS orders_a, any_value(y.n) AS orders_b,
+       count(*) * (SELECT count(DISTINCT order_id) FROM held) / CAST(any_value(x.n) * any_value(y.n) AS DOUBLE) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.sku < b.sku JOIN each x ON x.sku = a.sku JOIN each y ON y.sku = b.sku
+GROUP BY a.sku, b.sku"""
+
+DAILY_SALES_RUN_SQL = "WITH fresh_lines AS (" + ORDER_INGEST_SQL + """), opened AS (
+    SELECT order_date, outlet_name, sku, base_price, subtotal_detail, false AS is_new FROM staged_lines WHERE is_sync IS NULL
+    UNION ALL SELECT order_date, outlet_name, sku, base_price, subtotal_detail, true FROM fresh_lines
+), shops AS (
+    SELECT upper(rtrim(branch_name)) AS k FROM stock_locations WHERE location_code = '001'
+        AND branch_id IN (SELECT TRY_CAST(trim(website) AS BIGINT) FROM customer_sites)
+), judged AS (
+    SELECT *, CASE WHEN base_price IS NULL OR base_price <= 1 THEN 'free'
+        WHEN upper(rtrim(outlet_name)) NOT IN (SELECT upper(rtrim(branch_name)) FROM stock_locations WHERE upper(branch_name) LIKE '%NORA%')
+             OR outlet_name IS NULL THEN 'out_of_scope'
+        WHEN EXISTS (SELECT 1 FROM product_master p WHERE upper(rtrim(p.sku)) = upper(rtrim(opened.sku)))
+             AND EXISTS (SELECT 1 FROM shops WHERE k = upper(rtrim(outlet_name))) THEN 'posted' ELSE 'unmatched' END AS fate
+    FROM opened
+)
+SELECT CAST(order_date AS DATE) AS sales_date, outlet_name, count(*) AS open_lines, count(*) FILTER (is_new) AS new_lines,
+       count(*) FILTER (fate = 'free') AS free, count(*) FILTER (fate = 'out_of_scope') AS out_of_scope,
+       count(*) FILTER (fate = 'unmatched') AS unmatched, count(*) FILTER (fate = 'posted') AS posted,
+       coalesce(sum(subtotal_detail) FILTER (fate = 'posted'), 0) AS posted_amount
+FROM judged GROUP BY ALL"""

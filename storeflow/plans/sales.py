@@ -445,8 +445,8 @@ def sales_posting(spark: SparkSession, tables_dir: str, output_dir: str | None =
         # pending any more, and their numbers and line ids are taken.
         earlier = committed_posting(spark, target, exclude_run=run_id)
         staged = run.staged.join(earlier["posted_lines"], "id", "left_anti")
-        run = SalesRun(spark, tables_dir, materialize=True, staged=staged,
-                       extra_numbers=earlier["numbers"], extra_line_ids=earlier["line_ids"], **kw)
+        kw |= {"staged": staged, "extra_numbers": earlier["numbers"], "extra_line_ids": earlier["line_ids"]}
+        run = SalesRun(spark, tables_dir, materialize=True, **kw)
     tables = post_documents(spark, run, target, run_id, output_dir)
     return posting_summary(spark, target, tables, run_id)
 

@@ -143,6 +143,12 @@ def report_sink(spark: SparkSession, reports: Mapping[str, DataFrame], path: str
     return written
 
 
+def reported(spark: SparkSession, rows: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``rows`` as a report of its own, a named table and a CSV with header, and return them as read back."""
+    path = f"{output_root(spark, output_dir)}/reports/{name}-{new_run_id()}"
+    return spark.read.schema(rows.schema).parquet(report_sink(spark, {name: rows}, path, fmt="both")[name])
+
+
 def write_rejects(rejects: DataFrame, path: str) -> None:
     """Append reject rows ``(... , reason)`` to a rejects table."""
     rejects.write.mode("append").parquet(path)
