@@ -112,7 +112,7 @@ WITH sized AS (SELECT *, abs(in_qty - out_qty) AS size, in_qty < out_qty AS issu
     FROM sized
 ), matched AS (
     SELECT i.card_id, i.product_id, i.location_id, i.trans_type, i.size AS qty, r.hpp,
-           coalesce(least(i.upto, r.upto) - greatest(i.upto - i.size, r.upto - r.size), 0) AS taken
+           CASE WHEN r.upto IS NULL THEN 0 ELSE least(i.upto, r.upto) - greatest(i.upto - i.size, r.upto - r.size) END AS taken
     FROM (FROM laid WHERE issue) i LEFT JOIN (FROM laid WHERE NOT issue) r
         ON r.product_id = i.product_id AND r.location_id = i.location_id AND r.upto > i.upto - i.size AND r.upto - r.size < i.upto
 )
