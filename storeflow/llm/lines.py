@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import compress, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -166,36 +166,44 @@ def line_keys(drawn: np.ndarray) -> np.ndarray:
 
 
 def _partnered(table: pa.Table, similarity: float) -> pa.Table:
-    """The rows that share their key with a line of similar length; the closest length is next in order."""
-    key, size = table["key"].to_numpy(), table["size"].to_numpy()
+    """The lines that share their key with lines of similar length, in runs without a gap in length.
+
+    Each run gets a key of its own, made from its lines only. Near copies share
+    several keys; where these bring the same lines together, one run is left of them.
+    """
+    key, size, digest = table["key"].to_numpy(), table["size"].to_numpy(), table["digest"].to_numpy()
     order = np.lexsort((size, key))
-    key, size = key[order], size[order]
+    key, size, digest = key[order], size[order], digest[order]
     near = (key[1:] == key[:-1]) & (size[:-1] >= similarity * size[1:] - 1e-9)
-    kept = np.concatenate([near, [False]]) | np.concatenate([[False], near])
-    return table.select(["key", "digest", "size"]).take(pa.array(order[kept]))
+    start = np.flatnonzero(np.concatenate([[True], ~near]))
+    length = np.diff([*start, len(key)])
+    run = np.repeat(mixed(np.add.reduceat(mixed(digest.view(np.uint64)), start)).view(np.int64), length)
+    kept = np.repeat(length > 1, length)
+    return pa.table({"key": run[kept], "digest": digest[kept], "size": size[kept]})
 
 
-def _met(rows: DataFrame, most: int, *carried: str) -> DataFrame:
-    """``rows`` dealt by their key. Values of a share too large for one task
-    are cut, and each two cuts meet in a task."""
+def _met(rows: DataFrame, most: int, texts: DataFrame | None = None) -> DataFrame:
+    """``rows`` dealt by their key, with the text of their lines if given. Values
+    of a share too large for one task are cut, and each two cuts meet in a task."""
     shards = max(1, rows.count() // most)
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
     cuts = dealt.groupBy("shard").agg(F.greatest(F.lit(1), F.floor(F.count("*") / (4 * most))).cast("int").alias("cuts"))
     own = F.pmod(F.col("digest"), F.col("cuts")).cast("int")
-    return dealt.join(cuts, "shard").select("key", "digest", "size", *carried, "shard", F.explode(F.transform(
-        F.sequence(F.lit(0), F.col("cuts") - 1), lambda c: F.struct(F.least(c, own).alias("a"), F.greatest(c, own).alias("b")))).alias("pair")) \
-        .repartition(shards, "shard", "pair")
+    met = dealt.join(cuts, "shard")
+    if texts is not None:
+        met = met.join(texts, "digest")
+    return met.withColumn("pair", F.explode(F.transform(
+        F.sequence(F.lit(0), F.col("cuts") - 1), lambda c: F.struct(F.least(c, own).alias("a"), F.greatest(c, own).alias("b"))))) \
+        .drop("cuts").repartition(shards, "shard", "pair")
 
 
 def _linked(table: pa.Table, similarity: float) -> pa.Table:
-    """Verified links that connect the rows of one task. Lines that are connected
-    already are not measured, and others only for the first key they share."""
+    """Verified links that connect the rows of one task. Lines that are connected already are not measured."""
     table = table.take(pa.array(np.lexsort((table["size"].to_numpy(), table["key"].to_numpy()))))
     key, size = table["key"].to_numpy(), table["size"].to_numpy()
     lines, digest = table["line"].to_pylist(), table["digest"].to_numpy()
     _, one, same = np.unique(digest, return_index=True, return_inverse=True)
     drawn = drawn_words([lines[i] for i in one], COMPARED)
-    keys = line_keys(drawn)
     root = np.arange(len(digest))  # of each different line
     links, at = [], np.arange(len(digest))
     for ahead in count(1):
@@ -204,8 +212,6 @@ def _linked(table: pa.Table, similarity: float) -> pa.Table:
         if not len(at):
             break
         apart = at[root[same[at]] != root[same[at + ahead]]]
-        shared = (keys[same[apart]] == keys[same[apart + ahead]]).argmax(axis=1)
-        apart = apart[keys[same[apart], shared] == key[apart]]
         for i in apart[(drawn[same[apart]] == drawn[same[apart + ahead]]).sum(axis=1) >= LEAST_EQUAL].tolist():
             a, b = root[same[i]], root[same[i + ahead]]
             if a != b and shared_letters(lines[i], lines[i + ahead]) >= LEAST_SHARED and similar(lines[i], lines[i + ahead], similarity):
@@ -244,34 +250,29 @@ def without_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_ch
                 if rows:
                     digest = np.array([xxhash.xxh64_intdigest(line) for line in lines], np.uint64).view(np.int64)
                     taken = part.select(["id", "version"]).take(pa.array(rows))
-                    long = [len(line) >= min_chars and line[0].isalnum() for line in lines]
-                    keys = line_keys(drawn_words(list(compress(lines, long)))).ravel() if any(long) else np.zeros(0, np.int64)
-                    keys = pa.ListArray.from_arrays(np.cumsum([0, *long], dtype=np.int32) * np.int32(KEYS), keys)
-                    yield pa.record_batch([*taken.columns, pa.array(places, pa.int32()), digest, pa.array(map(len, lines), pa.int32()), keys],
-                                          ["id", "version", "place", "digest", "size", "keys"])
+                    compared = [line if len(line) >= min_chars and line[0].isalnum() else None for line in lines]
+                    yield pa.record_batch([*taken.columns, pa.array(places, pa.int32()), digest, pa.array(compared, pa.string())],
+                                          ["id", "version", "place", "digest", "line"])
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                lines = batch["line"].to_pylist()
+                keys = pa.ListArray.from_arrays(np.arange(len(lines) + 1, dtype=np.int32) * np.int32(KEYS), line_keys(drawn_words(lines)).ravel())
+                yield pa.record_batch([batch["digest"], batch["line"], pa.array(map(len, lines), pa.int32()), keys], ["digest", "line", "size", "keys"])
 
     seen = cut_lineage(spark, texts.where("text is not null").mapInArrow(
-        read, f"id {id_type}, version long, place int, digest long, size int, keys array<long>"), "lines")
-    kinds = cut_lineage(spark, seen.where(F.size("keys") > 0).groupBy("digest").agg(F.min(F.struct("size", "keys")).alias("one")), "different-lines")
-    paired = cut_lineage(spark, _met(kinds.select("digest", "one.size", F.explode("one.keys").alias("key")), TASK_ROWS)
+        read, f"id {id_type}, version long, place int, digest long, line string"), "lines")
+    kinds = cut_lineage(spark, seen.where("line is not null").select("digest", "line").distinct().mapInArrow(
+        keyed, "digest long, line string, size int, keys array<long>"), "different-lines")
+    paired = cut_lineage(spark, _met(kinds.select("digest", "size", F.explode("keys").alias("key")), TASK_ROWS)
                          .groupBy("shard", "pair").applyInArrow(lambda table: _partnered(table, similarity), "key long, digest long, size int")
                          .distinct(), "paired-lines")
-    wanted = seen.join(paired.select("digest").distinct(), "digest").groupBy("digest").agg(F.min(F.struct("id", "version", "place")).alias("one")) \
-        .groupBy("one.id", "one.version").agg(F.collect_list(F.struct("digest", "one.place")).alias("lines"))
-
-    @F.arrow_udf("string")
-    def as_compared(lines: pa.Array) -> pa.Array:
-        return pa.array([normal(line.as_py()) for line in lines], pa.string())
-
-    text_lines = F.split("text", "\n")
-    brought = texts.join(wanted, ["id", "version"]).select(F.explode(F.transform("lines", lambda l: F.struct(
-        l["digest"].alias("digest"), F.get(text_lines, l["place"]).alias("line")))).alias("l")) \
-        .select("l.digest", as_compared("l.line").alias("line")).dropDuplicates(["digest"])
-    links = _met(paired.join(cut_lineage(spark, brought, "line-texts"), "digest"), TEXT_ROWS, "line").groupBy("shard", "pair") \
+    links = _met(paired, TEXT_ROWS, kinds.select("digest", "line")).groupBy("shard", "pair") \
         .applyInArrow(lambda table: _linked(table, similarity), "a long, b long")
     groups = connected_components(links)
 
-    placed = seen.join(groups.withColumnRenamed("node", "digest"), "digest", "left") \
+    placed = seen.drop("line").join(groups.withColumnRenamed("node", "digest"), "digest", "left") \
         .select("id", "version", "place", F.coalesce("component", "digest").alias("group"))
     first = placed.groupBy("group").agg(F.min(F.struct("id", "version", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
     gone = placed.join(first, "group").where(F.struct("id", "version", "place") != F.col("first")) \
