@@ -33,6 +33,8 @@ KEPT = 1 << 17
 SHORT = 30
 #: Texts whose new words are scored together.
 TOGETHER = 64
+#: Words scored at once, which bounds the memory that a very long text takes.
+AT_ONCE = 1 << 12
 #: Letters that training takes at once of a longer word.
 PART = 64
 UNKNOWN = "und"
@@ -127,8 +129,11 @@ class LanguageModel:
             self.older, self.known = self.known, {}
         new = {w: b" " + w.encode() for own in counts for w in own if w not in self.known and w not in self.older}
         if short := {w: data for w, data in new.items() if len(data) <= SHORT}:
-            rows = forward_short(list(short.values()), self.numbers, self.chances)
-            self.known.update(zip(short, map(np.ndarray.tobytes, rows)))
+            words = list(short)
+            for i in range(0, len(words), AT_ONCE):
+                part = words[i:i + AT_ONCE]
+                rows = forward_short([short[w] for w in part], self.numbers, self.chances)
+                self.known.update(zip(part, map(np.ndarray.tobytes, rows)))
         return [self._best(own) if own else (UNKNOWN, 0.0) for own in counts]
 
     def _best(self, counts: Counter) -> tuple[str, float]:
