@@ -30,6 +30,8 @@ from storeflow.sources.sinks import cut_lineage
 TASK_ROWS = 100_000
 #: The same for lines with their text, whose edit distances take longer.
 TEXT_ROWS = 4_000
+#: Crowded shares up to which their short table is broadcast.
+FEW = 100_000
 WORD = re.compile(r"[^\W_]+")
 #: Places beside a letter of Thai, Lao, Burmese, Khmer, Japanese or Chinese and no blank.
 LETTER = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
@@ -185,15 +187,18 @@ def _partnered(table: pa.Table, similarity: float) -> pa.Table:
 def _met(rows: DataFrame, most: int, texts: DataFrame | None = None) -> DataFrame:
     """``rows`` dealt by their key, with the text of their lines if given. Values
     of a share too large for one task are cut, and each two cuts meet in a task."""
-    shards = max(1, rows.count() // most)
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
-    cuts = dealt.groupBy("shard").agg(F.greatest(F.lit(1), F.floor(F.count("*") / (4 * most))).cast("int").alias("cuts"))
-    own = F.pmod(F.col("digest"), F.col("cuts")).cast("int")
-    met = dealt.join(cuts, "shard")
+    spark, shards = rows.sparkSession, max(1, rows.count() // most)
+    met = rows.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
+    crowded = cut_lineage(spark, met.groupBy("shard").agg(F.floor(F.count("*") / (4 * most)).cast("int").alias("cuts")).where("cuts > 1"), "crowded")
+    number = crowded.count()
+    cuts = F.coalesce("cuts", F.lit(1)) if number else F.lit(1)
+    if number:
+        met = met.join(F.broadcast(crowded) if number <= FEW else crowded, "shard", "left")
     if texts is not None:
         met = met.join(texts, "digest")
+    own = F.pmod(F.col("digest"), cuts).cast("int")
     return met.withColumn("pair", F.explode(F.transform(
-        F.sequence(F.lit(0), F.col("cuts") - 1), lambda c: F.struct(F.least(c, own).alias("a"), F.greatest(c, own).alias("b"))))) \
+        F.sequence(F.lit(0), cuts - 1), lambda c: F.struct(F.least(c, own).alias("a"), F.greatest(c, own).alias("b"))))) \
         .drop("cuts").repartition(shards, "shard", "pair")
 
 
@@ -250,9 +255,15 @@ def without_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_ch
                 if rows:
                     digest = np.array([xxhash.xxh64_intdigest(line) for line in lines], np.uint64).view(np.int64)
                     taken = part.select(["id", "version"]).take(pa.array(rows))
-                    compared = [line if len(line) >= min_chars and line[0].isalnum() else None for line in lines]
-                    yield pa.record_batch([*taken.columns, pa.array(places, pa.int32()), digest, pa.array(compared, pa.string())],
-                                          ["id", "version", "place", "digest", "line"])
+                    yield pa.record_batch([*taken.columns, pa.array(places, pa.int32()), digest], ["id", "version", "place", "digest"])
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for from_ in range(0, len(batch), 256):
+                lines = list({line for text in batch["text"].slice(from_, 256).to_pylist() for line in normal_lines(text)
+                              if len(line) >= min_chars and line[0].isalnum()})
+                digest = np.array([xxhash.xxh64_intdigest(line) for line in lines], np.uint64).view(np.int64)
+                yield pa.record_batch([digest, pa.array(lines, pa.string())], ["digest", "line"])
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,8 +273,10 @@ def without_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_ch
                 yield pa.record_batch([batch["digest"], batch["line"], pa.array(map(len, lines), pa.int32()), keys], ["digest", "line", "size", "keys"])
 
     seen = cut_lineage(spark, texts.where("text is not null").mapInArrow(
-        read, f"id {id_type}, version long, place int, digest long, line string"), "lines")
-    kinds = cut_lineage(spark, seen.where("line is not null").select("digest", "line").distinct().mapInArrow(
+        read, f"id {id_type}, version long, place int, digest long"), "lines")
+    # Texts are read once more, which takes less than storing the text of every line.
+    different = texts.where("text is not null").select("text").mapInArrow(compared, "digest long, line string").distinct()
+    kinds = cut_lineage(spark, different.mapInArrow(
         keyed, "digest long, line string, size int, keys array<long>"), "different-lines")
     paired = cut_lineage(spark, _met(kinds.select("digest", "size", F.explode("keys").alias("key")), TASK_ROWS)
                          .groupBy("shard", "pair").applyInArrow(lambda table: _partnered(table, similarity), "key long, digest long, size int")
@@ -272,7 +285,7 @@ def without_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_ch
         .applyInArrow(lambda table: _linked(table, similarity), "a long, b long")
     groups = connected_components(links)
 
-    placed = seen.drop("line").join(groups.withColumnRenamed("node", "digest"), "digest", "left") \
+    placed = seen.join(groups.withColumnRenamed("node", "digest"), "digest", "left") \
         .select("id", "version", "place", F.coalesce("component", "digest").alias("group"))
     first = placed.groupBy("group").agg(F.min(F.struct("id", "version", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
     gone = placed.join(first, "group").where(F.struct("id", "version", "place") != F.col("first")) \
