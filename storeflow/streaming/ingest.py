@@ -10,14 +10,10 @@ adds no duplicates and loses no batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.query import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from storeflow.operators import orders as ops
 from storeflow.operators.numbering import with_places
@@ -35,37 +31,41 @@ LANDING_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-#: What the stream's state passes on of an order; the order itself travels as JSON text.
-VERSION = "order_id string, landed_at timestamp_ntz, landing_id long, order_pos int, body string"
-
-
-def _first_version(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The first landed version of an order that no earlier batch has seen.
-    A version without a landing stands for an order staged before the stream began."""
-    first = pd.concat(rows.sort_values(["landed_at", "landing_id", "order_pos"], na_position="first").head(1) for rows in versions) \
-        .sort_values(["landed_at", "landing_id", "order_pos"], na_position="first").head(1)
-    if not state.exists:
-        state.update((True,))
-        if first["landing_id"].notna().all():
-            yield first
+#: Where a landed order comes first, lowest wins.
+ARRIVAL = ["landed_at", "landing_id", "order_pos"]
 
 
-def new_order_versions(pages: DataFrame, staged_orders: DataFrame) -> DataFrame:
-    """A stream of the orders in ``pages`` (parsed landings) that are new,
-    given the stream ``staged_orders`` of order ids staged before."""
-    order = F.to_json("order", landing.JSON_OPTIONS)
-    landed = landing.orders_of_pages(pages).filter("http_status = 200 AND order.order_id IS NOT NULL").select(
-        "order.order_id", "landed_at", "landing_id", "order_pos", order.alias("body"))
-    fields = T.StructType.fromDDL(VERSION)
-    known = staged_orders.select("order_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields[1:]])
-    return landed.unionByName(known).groupBy("order_id").applyInPandasWithState(
-        _first_version, VERSION, "seen boolean", "append", "NoTimeout")
+def order_arrivals(pages: DataFrame, staged_orders: DataFrame) -> DataFrame:
+    """A stream of rows of three kinds: every ``landed`` order of ``pages`` (parsed
+    landings), the ids of the stream ``staged_orders`` of orders ``staged`` before,
+    and each id of either that no earlier batch has brought (``unseen``).
 
-
-def _stage_batch(spark: SparkSession, versions: DataFrame, staging_dir: str, run_id: str, base_max: int) -> None:
-    """Append one micro-batch of new orders as run ``run_id``."""
-    orders = versions.withColumn("order", F.from_json("body", landing.ORDER, landing.JSON_OPTIONS))
+    Only ids are kept as state, by Spark's own deduplication; orders pass by it.
+    """
+    landed = landing.orders_of_pages(pages).filter("http_status = 200 AND order.order_id IS NOT NULL") \
+        .select("order.order_id", *ARRIVAL, "order")
+    staged = staged_orders.select("order_id")
+    unseen = landed.select("order_id").unionByName(staged).dropDuplicates(["order_id"])
+    rows = landed.withColumn("kind", F.lit("landed"))
+    for kind, ids in (("staged", staged), ("unseen", unseen)):
+        rows = rows.unionByName(ids.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
+    return rows
+
+
+def new_order_versions(arrivals: DataFrame) -> DataFrame:
+    """The first landed version of each order that a batch of ``order_arrivals`` brings for the first time."""
+    ids = {kind: arrivals.filter(F.col("kind") == kind).select("order_id") for kind in ("staged", "unseen")}
+    first = arrivals.filter("kind = 'landed'").groupBy("order_id").agg(
+        F.min_by(F.struct(*ARRIVAL, "order"), F.struct(*ARRIVAL)).alias("first"))
+    return first.join(ids["unseen"], "order_id", "left_semi").join(ids["staged"], "order_id", "left_anti") \
+        .select("order_id", "first.*")
+
+
+def _stage_batch(spark: SparkSession, arrivals: DataFrame, staging_dir: str, run_id: str, base_max: int) -> None:
+    """Append the new orders of one micro-batch as run ``run_id``."""
     with sinks.stage_tables():
+        # Written once, since reading a batch again would run the stream's state again.
+        orders = new_order_versions(sinks.cut_lineage(spark, arrivals, f"arrivals-{run_id}", staging_dir))
         stored = sinks.cut_lineage(spark, with_places(ops.order_rows(orders)), f"stream-{run_id}", staging_dir)
         earlier = sinks.earlier_rows(spark, staging_dir, "highest_id", run_id)
         highest = base_max if earlier is None else earlier.agg(F.max("id")).first()[0]
@@ -113,12 +113,13 @@ def order_ingest_stream(spark: SparkSession, landing_dir: str, base_staged: Data
 
     landings = spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
     pages = landing.parse_order_pages(landings)
-    versions = new_order_versions(pages, spark.readStream.schema("order_id string").parquet(known))
-    _finish(versions.writeStream.foreachBatch(handle).option("checkpointLocation", f"{checkpoint_dir}/orders")
+    arrivals = order_arrivals(pages, spark.readStream.schema("order_id string").parquet(known))
+    _finish(arrivals.writeStream.foreachBatch(handle).option("checkpointLocation", f"{checkpoint_dir}/orders")
             .trigger(availableNow=True).start())
     _finish(landing.page_rejects(pages).writeStream.option("checkpointLocation", f"{checkpoint_dir}/quarantine")
             .trigger(availableNow=True).start(f"{staging_dir}/quarantine"))
-    empty = spark.createDataFrame([], T.StructType.fromDDL(VERSION)).withColumn("order", F.from_json("body", landing.ORDER))
+    empty = new_order_versions(order_arrivals(landing.parse_order_pages(spark.createDataFrame([], LANDING_SCHEMA)),
+                                              spark.createDataFrame([], "order_id string")))
     columns = ops.order_rows(empty).select(*INGEST_COLUMNS).schema
     if not sinks.path_exists(spark, f"{staging_dir}/staged_lines"):
         return spark.createDataFrame([], columns)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from storeflow.operators.numbering import sequential_ids, with_places
 from storeflow.plans import orders
-from storeflow.sources import sinks
-from storeflow.streaming.ingest import LANDING_SCHEMA, order_ingest_stream
+from storeflow.sources import landing, sinks
+from storeflow.streaming.ingest import LANDING_SCHEMA, new_order_versions, order_arrivals, order_ingest_stream
 
 DAY = dt.datetime(2024, 3, 1)
 
@@ -89,6 +89,18 @@ def test_stream_equals_batch_when_ids_and_landing_times_disagree(spark, tables,
     assert {r["landing_id"] for r in spark.read.parquet(f"{staging}/quarantine").collect()} == {2, 3}
 
 
+def test_a_batch_keeps_the_first_version_of_unseen_orders(spark):
+    pages = [page(5, 2, ("a", 2), ("old", 1)), page(9, 1, ("a", 1), ("b", 4), ("b", 5)), page(1, 3, ("c", 1), status=500)]
+    pages.append(pages[1])  # one landing comes twice
+    landed = landing.parse_order_pages(spark.createDataFrame(pages, LANDING_SCHEMA))
+    arrivals = order_arrivals(landed, spark.createDataFrame([("old",), ("older",)], "order_id string"))
+    assert arrivals.filter("kind = 'unseen'").count() == 4
+    found = new_order_versions(arrivals).collect()
+    assert sorted((r["order_id"], r["landing_id"], r["order"]["order_details"][0]["quantity"]) for r in found) == [("a", 9, 1), ("b", 9, 4)]
+    seen = arrivals.filter("kind != 'unseen' OR order_id != 'a'")  # as the state of an earlier batch leaves it
+    assert [r["order_id"] for r in new_order_versions(seen).collect()] == ["b"]
+
+
 def test_ids_do_not_depend_on_how_a_table_is_split(spark, tmp_path):
     with_places(spark.range(1000).repartition(3)).write.parquet(f"{tmp_path}/rows")
     stored = spark.read.parquet(f"{tmp_path}/rows")
