@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -51,6 +53,21 @@ def test_characters_spread_over_groups_decode_whole(codec):
     assert "".join(codec.decode_stream([[codec.ranks[b"\xf0"]], [codec.ranks[b"a"]]])) == "�a"
 
 
+def test_texts_decode_together_without_a_copy_in_python(codec):
+    texts = ["漢字 é", "", "several made up words " * 50_000]
+    ids, bounds = codec.encode(pa.array(texts))
+    tracemalloc.start()
+    found = codec.decode(ids, bounds)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pylist() == texts
+    assert peak < len(texts[-1]) / 10
+    broken = np.array([codec.ranks[b"\xf0"], codec.ranks[b"a"]])
+    assert codec.decode(broken, np.array([0, 1, 2])).to_pylist() == ["\ufffd", "a"]
+    with pytest.raises(IndexError):
+        codec.decode(np.array([len(codec.ranks)]), np.array([0, 1]))
+
+
 def test_documents_round_trip(spark):
     rows = [(i, text, "kept") for i, text in enumerate([None, *ODD_TEXTS])]
     documents = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")
