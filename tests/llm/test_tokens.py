@@ -47,6 +47,14 @@ def test_tables_that_overflow_change_nothing(independent, monkeypatch):
         assert encoded(small, text) == independent.encode_ordinary(text), repr(text[:80])
 
 
+def test_the_steps_of_many_different_pieces_are_kept(independent):
+    """Made-up steps stand for those of some megabytes of text."""
+    own = bpe.Codec(independent._mergeable_ranks)
+    own.arcs.update((-i, (0, 0)) for i in range(1, 300_000))
+    assert encoded(own, " ertionenwhing") == independent.encode_ordinary(" ertionenwhing")
+    assert len(own.arcs) > 299_999
+
+
 def test_characters_spread_over_groups_decode_whole(codec):
     ids = encoded(codec, "漢字🙂é")
     assert "".join(codec.decode_stream([i] for i in ids)) == "漢字🙂é"
